@@ -7,12 +7,11 @@ two updates at the same instant keep separate, half-open ranges.
 
 Building the history needs each update's successor within its order.  A
 plain ``lead`` over ``Window.partitionBy(order_id)`` would put every update of
-a hot order into one task, so ``build_history`` sorts by a range partitioning
-on the full ``(order_id, event_time, offset)`` key instead: Spark samples the
-key distribution and cuts a hot order into several contiguous ranges.  The
-successor is found inside each range, and the last row of a range takes the
-first row of the order's next range, found on a table with one row per
-(order, range).  No task holds more than its range, whatever the skew.
+a hot order into one task, so ``build_history`` cuts hot orders into
+contiguous event-time chunks (see ``tidemark.operators.chunks``).  The
+successor is found inside each chunk, and the last row of a chunk takes the
+first row of the order's next chunk, found on a table with one row per
+(order, chunk).  No task holds more than about one partition's share.
 
 ``fold_history`` folds one batch of updates into a stored history: only the
 touched orders' versions from the batch's earliest sequence on are rebuilt,
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import sequence
 from tidemark.functions.schemas import HISTORY_COLUMNS, ORDER_UPDATED
+from tidemark.operators.chunks import with_chunks
 
 UPDATE_COLUMNS = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -71,31 +71,24 @@ def collapse_updates(updates: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def _range_count(spark) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def build_history(updates: DataFrame, key: str = "order_id", ranges: int | None = None) -> DataFrame:
+def build_history(updates: DataFrame, key: str = "order_id", partitions: int | None = None) -> DataFrame:
     """Whole history from update rows (batch): the SCD2 rebuild.
 
     ``updates`` needs ``key``, ``new_status``, ``event_time``, ``topic``,
     ``partition`` and ``offset``; rows with a null key or sequence are left
-    out.  ``ranges`` is the number of sort ranges (default: the session's
-    shuffle partitions).
+    out.  ``partitions`` sets the fair share that makes an order hot
+    (default: the session's shuffle partitions).
     """
-    n = ranges or _range_count(updates.sparkSession)
     rows = collapse_updates(updates, key)
-    ranged = rows.repartitionByRange(n, key, "event_time", "offset").withColumn(
-        "_range", F.spark_partition_id()
-    )
+    chunked = with_chunks(rows, [key], F.unix_micros("event_time"), partitions=partitions)
     seq = sequence()
-    in_range = Window.partitionBy(key, "_range").orderBy("event_time", "offset")
-    local = ranged.withColumn("__START_AT", seq).withColumn("_next", F.lead(seq).over(in_range))
-    heads = ranged.groupBy(key, "_range").agg(F.min(seq).alias("_head"))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("event_time", "offset")
+    local = chunked.withColumn("__START_AT", seq).withColumn("_next", F.lead(seq).over(in_chunk))
+    heads = chunked.groupBy(key, "_chunk").agg(F.min(seq).alias("_head"))
     next_head = heads.select(
-        key, "_range", F.lead("_head").over(Window.partitionBy(key).orderBy("_range")).alias("_next_head")
+        key, "_chunk", F.lead("_head").over(Window.partitionBy(key).orderBy("_chunk")).alias("_next_head")
     )
-    joined = local.join(next_head, [key, "_range"], "left")
+    joined = local.join(next_head, [key, "_chunk"], "left")
     return joined.select(
         key,
         "new_status",
@@ -113,7 +106,7 @@ def history_updates(history: DataFrame) -> DataFrame:
     return history.select(*UPDATE_COLUMNS)
 
 
-def fold_history(history: DataFrame, batch: DataFrame, key: str = "order_id", ranges: int | None = None) -> DataFrame:
+def fold_history(history: DataFrame, batch: DataFrame, key: str = "order_id", partitions: int | None = None) -> DataFrame:
     """Stored history with one batch of updates folded in.
 
     Versions of orders the batch does not touch, and versions of touched
@@ -129,7 +122,7 @@ def fold_history(history: DataFrame, batch: DataFrame, key: str = "order_id", ra
     affected = F.col("_lo").isNotNull() & (F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo")))
     kept = marked.where(~affected).select(*HISTORY_COLUMNS)
     redo = marked.where(affected).select(*UPDATE_COLUMNS)
-    rebuilt = build_history(redo.unionByName(new), key, ranges)
+    rebuilt = build_history(redo.unionByName(new), key, partitions)
     return kept.unionByName(rebuilt)
 
 

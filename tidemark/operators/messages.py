@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.schemas import TOPIC_OF_EVENT
 from tidemark.functions.parse import utf8_length
+from tidemark.operators.chunks import with_chunks
 from tidemark.operators.quality import VALID_EVENT_TIME, VALID_EVENT_TYPE
 
 
@@ -43,26 +44,25 @@ def repeated_business_events(raw: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Holes between consecutive distinct offsets of each topic partition.
 
-    Offsets are made distinct and range-partitioned on (topic, partition,
-    offset), so a partition's offsets spread over many tasks; the successor of
-    the last offset in each range comes from the next range's first offset.
+    Offsets are made distinct and each topic partition is cut into offset
+    chunks, so a partition's offsets spread over many tasks; the successor
+    of the last offset in each chunk is the next chunk's first offset.
     """
-    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offs = messages.select("topic", "partition", "offset").where(F.col("offset").isNotNull()).distinct()
-    ranged = offs.repartitionByRange(n, "topic", "partition", "offset").withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_next", F.lead("offset").over(Window.partitionBy("topic", "partition", "_range").orderBy("offset"))
+    chunked = with_chunks(offs, ["topic", "partition"], F.col("offset"))
+    local = chunked.withColumn(
+        "_next", F.lead("offset").over(Window.partitionBy("topic", "partition", "_chunk").orderBy("offset"))
     )
-    heads = ranged.groupBy("topic", "partition", "_range").agg(F.min("offset").alias("_head"))
+    heads = chunked.groupBy("topic", "partition", "_chunk").agg(F.min("offset").alias("_head"))
     next_head = heads.select(
         "topic",
         "partition",
-        "_range",
-        F.lead("_head").over(Window.partitionBy("topic", "partition").orderBy("_range")).alias("_next_head"),
+        "_chunk",
+        F.lead("_head").over(Window.partitionBy("topic", "partition").orderBy("_chunk")).alias("_next_head"),
     )
     from tidemark.operators.joins import null_safe_join
 
-    joined = null_safe_join(local, next_head, ["topic", "partition", "_range"], "left")
+    joined = null_safe_join(local, next_head, ["topic", "partition", "_chunk"], "left")
     nxt = F.coalesce("_next", "_next_head")
     gaps = joined.select(
         "topic", "partition", F.col("offset").alias("after_offset"), nxt.alias("next_offset")
