@@ -451,6 +451,32 @@ SELECT p.order_id, c.customer_id, c.region, c.total_amount, c.event_time AS crea
        h.event_time AS status_time, p.updates, p.payments, p.paid_amount, p.last_event_time
 FROM per p LEFT JOIN created_latest c USING (order_id)
 LEFT JOIN (SELECT * FROM history WHERE __END_AT IS NULL) h USING (order_id)"""
+    ),
+    "order_status_history": with_history(
+        'SELECT order_id, new_status, event_time, topic, "partition", "offset", __START_AT, __END_AT FROM history'
+    ),
+    "status_update_stream": with_silver(
+        """SELECT order_id, new_status, event_time, topic, "partition", "offset",
+       {'event_time': event_time, 'offset': "offset"} AS _seq FROM silver WHERE event_type = 'order.updated'"""
+    ),
+    "orders_by_region_stream": with_silver(
+        """SELECT region, count(*)::BIGINT AS order_count, round(sum(total_amount), 2) AS total_revenue
+FROM silver WHERE event_type = 'order.created' GROUP BY region"""
+    ),
+    "payment_stream_dedup": with_silver(
+        """SELECT payment_id, order_id, payment_amount, payment_method, event_time, kafka_timestamp, topic, "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY kafka_timestamp, "partition", "offset") AS _rn
+      FROM silver WHERE event_type = 'payment.authorized' AND payment_id IS NOT NULL) WHERE _rn = 1"""
+    ),
+    "update_run_all_datasets": with_history(
+        """SELECT 'raw_kafka_orders' AS dataset, (SELECT count(*) FROM raw)::BIGINT AS row_count
+UNION ALL SELECT 'silver_order_events', (SELECT count(*) FROM silver)::BIGINT
+UNION ALL SELECT 'gold_orders_by_region', (SELECT count(DISTINCT coalesce(region, '<null>') || CASE WHEN region IS NULL THEN '0' ELSE '1' END)
+                                            FROM silver WHERE event_type = 'order.created')::BIGINT
+UNION ALL SELECT 'gold_payments_by_method', (SELECT count(*) FROM (SELECT DISTINCT payment_method FROM silver
+                                              WHERE event_type = 'payment.authorized'))::BIGINT
+UNION ALL SELECT 'gold_event_counts_by_type', (SELECT count(DISTINCT event_type) FROM silver)::BIGINT
+UNION ALL SELECT 'gold_order_status_history', (SELECT count(*) FROM history)::BIGINT"""
     ),
     "status_change_feed": None,
     "order_assemble": _SHOP
@@ -488,6 +514,9 @@ UNION ALL SELECT 'payment.authorized', count(*)::BIGINT, count(authorized_at)::B
 }
 
 
+REPORT_SQL["full_refresh_rebuild"] = REPORT_SQL["update_run_all_datasets"]
+
+
 def all_queries() -> dict[str, str]:
     """Every report with reference SQL, by query name."""
     return {name: sql for name, sql in REPORT_SQL.items() if sql}
