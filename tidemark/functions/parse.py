@@ -46,18 +46,16 @@ def decode_envelope(messages: DataFrame, ingest_time: Column | None = None) -> D
     )
 
 
-def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
-    """Lenient JSON parse of one event payload against ``schema``.
-
-    Unknown fields are ignored, a field of the wrong type is null while the
-    rest survive, single quotes are accepted and NaN is kept.
-    """
+def _marked_parse(text: Column, schema: T.StructType) -> Column:
     with_marker = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(
+    return F.from_json(
         text,
         with_marker,
         {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "columnNameOfCorruptRecord": _CORRUPT},
     )
+
+
+def _keep_if_well_formed(parsed: Column, text: Column) -> Column:
     # The parser marks both broken syntax and wrong-typed fields; only for
     # those marked rows is the text re-checked for syntax, and a row that is
     # not one well-formed object yields no fields at all.
@@ -65,6 +63,27 @@ def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column
     return F.when(parsed[_CORRUPT].isNull() | well_formed, parsed.dropFields(_CORRUPT))
 
 
+def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """Lenient JSON parse of one event payload against ``schema``.
+
+    Unknown fields are ignored, a field of the wrong type is null while the
+    rest survive, single quotes are accepted and NaN is kept; text that is
+    not one well-formed JSON object gives no fields.  On DataFrames prefer
+    ``with_payload``, which parses each value exactly once.
+    """
+    return _keep_if_well_formed(_marked_parse(text, schema), text)
+
+
+def with_payload(df: DataFrame, text_col: str, schema: T.StructType = PAYLOAD_SCHEMA, out: str = "payload") -> DataFrame:
+    """``df`` with the parsed payload of ``text_col`` in column ``out``.
+
+    The parse runs in its own projection, so the parsed struct is computed
+    once per row and then only read.
+    """
+    parsed = df.withColumn("_parsed", _marked_parse(F.col(text_col), schema))
+    return parsed.withColumn(out, _keep_if_well_formed(F.col("_parsed"), F.col(text_col))).drop("_parsed")
+
+
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp, null for anything that is not a time.
 

@@ -6,10 +6,10 @@ chunk id splits each group into contiguous ranges of an ordering value, so
 the window can run per (group, chunk) and only the chunk boundaries need a
 second, tiny step.
 
-Groups holding more rows than a fair share of one shuffle partition are hot.
-There can be at most as many of them as there are shuffle partitions, so
-their ranges form a table with a proven size bound, which is broadcast to
-every task; each row then finds its chunk with one hash lookup.  Every other
+The largest groups above a chunk's size are hot; at most as many as there
+are shuffle partitions are taken, so their ranges form a table with a proven
+size bound, which is broadcast to every task; each row then finds its chunk
+with one hash lookup.  Every other
 group is one chunk.  The chunk id is a pure function of the row, so every
 branch of a plan that recomputes it agrees, and the cut points do not depend
 on sampling or row order.
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows per chunk of a hot group: about one task's worth of sorting.
+ROWS_PER_CHUNK = 500_000
 # Upper bound on chunks per group, so chunk tables stay small.
 MAX_CHUNKS = 4096
 
@@ -32,30 +34,31 @@ def with_chunks(
     groups,
     value: Column,
     out: str = "_chunk",
-    partitions: int | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    max_groups: int | None = None,
     max_chunks: int = MAX_CHUNKS,
 ) -> DataFrame:
     """``df`` with column ``out``: the row's chunk (0-based, increasing with ``value``).
 
     ``value`` is a numeric expression over ``df`` that orders rows within a
-    group; equal values share a chunk.  Hot groups are cut into equal-width
-    value ranges of about one partition's share of rows each.
+    group; equal values share a chunk.  The ``max_groups`` largest groups
+    with more than ``rows_per_chunk`` rows (default: as many as there are
+    shuffle partitions) are cut into equal-width value ranges of about
+    ``rows_per_chunk`` rows.  Any group left whole is no larger than the
+    smallest of those, so at most a ``1 / max_groups`` share of all rows.
+    One small job finds the hot groups.
     """
     groups = list(groups)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max_groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(*groups, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    total = values.count()
-    share = max(1, math.ceil(total / n))
     stats = values.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    hot = stats.where(F.col("_n") > F.lit(share)).collect()
-    if len(hot) > n:
-        raise RuntimeError("more hot groups than partitions; group counts are inconsistent")
+    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk)).orderBy(F.col("_n").desc()).limit(limit).collect()
     ranges = []
     for row in hot:
-        pieces = min(max_chunks, math.ceil(row["_n"] / share))
+        pieces = min(max_chunks, math.ceil(row["_n"] / rows_per_chunk))
         width = (row["_hi"] - row["_lo"]) / pieces
         if width > 0:
             ranges.append(tuple(row[g] for g in groups) + (float(row["_lo"]), float(width), pieces - 1))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import sequence
 from tidemark.functions.schemas import HISTORY_COLUMNS, ORDER_UPDATED
-from tidemark.operators.chunks import with_chunks
+from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
 
 UPDATE_COLUMNS = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -71,16 +71,22 @@ def collapse_updates(updates: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def build_history(updates: DataFrame, key: str = "order_id", partitions: int | None = None) -> DataFrame:
+def build_history(
+    updates: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK, materialize: bool = False
+) -> DataFrame:
     """Whole history from update rows (batch): the SCD2 rebuild.
 
     ``updates`` needs ``key``, ``new_status``, ``event_time``, ``topic``,
     ``partition`` and ``offset``; rows with a null key or sequence are left
-    out.  ``partitions`` sets the fair share that makes an order hot
-    (default: the session's shuffle partitions).
+    out.  Orders with more than ``rows_per_chunk`` updates are cut into
+    chunks.  With ``materialize`` the collapsed updates are checkpointed
+    to the shared checkpoint folder first, so the expensive input (parsing
+    raw messages, say) runs once for every branch of the plan.
     """
     rows = collapse_updates(updates, key)
-    chunked = with_chunks(rows, [key], F.unix_micros("event_time"), partitions=partitions)
+    if materialize:
+        rows = rows.checkpoint()
+    chunked = with_chunks(rows, [key], F.unix_micros("event_time"), rows_per_chunk=rows_per_chunk)
     seq = sequence()
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("event_time", "offset")
     local = chunked.withColumn("__START_AT", seq).withColumn("_next", F.lead(seq).over(in_chunk))
@@ -106,7 +112,9 @@ def history_updates(history: DataFrame) -> DataFrame:
     return history.select(*UPDATE_COLUMNS)
 
 
-def fold_history(history: DataFrame, batch: DataFrame, key: str = "order_id", partitions: int | None = None) -> DataFrame:
+def fold_history(
+    history: DataFrame, batch: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
     """Stored history with one batch of updates folded in.
 
     Versions of orders the batch does not touch, and versions of touched
@@ -122,7 +130,7 @@ def fold_history(history: DataFrame, batch: DataFrame, key: str = "order_id", pa
     affected = F.col("_lo").isNotNull() & (F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo")))
     kept = marked.where(~affected).select(*HISTORY_COLUMNS)
     redo = marked.where(affected).select(*UPDATE_COLUMNS)
-    rebuilt = build_history(redo.unionByName(new), key, partitions)
+    rebuilt = build_history(redo.unionByName(new), key, rows_per_chunk)
     return kept.unionByName(rebuilt)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.chunks import with_chunks
+from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
 from tidemark.operators.joins import null_safe_join
 
 
@@ -23,12 +23,26 @@ def _monotone(col: str) -> Column:
     return F.signum(v) * F.log1p(F.abs(v))
 
 
-def exact_lower_quantile(df: DataFrame, groups, value: str, q: float, out: str | None = None) -> DataFrame:
-    """One row per group with a non-null value: the group keys and the quantile."""
+def exact_lower_quantile(
+    df: DataFrame,
+    groups,
+    value: str,
+    q: float,
+    out: str | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    materialize: bool = False,
+) -> DataFrame:
+    """One row per group with a non-null value: the group keys and the quantile.
+
+    With ``materialize`` the per-value counts are checkpointed first, so
+    the input runs once for every branch of the plan.
+    """
     groups = list(groups)
     out = out or value
     counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    chunked = with_chunks(counted, groups, _monotone(value))
+    if materialize:
+        counted = counted.checkpoint()
+    chunked = with_chunks(counted, groups, _monotone(value), rows_per_chunk=rows_per_chunk)
     per_chunk = chunked.groupBy(*groups, "_chunk").agg(F.sum("_c").alias("_cc"))
     before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     located = per_chunk.select(

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from tidemark.functions.parse import (
     decode_envelope,
     parse_event_time,
-    parse_payload,
     payload_all_null,
+    with_payload,
 )
 from tidemark.functions.schemas import (
     LINEAGE_COLUMNS,
@@ -53,7 +53,7 @@ def parse_messages(bronze: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, kee
     text it came from.  With ``keep_raw`` the raw key and value and an
     ``unparsable`` flag (null value, or not one JSON object) are kept too.
     """
-    parsed = bronze.withColumn("payload", parse_payload(F.col("message_value"), schema))
+    parsed = with_payload(bronze, "message_value", schema)
     cols = []
     for name in schema.fieldNames():
         if name == "event_time":

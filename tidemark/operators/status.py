@@ -34,7 +34,7 @@ def status_durations(history: DataFrame) -> DataFrame:
     return v.withColumn("duration_seconds", seconds_between("ended_at", "started_at"))
 
 
-def status_dwell_stats(history: DataFrame) -> DataFrame:
+def status_dwell_stats(history: DataFrame, materialize: bool = False) -> DataFrame:
     """Count, mean, exact median and extremes of closed version durations per status."""
     closed = status_durations(history).where(F.col("duration_seconds").isNotNull())
     stats = closed.groupBy("new_status").agg(
@@ -43,7 +43,9 @@ def status_dwell_stats(history: DataFrame) -> DataFrame:
         F.min("duration_seconds").alias("min_seconds"),
         F.max("duration_seconds").alias("max_seconds"),
     )
-    median = exact_lower_quantile(closed, ["new_status"], "duration_seconds", 0.5, out="median_seconds")
+    median = exact_lower_quantile(
+        closed, ["new_status"], "duration_seconds", 0.5, out="median_seconds", materialize=materialize
+    )
     joined = null_safe_join(stats, median, ["new_status"], "left")
     return joined.select("new_status", "versions", "mean_seconds", "median_seconds", "min_seconds", "max_seconds")
 

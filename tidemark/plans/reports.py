@@ -56,8 +56,12 @@ def _updates(spark: SparkSession, base: str, extra=()) -> DataFrame:
 
 
 def status_history(spark: SparkSession, base: str) -> DataFrame:
-    """The whole status history rebuilt from the messages (batch)."""
-    return hist.build_history(_updates(spark, base))
+    """The whole status history rebuilt from the messages (batch).
+
+    The collapsed updates are checkpointed, so the messages are parsed once
+    however many branches the report's plan has.
+    """
+    return hist.build_history(_updates(spark, base), materialize=True)
 
 
 # Parsing and cleaning --------------------------------------------------------
@@ -72,10 +76,10 @@ def envelope_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def json_payload_parse(spark: SparkSession, base: str) -> DataFrame:
     """Parsed payload fields per distinct message position."""
-    from tidemark.functions.parse import parse_payload
+    from tidemark.functions.parse import with_payload
 
     raw = raw_rows(_messages(spark, base), columns=["topic", "partition", "offset", "message_value"])
-    parsed = raw.select("topic", "partition", "offset", parse_payload(F.col("message_value")).alias("p"))
+    parsed = with_payload(raw, "message_value", out="p")
     return parsed.select("topic", "partition", "offset", "p.*")
 
 
@@ -235,8 +239,8 @@ def status_change_feed(spark: SparkSession, base: str) -> DataFrame:
     cols = ["event_type", "order_id", "new_status", "event_time", "topic", "partition", "offset"]
     upd = F.col("event_type") == F.lit("order.updated")
     old_msgs = messages.where(F.col("timestamp") < F.lit(FEED_SNAPSHOT_BEFORE).cast("timestamp"))
-    old = hist.build_history(cleaned_events(old_msgs, where=upd, columns=cols))
-    new = hist.build_history(cleaned_events(messages, where=upd, columns=cols))
+    old = hist.build_history(cleaned_events(old_msgs, where=upd, columns=cols), materialize=True)
+    new = hist.build_history(cleaned_events(messages, where=upd, columns=cols), materialize=True)
     return hist.change_feed(old, new)
 
 
@@ -249,7 +253,7 @@ def status_durations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_dwell_stats(spark: SparkSession, base: str) -> DataFrame:
-    return st.status_dwell_stats(status_history(spark, base))
+    return st.status_dwell_stats(status_history(spark, base), materialize=True)
 
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:

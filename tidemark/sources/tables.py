@@ -26,8 +26,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, base: str, name: str = "order_messages") -> DataFrame:
-    """Batch read of a message table with the topic envelope schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(base, name))
+    """Batch read of a message table with the topic envelope schema.
+
+    Parsing messages is the expensive step, so a table stored in fewer
+    splits than the cluster has cores (one large row group, say) is spread
+    round-robin over the cores first; a table already read in enough splits
+    is left alone.
+    """
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(base, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def work_root(spark: SparkSession) -> str:

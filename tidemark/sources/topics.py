@@ -14,6 +14,7 @@ configuration and are never logged.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,13 +54,20 @@ class KafkaSettings:
         return opts
 
 
-def source_options(settings: KafkaSettings, topics=ORDER_TOPICS) -> dict:
-    """Kafka source options: subscribe to ``topics``, start at the earliest offset."""
+def source_options(settings: KafkaSettings, topics=ORDER_TOPICS, resume: dict | None = None) -> dict:
+    """Kafka source options: subscribe to ``topics``, start at the earliest offset.
+
+    ``resume`` maps topic -> partition -> last offset already landed; the
+    stream then starts right after those offsets instead.
+    """
     opts = settings.options()
+    start = "earliest"
+    if resume:
+        start = json.dumps({t: {p: int(o) + 1 for p, o in parts.items()} for t, parts in resume.items()}, sort_keys=True)
     opts.update(
         {
             "subscribe": ",".join(topics),
-            "startingOffsets": "earliest",
+            "startingOffsets": start,
             "failOnDataLoss": "false",
         }
     )
@@ -81,10 +89,10 @@ class TopicSource:
         return self.kafka is None
 
 
-def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
+def read_topic_stream(spark: SparkSession, source: TopicSource, resume: dict | None = None) -> DataFrame:
     """The subscribed topics as one streaming envelope DataFrame."""
     if source.kafka is not None:
-        raw = spark.readStream.format("kafka").options(**source_options(source.kafka, source.topics)).load()
+        raw = spark.readStream.format("kafka").options(**source_options(source.kafka, source.topics, resume)).load()
         return raw.select(*ENVELOPE_SCHEMA.fieldNames())
     path = source.path
     if storage.is_file(spark, path):

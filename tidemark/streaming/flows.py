@@ -19,6 +19,7 @@ refresh rebuilds every derived dataset from it but never resets it.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,11 +126,16 @@ class Layout:
         return f"{self.gen_path(name)}/batch"
 
     def checkpoint(self, flow: str, name: str | None = None) -> str:
-        """Checkpoint of ``flow``; per generation of its target unless the target is protected."""
-        if name is None or name in PROTECTED:
+        """Checkpoint of ``flow``, one per generation of its target dataset."""
+        if name is None:
             return f"{self.root}/_checkpoints/{flow}"
         return f"{self.root}/_checkpoints/{flow}/{storage.generation_name(self.generation(name))}"
 
+    def resume_offsets(self) -> dict:
+        """Per topic partition, the last offset the raw table held when its generation began."""
+        text = storage.read_marker(self.spark, f"{self.gen_path(RAW)}/_RESUME")
+        return json.loads(text) if text else {}
+
     def new_generation(self, name: str, based_on_previous: bool = False) -> int:
         """Start a generation of ``name``; readers and flows switch to it.
 
@@ -227,7 +233,11 @@ def start_raw_ingest(spark: SparkSession, source: TopicSource, layout: Layout, t
     twice is de-duplicated on (topic, partition, offset) with streaming
     state, so exact copies land once.
     """
-    rows = decode_envelope(read_topic_stream(spark, source))
+    resume = layout.resume_offsets()
+    stream = read_topic_stream(spark, source, resume)
+    if resume and source.kafka is None:
+        stream = _after(spark, stream, resume)
+    rows = decode_envelope(stream)
     if source.repeats_offsets:
         rows = rows.dropDuplicates(list(MESSAGE_KEY))
     query = (
@@ -241,6 +251,18 @@ def start_raw_ingest(spark: SparkSession, source: TopicSource, layout: Layout, t
     return _await(query, trigger)
 
 
+def _after(spark: SparkSession, stream: DataFrame, resume: dict) -> DataFrame:
+    """Messages past the resume offsets (partitions not listed pass whole).
+
+    The resume table has one row per topic partition, a size bound that
+    makes the broadcast safe.
+    """
+    rows = [(t, int(p), int(o)) for t, parts in resume.items() for p, o in parts.items()]
+    table = F.broadcast(spark.createDataFrame(rows, "_t string, _p int, _o long"))
+    joined = stream.join(table, (stream["topic"] == table["_t"]) & (stream["partition"] == table["_p"]), "left")
+    return joined.where(F.col("_o").isNull() | (F.col("offset") > F.col("_o"))).drop("_t", "_p", "_o")
+
+
 def _rule_metrics_name(layout: Layout) -> str:
     return f"silver_rules_{abs(hash(layout.root)) % 10**8}"
 
@@ -433,7 +455,10 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
 
     The refine and history flows are drained first, so every row being
     compacted has gone downstream.  The raw table's new generation holds the
-    compacted files; the ingest flow keeps its checkpoint and appends there.
+    compacted files and the last landed offset of every topic partition; its
+    ingest flow continues right after those offsets (a file sink's commit log
+    belongs to its folder, so the new folder gets a new checkpoint that
+    starts where the old one stopped).
     Silver and history start generations based on their previous ones (by
     reference, nothing recomputed), whose fresh flows read only what the
     ingest adds from now on.  Rows, ``ingested_at`` included, are copied
@@ -444,7 +469,12 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
     rows = layout.read_raw()
     size = _folder_bytes(spark, layout.gen_path(RAW))
     files = max(1, -(-size // target_file_bytes))
+    last = rows.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()
+    resume = {}
+    for r in last:
+        resume.setdefault(r["topic"], {})[str(r["partition"])] = int(r["o"])
     layout.new_generation(RAW)
+    storage.write_marker(spark, f"{layout.gen_path(RAW)}/_RESUME", json.dumps(resume, sort_keys=True))
     rows.repartition(files).write.mode("overwrite").parquet(layout.batch_path(RAW))
     layout.new_generation(SILVER, based_on_previous=True)
     layout.new_generation(HISTORY, based_on_previous=True)
