@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.schemas import ENVELOPE_SCHEMA
+from tidemark.functions.schemas import ENVELOPE_SCHEMA, MESSAGE_KEY
 
 
 def table_path(base: str, name: str) -> str:
@@ -30,17 +30,18 @@ def read_messages(spark: SparkSession, base: str, name: str = "order_messages")
 
     Parsing messages is the expensive step, so a table stored in fewer
     splits than the cluster has cores (one large row group, say) is spread
-    round-robin over the cores first; a table already read in enough splits
-    is left alone.
+    over the cores first, hashed on the message position: that shuffle then
+    also serves the later de-duplication of re-read offsets.  A table read
+    in enough splits is left alone.
     """
-    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(base, name)))
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(base, name)), MESSAGE_KEY)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer partitions than cores."""
+def spread(df: DataFrame, keys=()) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` (round-robin without) when it has fewer partitions than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
