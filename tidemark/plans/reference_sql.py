@@ -515,6 +515,10 @@ UNION ALL SELECT 'payment.authorized', count(*)::BIGINT, count(authorized_at)::B
 
 
 REPORT_SQL["full_refresh_rebuild"] = REPORT_SQL["update_run_all_datasets"]
+# The message table is one file, so the refine flow runs one micro-batch (id 0).
+REPORT_SQL["rule_failures_by_batch"] = REPORT_SQL["expectation_failure_counts"].replace(
+    "SELECT rule_name, failed, checked FROM (", "SELECT CAST(0 AS BIGINT) AS batch_id, rule_name, failed, checked FROM (", 1
+)
 
 
 def all_queries() -> dict[str, str]:

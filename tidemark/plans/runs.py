@@ -20,7 +20,7 @@ from tidemark.streaming import stateful
 
 # Files of the cleaned table per micro-batch of the history fold, so the
 # fold sees the updates in several batches, late ones included.
-HISTORY_FILES_PER_BATCH = 2
+HISTORY_FILES_PER_BATCH = 4
 
 
 def _source(base: str) -> TopicSource:
@@ -48,6 +48,24 @@ def silver_event_refine(spark: SparkSession, base: str) -> DataFrame:
     return layout.read_silver()
 
 
+def rule_failures_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per micro-batch of the refine flow: raw rows failing each cleaning rule, and rows checked."""
+    layout = _layout(spark, "rule_failures_by_batch")
+    flows.start_raw_ingest(spark, _source(base), layout)
+    q = flows.start_silver_refine(spark, layout)
+    flows.record_rule_failures(spark, layout, q)
+    return spark.read.parquet(layout.batch_path(flows.RULE_FAILURES)).select("batch_id", "rule_name", "failed", "checked")
+
+
+def history_left_out(spark: SparkSession, base: str) -> DataFrame:
+    """Per micro-batch of the history fold: status updates left out for a null order id or sequence."""
+    layout = _layout(spark, "history_left_out")
+    flows.start_raw_ingest(spark, _source(base), layout)
+    flows.start_silver_refine(spark, layout)
+    flows.start_history_fold(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    return spark.read.parquet(layout.batch_path(flows.HISTORY_LEFT_OUT)).select("batch_id", "left_out")
+
+
 def order_status_history(spark: SparkSession, base: str) -> DataFrame:
     """The history folded batch by batch from the cleaned-event stream."""
     layout = _layout(spark, "order_status_history")

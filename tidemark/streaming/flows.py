@@ -339,11 +339,9 @@ def _history_folder(layout: Layout, spark: SparkSession):
             return
         updates = batch.persist()
         try:
-            if updates.isEmpty():
-                return
             left_out_updates(updates).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
                 "overwrite"
-            ).parquet(f"{left_out_path}/batch_id={batch_id}")
+            ).parquet(f"{left_out_path}/batch={batch_id}")
             done = [v for v in storage.complete_versions(spark, base) if v < batch_id]
             if done:
                 previous = spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/{storage.version_name(max(done))}")
