@@ -63,7 +63,7 @@ def test_current_status_and_as_of(spark):
     h = build_history(_updates(spark, (1, 2)))
     current = {r["order_id"]: r["new_status"] for r in current_order_status(h).collect()}
     assert current == {"A": "shipped", "B": "shipped"}
-    at = {r["order_id"]: r["new_status"] for r in status_as_of(h, "2024-01-01 10:04:00").collect()}
+    at = {r["order_id"]: r["new_status"] for r in status_as_of(h, "2024-01-01T10:04:00Z").collect()}
     assert at == {"A": "confirmed", "B": "shipped"}
 
 

@@ -29,8 +29,8 @@ from tidemark.operators.refine import cleaned_events, parsed_rows, raw_rows
 from tidemark.sources.tables import read_messages, read_table
 
 # Instants used by the point-in-time reports.
-STATUS_AS_OF = "2026-03-15 12:00:00"
-FEED_SNAPSHOT_BEFORE = "2026-03-16 00:00:00"
+STATUS_AS_OF = "2026-03-15T12:00:00Z"
+FEED_SNAPSHOT_BEFORE = "2026-03-16T00:00:00Z"
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
