@@ -514,6 +514,45 @@ UNION ALL SELECT 'payment.authorized', count(*)::BIGINT, count(authorized_at)::B
 }
 
 
+def _history_chain(suffix: str, raw_filter: str) -> str:
+    """The cleaning and history views renamed with ``suffix``, over raw rows matching ``raw_filter``."""
+    text = (CLEANED_EVENTS_SQL.rstrip() + HISTORY_SQL).replace("WITH raw AS (", "raw AS (", 1)
+    text = text.replace('WHERE _copy = 1 AND topic IN', f"WHERE _copy = 1 AND {raw_filter} AND topic IN", 1)
+    for name in ("raw", "js", "parsed", "timed", "silver", "upd", "history"):
+        text = text.replace(f"{name} AS (", f"{name}{suffix} AS (").replace(f"FROM {name}\n", f"FROM {name}{suffix}\n")
+        text = text.replace(f"FROM {name})", f"FROM {name}{suffix})").replace(f"FROM {name} ", f"FROM {name}{suffix} ")
+    return text
+
+
+_FEED_COLUMNS = 'order_id, new_status, event_time, topic, "partition", "offset", __START_AT, __END_AT'
+
+REPORT_SQL["status_change_feed"] = (
+    "WITH "
+    + _history_chain("_old", "\"timestamp\" < TIMESTAMPTZ '2026-03-16 00:00:00+00'")
+    + ",\n"
+    + _history_chain("_new", "true").lstrip(",\n")
+    + f""",
+feed AS (
+  SELECT o.order_id AS o_id, o.__START_AT AS o_start, n.order_id AS n_id, n.__START_AT AS n_start,
+         {{'new_status': o.new_status, 'event_time': o.event_time, 'topic': o.topic, 'partition': o."partition",
+           'offset': o."offset", 'end': o.__END_AT}} AS o_img,
+         {{'new_status': n.new_status, 'event_time': n.event_time, 'topic': n.topic, 'partition': n."partition",
+           'offset': n."offset", 'end': n.__END_AT}} AS n_img
+  FROM history_old o FULL OUTER JOIN history_new n ON o.order_id = n.order_id AND o.__START_AT = n.__START_AT
+)
+SELECT 'insert' AS change_type, n_id AS order_id, n_img.new_status, n_img.event_time, n_img.topic, n_img."partition",
+       n_img."offset", n_start AS __START_AT, n_img."end" AS __END_AT FROM feed WHERE o_id IS NULL
+UNION ALL
+SELECT 'delete', o_id, o_img.new_status, o_img.event_time, o_img.topic, o_img."partition", o_img."offset", o_start,
+       o_img."end" FROM feed WHERE n_id IS NULL
+UNION ALL
+SELECT 'update_preimage', o_id, o_img.new_status, o_img.event_time, o_img.topic, o_img."partition", o_img."offset", o_start,
+       o_img."end" FROM feed WHERE o_id IS NOT NULL AND n_id IS NOT NULL AND o_img IS DISTINCT FROM n_img
+UNION ALL
+SELECT 'update_postimage', n_id, n_img.new_status, n_img.event_time, n_img.topic, n_img."partition", n_img."offset", n_start,
+       n_img."end" FROM feed WHERE o_id IS NOT NULL AND n_id IS NOT NULL AND o_img IS DISTINCT FROM n_img"""
+)
+
 REPORT_SQL["full_refresh_rebuild"] = REPORT_SQL["update_run_all_datasets"]
 # The message table is one file, so the refine flow runs one micro-batch (id 0).
 REPORT_SQL["rule_failures_by_batch"] = REPORT_SQL["expectation_failure_counts"].replace(
