@@ -154,3 +154,38 @@ def test_null_keys_are_left_out(spark):
     rows = [("A", "x", dt.datetime(2026, 3, 2), "orders.updated", 0, 1), (None, "y", dt.datetime(2026, 3, 2), "orders.updated", 0, 2)]
     h = build_history(spark.createDataFrame(rows, UPDATE_SCHEMA))
     assert h.count() == 1 and h.where(F.col("order_id").isNull()).count() == 0
+
+
+def _brute_overtaken(rows):
+    best = {}
+    for o, s, t, tp, p, off, k in rows:
+        key = (o, t, off)
+        if key not in best or (p, tp, s or "", k) > (best[key][4], best[key][3], best[key][1] or "", best[key][6]):
+            best[key] = (o, s, t, tp, p, off, k)
+    out = []
+    for u in best.values():
+        later = [v for v in best.values() if v[0] == u[0] and (v[2], v[5]) > (u[2], u[5]) and v[6] < u[6]]
+        if later:
+            lag = (u[6] - min(v[6] for v in later)).total_seconds()
+            out.append((u[0], u[3], u[4], u[5], len(later), round(lag, 6)))
+    return sorted(out)
+
+
+def test_overtaken_updates_match_brute_force_with_hot_order(spark):
+    from tidemark.operators.overtaking import overtaken_updates
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for r in _random_updates(5, 400):
+        rows.append(r + (r[2] + dt.timedelta(minutes=rnd.randrange(-30, 120)),))
+    schema = UPDATE_SCHEMA + ", kafka_timestamp timestamp"
+    df = spark.createDataFrame(rows, schema)
+    expected = _brute_overtaken(rows)
+    for per_chunk in (500_000, 16):
+        got = sorted(
+            (r["order_id"], r["topic"], r["partition"], r["offset"], r["overtaken_by"], round(r["lag_seconds"], 6))
+            for r in overtaken_updates(df, rows_per_chunk=per_chunk).collect()
+        )
+        assert got == expected
+    assert base

@@ -477,6 +477,15 @@ UNION ALL SELECT 'gold_payments_by_method', (SELECT count(*) FROM (SELECT DISTIN
                                               WHERE event_type = 'payment.authorized'))::BIGINT
 UNION ALL SELECT 'gold_event_counts_by_type', (SELECT count(DISTINCT event_type) FROM silver)::BIGINT
 UNION ALL SELECT 'gold_order_status_history', (SELECT count(*) FROM history)::BIGINT"""
+    ),
+    "late_update_report": with_history(
+        """SELECT u.order_id, u.topic, u."partition", u."offset", u.event_time, u.kafka_timestamp,
+       count(*)::BIGINT AS overtaken_by,
+       (epoch_us(u.kafka_timestamp) - epoch_us(min(v.kafka_timestamp))) / 1000000.0 AS lag_seconds
+FROM upd u JOIN upd v ON v.order_id = u.order_id
+  AND (v.event_time > u.event_time OR (v.event_time = u.event_time AND v."offset" > u."offset"))
+  AND v.kafka_timestamp < u.kafka_timestamp
+GROUP BY 1, 2, 3, 4, 5, 6"""
     ),
     "status_change_feed": None,
     "order_assemble": _SHOP

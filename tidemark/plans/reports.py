@@ -268,6 +268,14 @@ def stuck_orders(spark: SparkSession, base: str) -> DataFrame:
     return st.stuck_orders(status_history(spark, base))
 
 
+def late_update_report(spark: SparkSession, base: str) -> DataFrame:
+    """Status updates overtaken at the broker by a later-sequenced update of the same order."""
+    from tidemark.operators.overtaking import overtaken_updates
+
+    updates = _updates(spark, base, extra=("kafka_timestamp",))
+    return overtaken_updates(updates)
+
+
 def current_status_by_region(spark: SparkSession, base: str) -> DataFrame:
     current = hist.current_order_status(status_history(spark, base))
     created = _created(spark, base, ["order_id", "region", "event_time", "offset"])
