@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import sequence
 from tidemark.functions.schemas import HISTORY_COLUMNS, ORDER_UPDATED
 from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
+from tidemark.sources.tables import materialize as materialize_frame
 
 UPDATE_COLUMNS = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -79,13 +80,13 @@ def build_history(
     ``updates`` needs ``key``, ``new_status``, ``event_time``, ``topic``,
     ``partition`` and ``offset``; rows with a null key or sequence are left
     out.  Orders with more than ``rows_per_chunk`` updates are cut into
-    chunks.  With ``materialize`` the collapsed updates are checkpointed
-    to the shared checkpoint folder first, so the expensive input (parsing
-    raw messages, say) runs once for every branch of the plan.
+    chunks.  With ``materialize`` the collapsed updates are written to the
+    shared work folder first, so the expensive input (parsing raw messages,
+    say) runs once for every branch of the plan.
     """
     rows = collapse_updates(updates, key)
     if materialize:
-        rows = rows.checkpoint()
+        rows = materialize_frame(rows, "history-updates")
     chunked = with_chunks(rows, [key], F.unix_micros("event_time"), rows_per_chunk=rows_per_chunk)
     seq = sequence()
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("event_time", "offset")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
+from tidemark.sources.tables import materialize as materialize_frame
 from tidemark.operators.joins import null_safe_join
 
 
@@ -34,14 +35,14 @@ def exact_lower_quantile(
 ) -> DataFrame:
     """One row per group with a non-null value: the group keys and the quantile.
 
-    With ``materialize`` the per-value counts are checkpointed first, so
+    With ``materialize`` the per-value counts are written out first, so
     the input runs once for every branch of the plan.
     """
     groups = list(groups)
     out = out or value
     counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     if materialize:
-        counted = counted.checkpoint()
+        counted = materialize_frame(counted, "quantile-counts")
     chunked = with_chunks(counted, groups, _monotone(value), rows_per_chunk=rows_per_chunk)
     per_chunk = chunked.groupBy(*groups, "_chunk").agg(F.sum("_c").alias("_cc"))
     before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

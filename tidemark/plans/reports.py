@@ -26,7 +26,7 @@ from tidemark.operators import producer as prod
 from tidemark.operators import status as st
 from tidemark.operators.quality import CLEANING_RULES, failure_counts
 from tidemark.operators.refine import cleaned_events, parsed_rows, raw_rows
-from tidemark.sources.tables import read_messages, read_table
+from tidemark.sources.tables import materialize, read_messages, read_table
 
 # Instants used by the point-in-time reports.
 STATUS_AS_OF = "2026-03-15T12:00:00Z"
@@ -55,10 +55,22 @@ def _updates(spark: SparkSession, base: str, extra=()) -> DataFrame:
     return hist.status_update_stream(silver) if not extra else silver
 
 
+def _events_with_history(spark: SparkSession, base: str, columns, where=None):
+    """Cleaned events (the given columns) and the status history built from them.
+
+    The cleaned rows are written out once, so the messages are parsed a
+    single time for both the event side and the history side of a report.
+    """
+    needed = ["event_type", "order_id", "new_status", "event_time", "topic", "partition", "offset"]
+    cols = list(dict.fromkeys([*columns, *needed]))
+    silver = materialize(_events(spark, base, where=where, columns=cols), "cleaned-events")
+    return silver, hist.build_history(hist.status_update_stream(silver))
+
+
 def status_history(spark: SparkSession, base: str) -> DataFrame:
     """The whole status history rebuilt from the messages (batch).
 
-    The collapsed updates are checkpointed, so the messages are parsed once
+    The collapsed updates are written out once, so the messages are parsed once
     however many branches the report's plan has.
     """
     return hist.build_history(_updates(spark, base), materialize=True)
@@ -253,7 +265,8 @@ def status_durations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_dwell_stats(spark: SparkSession, base: str) -> DataFrame:
-    return st.status_dwell_stats(status_history(spark, base), materialize=True)
+    history = materialize(status_history(spark, base), "status-history")
+    return st.status_dwell_stats(history, materialize=True)
 
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -277,9 +290,10 @@ def late_update_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_status_by_region(spark: SparkSession, base: str) -> DataFrame:
-    current = hist.current_order_status(status_history(spark, base))
-    created = _created(spark, base, ["order_id", "region", "event_time", "offset"])
-    return ords.current_status_by_region(current, created)
+    events, history = _events_with_history(
+        spark, base, ["order_id", "region", "event_time", "offset"], where=F.col("event_type").isin(ORDER_CREATED, "order.updated")
+    )
+    return ords.current_status_by_region(hist.current_order_status(history), events)
 
 
 # Orders and payments ------------------------------------------------------------
@@ -298,9 +312,8 @@ _ORDER_COLUMNS = [
 
 
 def order_facts(spark: SparkSession, base: str) -> DataFrame:
-    events = _events(spark, base, columns=_ORDER_COLUMNS)
-    current = hist.current_order_status(status_history(spark, base))
-    return ords.order_facts(events, current)
+    events, history = _events_with_history(spark, base, _ORDER_COLUMNS)
+    return ords.order_facts(events, hist.current_order_status(history))
 
 
 def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -320,8 +333,10 @@ def orders_never_updated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_cycle_time(spark: SparkSession, base: str) -> DataFrame:
-    created = _created(spark, base, ["order_id", "event_time", "offset"])
-    return ords.order_cycle_time(created, status_history(spark, base))
+    events, history = _events_with_history(
+        spark, base, ["order_id", "event_time", "offset"], where=F.col("event_type").isin(ORDER_CREATED, "order.updated")
+    )
+    return ords.order_cycle_time(events, history)
 
 
 def payment_latency(spark: SparkSession, base: str) -> DataFrame:

@@ -65,3 +65,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the work root and read it back.
+
+    Cuts the lineage: later branches of a plan read the written files
+    instead of recomputing the input, and the optimizer sees real file sizes.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
