@@ -41,6 +41,12 @@ def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 if it does not exist)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Parquet data files directly under ``path``."""
     return [c for c in children(spark, path) if c.endswith(".parquet")]

@@ -323,9 +323,21 @@ def refresh_gold(spark: SparkSession, layout: Layout) -> dict:
 
 
 GOLD_SCHEMAS = {
-    GOLD_ORDERS: "region string, order_count long, total_revenue double",
-    GOLD_PAYMENTS: "payment_method string, payment_count long, total_amount double",
-    GOLD_EVENTS: "event_type string, event_count long",
+    GOLD_ORDERS: T.StructType(
+        [
+            T.StructField("region", T.StringType()),
+            T.StructField("order_count", T.LongType()),
+            T.StructField("total_revenue", T.DoubleType()),
+        ]
+    ),
+    GOLD_PAYMENTS: T.StructType(
+        [
+            T.StructField("payment_method", T.StringType()),
+            T.StructField("payment_count", T.LongType()),
+            T.StructField("total_amount", T.DoubleType()),
+        ]
+    ),
+    GOLD_EVENTS: T.StructType([T.StructField("event_type", T.StringType()), T.StructField("event_count", T.LongType())]),
 }
 
 
@@ -377,9 +389,9 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     counts = [
         (RAW, layout.read_raw().count()),
         (SILVER, layout.read_silver().count()),
-        (GOLD_ORDERS, layout.read_table(GOLD_ORDERS, T._parse_datatype_string(GOLD_SCHEMAS[GOLD_ORDERS])).count()),
-        (GOLD_PAYMENTS, layout.read_table(GOLD_PAYMENTS, T._parse_datatype_string(GOLD_SCHEMAS[GOLD_PAYMENTS])).count()),
-        (GOLD_EVENTS, layout.read_table(GOLD_EVENTS, T._parse_datatype_string(GOLD_SCHEMAS[GOLD_EVENTS])).count()),
+        (GOLD_ORDERS, layout.read_table(GOLD_ORDERS, GOLD_SCHEMAS[GOLD_ORDERS]).count()),
+        (GOLD_PAYMENTS, layout.read_table(GOLD_PAYMENTS, GOLD_SCHEMAS[GOLD_PAYMENTS]).count()),
+        (GOLD_EVENTS, layout.read_table(GOLD_EVENTS, GOLD_SCHEMAS[GOLD_EVENTS]).count()),
         (HISTORY, layout.read_history().count()),
     ]
     return spark.createDataFrame(counts, "dataset string, row_count long")
@@ -465,7 +477,7 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
     start_silver_refine(spark, layout)
     start_history_fold(spark, layout)
     rows = layout.read_raw()
-    size = _folder_bytes(spark, layout.gen_path(RAW))
+    size = storage.folder_bytes(spark, layout.gen_path(RAW))
     files = max(1, -(-size // target_file_bytes))
     last = rows.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()
     resume = {}
@@ -477,10 +489,3 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
     layout.new_generation(SILVER, based_on_previous=True)
     layout.new_generation(HISTORY, based_on_previous=True)
     return len(storage.data_files(spark, layout.batch_path(RAW)))
-
-
-def _folder_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
