@@ -358,6 +358,10 @@ ORDER BY messages DESC, message_key LIMIT 20"""
         """SELECT topic, "partition", "offset", octet_length(encode(message_value))::BIGINT AS value_bytes, event_type
 FROM timed WHERE octet_length(encode(message_value)) > 4096"""
     ),
+    "json_payload_parse": with_silver(
+        """SELECT topic, "partition", "offset", event_type, event_time_text AS event_time, order_id, customer_id, region,
+       items, total_amount, new_status, payment_id, payment_amount AS amount, payment_method AS method FROM timed"""
+    ),
     "event_time_parse": with_silver(
         """SELECT topic, "partition", "offset", event_time_text, event_time,
        event_time_text IS NOT NULL AND event_time IS NULL AS parse_failed FROM timed"""

@@ -104,7 +104,9 @@ def windowed_order_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "windowed_order_counts_stream")
     flows.start_raw_ingest(spark, _source(base), layout)
     flows.start_silver_refine(spark, layout)
-    return stateful.run_windowed_counts(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    # The cleaned table's files are not in broker-time order, so it is read in
+    # one micro-batch: the watermark then drops nothing an ordered stream keeps.
+    return stateful.run_windowed_counts(spark, layout)
 
 
 def continuous_ingest(spark: SparkSession, base: str) -> DataFrame:
