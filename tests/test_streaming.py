@@ -39,6 +39,11 @@ def test_two_updates_equal_expected_and_rerun_adds_nothing(spark, pipeline):
     assert second[flows.RAW] == 20 and second[flows.SILVER] == 15 and second[flows.HISTORY] == 6
     assert _rows(layout.read_history()) == sorted(HISTORY, key=repr)
     assert _counts(flows.run_update(spark, source, layout)) == second
+    rejected = layout.read_quarantine().collect()
+    assert len(rejected) == 5
+    assert {tuple(r["failed_rules"]) for r in rejected} == {
+        ("valid_event_type", "valid_event_time"), ("valid_event_time",), ("valid_event_type",)
+    }
     failures = spark.read.parquet(layout.batch_path(flows.RULE_FAILURES))
     by_rule = {r["rule_name"]: r["f"] for r in failures.groupBy("rule_name").agg(F.sum("failed").alias("f")).collect()}
     assert by_rule == {"valid_event_type": 3, "valid_event_time": 4, "all_rules": 5}
@@ -59,10 +64,10 @@ def test_full_refresh_rebuilds_and_protects_raw(spark, pipeline):
     with pytest.raises(flows.ProtectedTableError):
         flows.full_refresh(spark, layout, [flows.RAW, flows.SILVER])
     after = _counts(flows.full_refresh(spark, layout))
-    assert after == before
+    assert after == {k: v for k, v in before.items() if k != flows.RAW}
     assert sorted(layout.read_raw().drop("ingested_at").collect(), key=repr) == raw_before
     assert _rows(layout.read_history()) == sorted(HISTORY, key=repr)
-    assert _counts(flows.full_refresh(spark, layout)) == before
+    assert _counts(flows.full_refresh(spark, layout)) == after
 
 
 def test_compaction_keeps_rows_and_checkpoints(spark, pipeline):
@@ -75,8 +80,10 @@ def test_compaction_keeps_rows_and_checkpoints(spark, pipeline):
     counts = _counts(flows.run_update(spark, source, layout))
     assert counts[flows.RAW] == 20 and counts[flows.SILVER] == 15
     assert _rows(layout.read_history()) == sorted(HISTORY, key=repr)
+    assert layout.read_quarantine().count() == 5
     again = _counts(flows.full_refresh(spark, layout))
-    assert again == counts
+    assert again == {k: v for k, v in counts.items() if k != flows.RAW}
+    assert layout.read_quarantine().count() == 5
 
 
 def test_schema_extension_backfills(spark, scratch):

@@ -566,7 +566,9 @@ SELECT 'update_postimage', n_id, n_img.new_status, n_img.event_time, n_img.topic
        n_img."end" FROM feed WHERE o_id IS NOT NULL AND n_id IS NOT NULL AND o_img IS DISTINCT FROM n_img"""
 )
 
-REPORT_SQL["full_refresh_rebuild"] = REPORT_SQL["update_run_all_datasets"]
+REPORT_SQL["full_refresh_rebuild"] = (
+    "SELECT * FROM (" + REPORT_SQL["update_run_all_datasets"] + ") WHERE dataset <> 'raw_kafka_orders'"
+)
 # The message table is one file, so the refine flow runs one micro-batch (id 0).
 REPORT_SQL["rule_failures_by_batch"] = REPORT_SQL["expectation_failure_counts"].replace(
     "SELECT rule_name, failed, checked FROM (", "SELECT CAST(0 AS BIGINT) AS batch_id, rule_name, failed, checked FROM (", 1

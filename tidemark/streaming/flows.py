@@ -6,6 +6,8 @@ The flows:
 * raw ingest: topic stream -> ``raw_kafka_orders`` (append, file sink);
 * silver refine: raw table as a stream -> parse and check -> ``silver_order_events``,
   with per-batch rule failure counts kept in ``silver_rule_failures``;
+* quarantine: the raw rows the rules reject, with the rules they fail ->
+  ``silver_quarantine``;
 * gold refresh: batch recomputation of the three aggregates from silver;
 * history fold: silver as a stream -> ``order.updated`` rows -> folded into
   ``gold_order_status_history`` one micro-batch at a time.
@@ -48,11 +50,12 @@ GOLD_PAYMENTS = "gold_payments_by_method"
 GOLD_EVENTS = "gold_event_counts_by_type"
 HISTORY = "gold_order_status_history"
 RULE_FAILURES = "silver_rule_failures"
+QUARANTINE = "silver_quarantine"
 HISTORY_LEFT_OUT = "history_left_out"
 
 # Datasets a full refresh may never reset.
 PROTECTED = frozenset({RAW})
-DERIVED = (SILVER, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS, HISTORY)
+DERIVED = (SILVER, QUARANTINE, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS, HISTORY)
 
 RAW_SCHEMA = T.StructType(
     [
@@ -79,6 +82,21 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("message_key", T.StringType()),
+        T.StructField("message_value", T.StringType()),
+        T.StructField("kafka_timestamp", T.TimestampType()),
+        T.StructField("missing_type", T.BooleanType()),
+        T.StructField("missing_time", T.BooleanType()),
+        T.StructField("unparsable", T.BooleanType()),
+        T.StructField("failed_rules", T.ArrayType(T.StringType())),
+    ]
+)
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -186,6 +204,9 @@ class Layout:
         """The raw table: compacted files (if any) plus what the ingest stream added since."""
         return self.read_dataset(RAW, RAW_SCHEMA)
 
+    def read_quarantine(self) -> DataFrame:
+        return self.read_dataset(QUARANTINE, QUARANTINE_SCHEMA)
+
     def read_silver(self, payload: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
         return self.read_dataset(SILVER, silver_schema(payload))
 
@@ -290,6 +311,29 @@ def start_silver_refine(
     return _await(query, trigger)
 
 
+def start_quarantine(
+    spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, payload: T.StructType = PAYLOAD_SCHEMA
+):
+    """Append the raw rows the cleaning rules reject, with the names of the rules they fail.
+
+    A flow of its own over the raw table, with its own checkpoint, so
+    rejected messages are kept for inspection and replay instead of lost.
+    """
+    from tidemark.operators.messages import quarantine
+    from tidemark.operators.refine import parse_messages
+
+    raw = spark.readStream.schema(RAW_SCHEMA).parquet(storage.ensure_dir(spark, layout.stream_path(RAW)))
+    rejected = quarantine(parse_messages(raw, payload, keep_raw=True))
+    query = (
+        rejected.writeStream.format("parquet")
+        .option("checkpointLocation", layout.checkpoint("quarantine", QUARANTINE))
+        .outputMode("append")
+        .trigger(**trigger)
+        .start(layout.stream_path(QUARANTINE))
+    )
+    return _await(query, trigger)
+
+
 def record_rule_failures(spark: SparkSession, layout: Layout, query) -> DataFrame:
     """Append the per-batch failure counts a silver run observed to ``silver_rule_failures``."""
     name = _rule_metrics_name(layout)
@@ -406,6 +450,7 @@ def run_update(spark: SparkSession, source: TopicSource, layout: Layout, history
     start_raw_ingest(spark, source, layout)
     silver_query = start_silver_refine(spark, layout)
     record_rule_failures(spark, layout, silver_query)
+    start_quarantine(spark, layout)
     refresh_gold(spark, layout)
     start_history_fold(spark, layout, max_files_per_trigger=history_files_per_trigger)
     return dataset_counts(spark, layout)
@@ -418,7 +463,8 @@ def full_refresh(
 
     Each named dataset gets a new generation (and with it a new checkpoint),
     then the flows run again over the whole raw table.  Asking to reset a
-    protected dataset raises and changes nothing.
+    protected dataset raises and changes nothing.  Returns the row count of
+    each rebuilt dataset.
     """
     asked = set(datasets)
     refused = asked & PROTECTED
@@ -429,11 +475,14 @@ def full_refresh(
             layout.new_generation(name)
     if SILVER in asked:
         rebuild_silver(spark, layout, payload)
+    if QUARANTINE in asked:
+        rebuild_quarantine(spark, layout, payload)
     if asked & {GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
         refresh_gold(spark, layout)
     if HISTORY in asked:
         rebuild_history(spark, layout)
-    return dataset_counts(spark, layout)
+    counts = dataset_counts(spark, layout)
+    return counts.where(F.col("dataset").isin(sorted(asked)))
 
 
 def rebuild_silver(spark: SparkSession, layout: Layout, payload: T.StructType = PAYLOAD_SCHEMA) -> None:
@@ -450,6 +499,19 @@ def rebuild_silver(spark: SparkSession, layout: Layout, payload: T.StructType =
     record_rule_failures(spark, layout, q)
 
 
+def rebuild_quarantine(spark: SparkSession, layout: Layout, payload: T.StructType = PAYLOAD_SCHEMA) -> None:
+    """Fill a fresh quarantine generation from the whole raw table (batch part, then the flow)."""
+    from tidemark.operators.messages import quarantine
+    from tidemark.operators.refine import parse_messages
+
+    settled = layout.read_dataset(RAW, RAW_SCHEMA, with_stream=False)
+    if not settled.isEmpty():
+        quarantine(parse_messages(settled, payload, keep_raw=True)).write.mode("overwrite").parquet(
+            layout.batch_path(QUARANTINE)
+        )
+    start_quarantine(spark, layout, payload=payload)
+
+
 def rebuild_history(spark: SparkSession, layout: Layout) -> None:
     """Fill a fresh history generation: settled silver rows as a base, then the fold flow."""
     settled = layout.read_dataset(SILVER, silver_schema(), with_stream=False)
@@ -475,6 +537,7 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
     unchanged.  Returns the number of files written.
     """
     start_silver_refine(spark, layout)
+    start_quarantine(spark, layout)
     start_history_fold(spark, layout)
     rows = layout.read_raw()
     size = storage.folder_bytes(spark, layout.gen_path(RAW))
@@ -487,5 +550,6 @@ def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 12
     storage.write_marker(spark, f"{layout.gen_path(RAW)}/_RESUME", json.dumps(resume, sort_keys=True))
     rows.repartition(files).write.mode("overwrite").parquet(layout.batch_path(RAW))
     layout.new_generation(SILVER, based_on_previous=True)
+    layout.new_generation(QUARANTINE, based_on_previous=True)
     layout.new_generation(HISTORY, based_on_previous=True)
     return len(storage.data_files(spark, layout.batch_path(RAW)))
