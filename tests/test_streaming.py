@@ -56,6 +56,14 @@ def test_copies_of_an_offset_land_once(spark, pipeline):
     assert layout.read_raw().count() == 14
 
 
+def test_copies_arriving_in_a_later_run_land_once(spark, pipeline):
+    source, layout, topics = pipeline
+    flows.run_update(spark, source, layout)
+    _drop_batch(spark, topics, 1)
+    counts = _counts(flows.run_update(spark, source, layout))
+    assert counts[flows.RAW] == 14 and counts[flows.SILVER] == 9 and counts[flows.HISTORY] == 3
+
+
 def test_full_refresh_rebuilds_and_protects_raw(spark, pipeline):
     source, layout, topics = pipeline
     _drop_batch(spark, topics, 2)
