@@ -56,6 +56,16 @@ def test_copies_of_an_offset_land_once(spark, pipeline):
     assert layout.read_raw().count() == 14
 
 
+def test_order_fact_table_is_written(spark, pipeline):
+    source, layout, topics = pipeline
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    facts = {r["order_id"]: r for r in flows.refresh_order_facts(spark, layout).collect()}
+    assert set(facts) == {"A", "B", "C", "D"}
+    assert facts["A"]["current_status"] == "shipped" and facts["A"]["payments"] == 2 and facts["A"]["updates"] == 4
+    assert facts["C"]["current_status"] is None and facts["D"]["region"] is None
+
+
 def test_copies_arriving_in_a_later_run_land_once(spark, pipeline):
     source, layout, topics = pipeline
     flows.run_update(spark, source, layout)

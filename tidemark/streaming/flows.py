@@ -366,6 +366,19 @@ def refresh_gold(spark: SparkSession, layout: Layout) -> dict:
     return outputs
 
 
+ORDER_FACTS = "order_facts"
+
+
+def refresh_order_facts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Recompute the order fact table from silver and the current history; replace the stored table."""
+    from tidemark.operators.history import current_order_status
+    from tidemark.operators.orders import order_facts
+
+    facts = order_facts(layout.read_silver(), current_order_status(layout.read_history()))
+    facts.write.mode("overwrite").parquet(layout.batch_path(ORDER_FACTS))
+    return spark.read.schema(facts.schema).parquet(layout.batch_path(ORDER_FACTS))
+
+
 GOLD_SCHEMAS = {
     GOLD_ORDERS: T.StructType(
         [
