@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from tidemark.llm import exact_copies, mixing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm import encoding, exact_copies, mixing, toxicity
 from tidemark.sources.tables import read_table
 
+#: Texts that score at least this much count as toxic.
+TOXIC_FROM = 0.7
+
+
+def id_part(doc_id: str, parts: int) -> Column:
+    """A fixed share of documents by id: the checksum of the id's digits modulo ``parts``."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
+
 
 def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of each other up to white space, and which of each group stays."""
@@ -17,3 +28,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weight takes, at most two epochs of any source."""
     docs = read_table(spark, folder, "documents")
     return mixing.Mix(docs, mixing.weights_by_name, share=1.5, max_epochs=2).taken()
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier learned from labelled documents, a third of which is held out to measure it."""
+    return toxicity.train(docs, labels.where(id_part("doc_id", 3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, with a flag for those held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", (id_part("doc_id", 3) == 1).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document and digests of its ids and of the text decoded from them."""
+    words = encoding.Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = read_table(spark, folder, "documents").select("doc_id", words.encoded(F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode(words.decoded(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"),
+    )
