@@ -130,6 +130,11 @@ def _pairs(source: str) -> BytePairs:
     return BytePairs(source)
 
 
+def token_count(ids: Column) -> Column:
+    """Number of ids in a binary column of encoded text."""
+    return (F.octet_length(ids) / 4).cast("long")
+
+
 class Encoding:
     """Spark columns for encoding and decoding with the tokenizer file at ``path``.
 

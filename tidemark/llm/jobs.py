@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import encoding, exact_copies, mixing, toxicity
+from tidemark.llm import encoding, exact_copies, mixing, near_copies, toxicity
 from tidemark.sources.tables import read_table
 
 #: Texts that score at least this much count as toxic.
@@ -24,10 +24,19 @@ def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies.copy_groups(read_table(spark, folder, "documents")).drop("row_key")
 
 
+def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by chains of near copies: at least 85% of their three-word shingles in common."""
+    return near_copies.NearCopies(words=3, percent=85).classes(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix by source weight takes, at most two epochs of any source."""
-    docs = read_table(spark, folder, "documents")
-    return mixing.Mix(docs, mixing.weights_by_name, share=1.5, max_epochs=2).taken()
+    """How many words of each document a mix by source weight takes."""
+    return mix(read_table(spark, folder, "documents")).taken()
+
+
+def mix(docs: DataFrame) -> mixing.Mix:
+    """The mix by source weight: one and a half times all words, at most two epochs of any source."""
+    return mixing.Mix(docs, mixing.weights_by_name, share=1.5, max_epochs=2)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -43,13 +52,45 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def word_encoding() -> encoding.Encoding:
+    """The lower-casing tokenizer in the folder that TOKENIZER_DIR names."""
+    return encoding.Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document and digests of its ids and of the text decoded from them."""
-    words = encoding.Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = word_encoding()
     ids = read_table(spark, folder, "documents").select("doc_id", words.encoded(F.col("text")).alias("ids"))
     return ids.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        encoding.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode(words.decoded(F.col("ids")), "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: ``docs`` without those that the classifier calls toxic."""
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    return docs.where(model.score(F.col("text")) < TOXIC_FROM)
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: one document of each group of copies."""
+    return exact_copies.without_copies(docs)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: one document of each chain of near copies, by five-word shingles and 80% similarity."""
+    return near_copies.NearCopies().without_near_copies(docs)
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: documents repeated or left out so that sources have their weights."""
+    return mix(docs).mixed(docs)
+
+
+def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: each document's token ids (four little-endian bytes each) and their number, without the text."""
+    encoded = docs.withColumn("ids", word_encoding().encoded(F.col("text"))).drop("text")
+    return encoded.withColumn("n_tokens", encoding.token_count(F.col("ids")))
