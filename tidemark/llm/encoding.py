@@ -4,7 +4,7 @@ Reads the JSON file of a lower-casing byte-level BPE with word ends and gives
 the ids that its own library gives.  A word is held as a list of part ids
 with the merge rank of each adjacent pair beside it; the pair of lowest rank
 is merged by deleting a boundary and refreshing the two ranks next to it,
-until no pair has a rank.  Words recur, so each task keeps those it has seen.
+until no pair has a rank.  Words recur, so each worker remembers those it has seen.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 _NO_RANK = 2**31 - 1
 #: Longer words keep their ranks in a numpy array, where scans for the minimum are fast.
 _SHORT = 200
-#: Words a task remembers before it starts afresh.
-_REMEMBERED = 500_000
+#: Words a worker remembers before it starts afresh.
+_REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -61,7 +61,8 @@ class BytePairs:
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
         self.merged = [ids[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: token for token, i in [*ids.items(), *self.special.items()]}
+        by_id = {i: token for token, i in [*ids.items(), *self.special.items()]}
+        self.tokens = [by_id.get(i, "") for i in range(max(by_id) + 1)]
         self.marks = regex.compile("|".join(regex.escape(t) for t in self.special)) if self.special else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         pattern, newer = split["pattern"]["Regex"], unassigned_letters()
@@ -71,6 +72,7 @@ class BytePairs:
             pattern = pattern.replace(kind, f"[{kind}--[{newer}]]")
         self.strict = regex.compile(pattern, regex.V1)
         self.seen: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word."""
@@ -98,18 +100,19 @@ class BytePairs:
         return parts
 
     def _stretch(self, text: str) -> bytes:
-        """Ids of text without special tokens."""
+        """Ids of text without special tokens; words never cross a space, so what stands between spaces is looked up whole."""
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        words, seen = self.words.findall(text), self.seen
-        fresh = set(words).difference(seen)
-        if self.newer.search(" ".join(fresh)):
-            words = self.strict.findall(text)
-            return b"".join([array("I", self.word_ids(w)).tobytes() for w in words])
-        for word in fresh:
-            seen[word] = array("I", self.word_ids(word)).tobytes()
-        found = b"".join([seen[w] for w in words])
-        if len(seen) > _REMEMBERED:
-            seen.clear()
+        between, seen, known = text.replace("\n", " ").split(" "), self.seen, self.known
+        for chunk in set(between).difference(seen):
+            words = (self.strict if self.newer.search(chunk) else self.words).findall(chunk)
+            for word in words:
+                if word not in known:
+                    known[word] = array("I", self.word_ids(word)).tobytes()
+            seen[chunk] = b"".join([known[w] for w in words])
+        found = b"".join([seen[c] for c in between])
+        for memory in (seen, known):
+            if len(memory) > _REMEMBERED:
+                memory.clear()
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -122,7 +125,7 @@ class BytePairs:
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids``, special ones too, joined by spaces (the file names no decoder of its own)."""
-        return " ".join(map(self.tokens.__getitem__, array("I", ids)))
+        return " ".join([self.tokens[i] for i in array("I", ids)])
 
 
 @lru_cache(maxsize=2)
