@@ -24,7 +24,7 @@ _NO_RANK = 2**31 - 1
 #: Longer words keep their ranks in a numpy array, where scans for the minimum are fast.
 _SHORT = 200
 #: Words a worker remembers before it starts afresh.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -71,7 +71,6 @@ class BytePairs:
         for kind in (r"\p{L}", r"\p{N}"):
             pattern = pattern.replace(kind, f"[{kind}--[{newer}]]")
         self.strict = regex.compile(pattern, regex.V1)
-        self.seen: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, word: str) -> list[int]:
@@ -102,17 +101,21 @@ class BytePairs:
     def _stretch(self, text: str) -> bytes:
         """Ids of text without special tokens; words never cross a space, so what stands between spaces is looked up whole."""
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        between, seen, known = text.replace("\n", " ").split(" "), self.seen, self.known
-        for chunk in set(between).difference(seen):
-            words = (self.strict if self.newer.search(chunk) else self.words).findall(chunk)
+        between, known = text.replace("\n", " ").split(" "), self.known
+        for chunk in set(between).difference(known):
+            if chunk.isalpha():
+                words = [chunk]
+            elif chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+                words = [chunk[:-1], chunk[-1]]
+            else:
+                words = (self.strict if self.newer.search(chunk) else self.words).findall(chunk)
             for word in words:
                 if word not in known:
                     known[word] = array("I", self.word_ids(word)).tobytes()
-            seen[chunk] = b"".join([known[w] for w in words])
-        found = b"".join([seen[c] for c in between])
-        for memory in (seen, known):
-            if len(memory) > _REMEMBERED:
-                memory.clear()
+            known[chunk] = b"".join([known[w] for w in words])
+        found = b"".join([known[c] for c in between])
+        if len(known) > _REMEMBERED:
+            known.clear()
         return found
 
     def encode(self, text: str | None) -> bytes:
