@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import encoding, exact_copies, mixing, near_copies, toxicity
+from tidemark.llm import encoding, exact_copies, mixing, near_copies, page_text, toxicity
 from tidemark.sources.tables import read_table
 
 #: Texts that score at least this much count as toxic.
@@ -52,6 +52,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and other furniture."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", page_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def word_encoding() -> encoding.Encoding:
     """The lower-casing tokenizer in the folder that TOKENIZER_DIR names."""
     return encoding.Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
