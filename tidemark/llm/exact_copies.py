@@ -48,6 +48,11 @@ def ids_are_unique(chunks: DataFrame, salt: int, identify=chunk_id) -> bool:
     return distinct.groupBy("id").count().where("count > 1").isEmpty()
 
 
+def verified_salt(chunks: DataFrame, identify=chunk_id) -> int:
+    """The first salt under which every identifier stands for one text of column ``chunk`` only."""
+    return next(salt for salt in count() if ids_are_unique(chunks, salt, identify))
+
+
 def copy_groups(docs: DataFrame, identify=chunk_id) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the copies it belongs to.
 
@@ -60,7 +65,7 @@ def copy_groups(docs: DataFrame, identify=chunk_id) -> DataFrame:
     """
     chunks = F.split(F.col("norm"), CUT)
     norm = docs.select("doc_id", normalised(F.col("text")).alias("norm"), F.xxhash64("text").alias("row_key"))
-    salt = next(s for s in count() if ids_are_unique(norm.select(F.explode(chunks).alias("chunk")), s, identify))
+    salt = verified_salt(norm.select(F.explode(chunks).alias("chunk")), identify)
     recipes = materialize(
         norm.select(
             "doc_id",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import encoding, exact_copies, mixing, near_copies, page_text, toxicity
+from tidemark.llm import encoding, exact_copies, mixing, near_copies, page_text, repeated_lines, toxicity, vectors
 from tidemark.sources.tables import read_table
 
 #: Texts that score at least this much count as toxic.
@@ -24,6 +24,16 @@ def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies.copy_groups(read_table(spark, folder, "documents")).drop("row_key")
 
 
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages of several lines that an earlier document, or the same one, holds already."""
+    return repeated_lines.without_repeats(read_table(spark, folder, "documents"))
+
+
+def near_vectors_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label grouped by chains of pairs with a cosine of at least 0.93."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
+
+
 def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by chains of near copies: at least 85% of their three-word shingles in common."""
     return near_copies.NearCopies(words=3, percent=85).classes(read_table(spark, folder, "documents"))
