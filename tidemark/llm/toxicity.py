@@ -75,13 +75,13 @@ def learn(features: list[np.ndarray], toxic: np.ndarray, rounds: int = 200, deca
     if n == 0 or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), 0.0)
     y = toxic.astype(np.float64)
+    counts = np.zeros((2, size), dtype=np.int32)
+    for grams, label in zip(features, toxic):
+        counts[label, grams] += 1
+    ratio = np.log((counts[1] + 1) / (y.sum() + 2)) - np.log((counts[0] + 1) / (n - y.sum() + 2))
+    ratio[(np.abs(ratio) < LEAST_RATIO) | (counts.sum(axis=0) < LEAST_TEXTS)] = 0
+    features = [grams[ratio[grams] != 0] for grams in features]
     gram, row = np.concatenate(features), np.repeat(np.arange(n), [len(f) for f in features])
-    in_toxic = np.bincount(gram[y[row] == 1], minlength=size)
-    in_clean = np.bincount(gram[y[row] == 0], minlength=size)
-    ratio = np.log((in_toxic + 1) / (y.sum() + 2)) - np.log((in_clean + 1) / (n - y.sum() + 2))
-    ratio[(np.abs(ratio) < LEAST_RATIO) | (in_toxic + in_clean < LEAST_TEXTS)] = 0
-    used = ratio[gram] != 0
-    gram, row = gram[used], row[used]
     value = ratio[gram]
     length = np.sqrt(np.bincount(row, value * value, n))
     value = value / length[row]
@@ -111,5 +111,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     def distinct(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(ngrams(t)).tobytes() for t in texts], dtype="object")
 
-    rows = sample.select("toxic", distinct("text").alias("grams")).collect()
-    return learn([np.frombuffer(r.grams, dtype=np.int32) for r in rows], np.array([r.toxic for r in rows]))
+    features, toxic = [], []
+    for row in sample.select("toxic", distinct("text").alias("grams")).toLocalIterator():
+        features.append(np.frombuffer(bytes(row.grams), dtype=np.int32))
+        toxic.append(row.toxic)
+    return learn(features, np.array(toxic, dtype=np.int64))
