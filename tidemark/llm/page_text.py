@@ -107,11 +107,11 @@ class _Lines(HTMLParser):
 
 
 def dense(ratios: np.ndarray) -> np.ndarray:
-    """Which lines have a smoothed text-to-tag ratio of at least half the mean."""
+    """Which lines have a smoothed text-to-tag ratio of at least the mean."""
     offsets = np.arange(-2, 3)
     weights = np.exp(-(offsets**2) / 2)
     smooth = np.convolve(ratios, weights, "full")[2:-2] / np.convolve(np.ones(len(ratios)), weights, "full")[2:-2]
-    return smooth >= smooth.mean() / 2
+    return smooth >= smooth.mean() * (1 - 1e-9)
 
 
 def main_text(html: str | None) -> str:
