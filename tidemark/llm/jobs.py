@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import encoding, exact_copies, mixing, near_copies, page_text, repeated_lines, toxicity, vectors
+from tidemark.llm import encoding, exact_copies, language_model, mixing, near_copies, page_text, repeated_lines, toxicity, vectors
 from tidemark.sources.tables import read_table
 
 #: Texts that score at least this much count as toxic.
@@ -62,6 +62,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model that has not seen every seventh of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (id_part("doc_id", 7) == 2).alias("held_out"))
+    model = language_model.LanguageModel(docs.where("held_out is null or not held_out"))
+    scored = model.scores(docs).withColumn("train_tokens", F.lit(model.totals.words).cast("long"))
+    return scored.select(
+        "doc_id", (id_part("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page, without menus, adverts and other furniture."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", page_text.extracted(F.col("html")).alias("text"))
