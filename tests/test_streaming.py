@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.schemas import extend_payload_schema
+from tidemark.operators.history import status_update_stream
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource
 from tidemark.streaming import flows, stateful
@@ -44,7 +47,7 @@ def test_two_updates_equal_expected_and_rerun_adds_nothing(spark, pipeline):
     assert {tuple(r["failed_rules"]) for r in rejected} == {
         ("valid_event_type", "valid_event_time"), ("valid_event_time",), ("valid_event_type",)
     }
-    failures = spark.read.parquet(layout.batch_path(flows.RULE_FAILURES))
+    failures = layout.read_rule_failures()
     by_rule = {r["rule_name"]: r["f"] for r in failures.groupBy("rule_name").agg(F.sum("failed").alias("f")).collect()}
     assert by_rule == {"valid_event_type": 3, "valid_event_time": 4, "all_rules": 5}
 
@@ -116,8 +119,12 @@ def test_schema_extension_backfills(spark, scratch):
     flows.run_update(spark, TopicSource(path=topics), layout)
     wider = extend_payload_schema()
     flows.full_refresh(spark, layout, [flows.SILVER], payload=wider)
-    got = layout.read_silver(wider).select("currency", "channel").collect()
+    got = layout.read_silver().select("currency", "channel").collect()
     assert [tuple(r) for r in got] == [("EUR", " App")]
+    row.withColumn("offset", F.lit(1).cast("long")).write.mode("append").parquet(topics)
+    flows.run_update(spark, TopicSource(path=topics), layout)
+    got = layout.read_silver().select("currency", "channel").collect()
+    assert [tuple(r) for r in got] == [("EUR", " App")] * 2
 
 
 def test_stateful_views_match_batch(spark, pipeline):
@@ -154,14 +161,79 @@ def test_windowed_counts_bounded_by_events(spark, pipeline):
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 600 for r in rows)
 
 
-def test_history_snapshot_survives_retried_batch(spark, pipeline):
+@pytest.mark.parametrize("view", [stateful.run_orders_by_region, stateful.run_payment_dedup, stateful.run_windowed_counts])
+def test_views_go_on_after_a_stop_between_writing_and_committing(spark, pipeline, view):
     source, layout, topics = pipeline
     flows.run_update(spark, source, layout)
-    base = layout.gen_path(flows.HISTORY)
-    versions = storage.complete_versions(spark, base)
-    fold = flows._history_folder(layout, spark)
-    updates = spark.read.schema(flows.silver_schema()).parquet(layout.stream_path(flows.SILVER))
-    from tidemark.operators.history import status_update_stream
+    view(spark, layout)
+    (flow,) = [c for c in storage.children(spark, f"{layout.root}/_checkpoints") if "stream" in c or "windowed" in c]
+    commits = f"{layout.root}/_checkpoints/{flow}/gen=0000/commits"
+    # The commit of the last batch is put aside, as if the run had stopped just before it.
+    last = max(int(c) for c in storage.children(spark, commits) if c.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.replace(f"{commits}/{name}", f"{layout.root}/stopped-{name.strip('.')}")
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    resumed = sorted(map(str, view(spark, layout).collect()))
+    fresh = flows.Layout(spark, f"{layout.root}-fresh")
+    flows.run_update(spark, source, fresh)
+    assert resumed == sorted(map(str, view(spark, fresh).collect()))
 
-    fold(status_update_stream(updates), max(versions))
-    assert _rows(layout.read_history()) == sorted(HISTORY_FIRST, key=repr)
+
+def test_updates_and_views_go_on_after_silver_is_rebuilt(spark, pipeline):
+    source, layout, topics = pipeline
+    flows.run_update(spark, source, layout)
+    stateful.run_orders_by_region(spark, layout)
+    flows.full_refresh(spark, layout, [flows.SILVER])
+    _drop_batch(spark, topics, 2)
+    counts = _counts(flows.run_update(spark, source, layout))
+    assert counts[flows.SILVER] == 15 and _rows(layout.read_history()) == sorted(HISTORY, key=repr)
+    assert sum(r["order_count"] for r in stateful.run_orders_by_region(spark, layout).collect()) == 4
+
+
+def test_a_stopped_compaction_or_refresh_changes_nothing(spark, pipeline, monkeypatch):
+    source, layout, topics = pipeline
+    before = _counts(flows.run_update(spark, source, layout))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_marker", stop)
+        with pytest.raises(RuntimeError):
+            flows.compact_raw(spark, layout)
+    with monkeypatch.context() as patched:
+        patched.setattr(flows, "start_history_fold", stop)
+        with pytest.raises(RuntimeError):
+            flows.full_refresh(spark, layout)
+    assert _counts(flows.dataset_counts(spark, layout)) == before
+    assert flows.compact_raw(spark, layout) == 1 and flows.compact_raw(spark, layout) == 0
+    _drop_batch(spark, topics, 2)
+    assert _counts(flows.run_update(spark, source, layout))[flows.RAW] == 20
+
+
+def test_every_raw_row_is_counted_once(spark, pipeline):
+    source, layout, topics = pipeline
+    flows.run_update(spark, source, layout)
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    flows.full_refresh(spark, layout)
+    checked = layout.read_rule_failures().where("rule_name = 'all_rules'").agg(F.sum("checked")).first()[0]
+    assert checked == layout.read_raw().count() == 20
+
+
+def test_history_batches_hold_only_changes(spark, pipeline):
+    source, layout, topics = pipeline
+    flows.run_update(spark, source, layout)
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    base = f"{layout.gen_path(flows.HISTORY)}/changes"
+    versions = storage.complete_versions(spark, base)
+    assert len(versions) == 2
+    again = status_update_stream(layout.read_silver())
+    flows.history_folder(spark, layout)(again, max(versions) + 1)
+    assert spark.read.parquet(f"{base}/{storage.version_name(max(versions) + 1)}").count() == 0
+    flows.merge_history(spark, layout, after=1)
+    assert storage.complete_versions(spark, f"{layout.gen_path(flows.HISTORY)}/merged") == [max(versions) + 1]
+    assert _rows(layout.read_history()) == sorted(HISTORY, key=repr)

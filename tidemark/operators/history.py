@@ -108,11 +108,6 @@ def build_history(
     )
 
 
-def history_updates(history: DataFrame) -> DataFrame:
-    """The update rows a history was built from (every kept column survives)."""
-    return history.select(*UPDATE_COLUMNS)
-
-
 def fold_history(
     history: DataFrame, batch: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
@@ -125,14 +120,38 @@ def fold_history(
     update shortens the version before it.  Folding the same batch again
     gives the same history.
     """
-    new = history_input(batch, key).select(*UPDATE_COLUMNS)
-    touched = new.groupBy(key).agg(F.min(sequence()).alias("_lo"))
-    marked = history.join(touched, key, "left")
-    affected = F.col("_lo").isNotNull() & (F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo")))
+    marked, affected = _touched(history, batch, key)
     kept = marked.where(~affected).select(*HISTORY_COLUMNS)
-    redo = marked.where(affected).select(*UPDATE_COLUMNS)
-    rebuilt = build_history(redo.unionByName(new), key, rows_per_chunk)
-    return kept.unionByName(rebuilt)
+    return kept.unionByName(_rebuilt(marked.where(affected), batch, key, rows_per_chunk))
+
+
+def changed_versions(
+    history: DataFrame, batch: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """The versions that folding ``batch`` into ``history`` adds or changes.
+
+    A version is named by order and start; putting these rows in place of
+    those of the same name gives what ``fold_history`` returns.
+    """
+    marked, affected = _touched(history, batch, key)
+    redo = marked.where(affected)
+    same = [c for c in HISTORY_COLUMNS if c not in (key, "__START_AT")]
+    old = redo.select(F.col(key).alias("_key"), F.col("__START_AT").alias("_start"), F.struct(*same).alias("_old"))
+    new = _rebuilt(redo, batch, key, rows_per_chunk)
+    unchanged = (F.col(key) == F.col("_key")) & (F.col("__START_AT") == F.col("_start")) & F.struct(*same).eqNullSafe(F.col("_old"))
+    return new.join(old, unchanged, "left_anti")
+
+
+def _touched(history: DataFrame, batch: DataFrame, key: str):
+    """``history`` and the condition for versions that a batch's earliest update of their order may change."""
+    touched = history_input(batch, key).groupBy(key).agg(F.min(sequence()).alias("_lo"))
+    ends_later = F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo"))
+    return history.join(touched, key, "left"), F.col("_lo").isNotNull() & ends_later
+
+
+def _rebuilt(redo: DataFrame, batch: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
+    new = history_input(batch, key).select(*UPDATE_COLUMNS)
+    return build_history(redo.select(*UPDATE_COLUMNS).unionByName(new), key, rows_per_chunk)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -18,10 +18,6 @@ from tidemark.sources.topics import TopicSource, publish
 from tidemark.streaming import flows
 from tidemark.streaming import stateful
 
-# Files of the cleaned table per micro-batch of the history fold, so the
-# fold sees the updates in several batches, late ones included.
-HISTORY_FILES_PER_BATCH = 4
-
 
 def _source(base: str) -> TopicSource:
     return TopicSource(path=table_path(base, "order_messages"))
@@ -43,18 +39,17 @@ def silver_event_refine(spark: SparkSession, base: str) -> DataFrame:
     """Raw landing, then the refine flow appending cleaned events."""
     layout = _layout(spark, "silver_event_refine")
     flows.start_raw_ingest(spark, _source(base), layout)
-    q = flows.start_silver_refine(spark, layout)
-    flows.record_rule_failures(spark, layout, q)
+    flows.start_silver_refine(spark, layout)
+    flows.start_quarantine(spark, layout)
     return layout.read_silver()
 
 
 def rule_failures_by_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Per micro-batch of the refine flow: raw rows failing each cleaning rule, and rows checked."""
+    """Per micro-batch of the quarantine flow: raw rows failing each cleaning rule, and rows checked."""
     layout = _layout(spark, "rule_failures_by_batch")
     flows.start_raw_ingest(spark, _source(base), layout)
-    q = flows.start_silver_refine(spark, layout)
-    flows.record_rule_failures(spark, layout, q)
-    return spark.read.parquet(layout.batch_path(flows.RULE_FAILURES)).select("batch_id", "rule_name", "failed", "checked")
+    flows.start_quarantine(spark, layout)
+    return layout.read_rule_failures().select("batch_id", "rule_name", "failed", "checked")
 
 
 def history_left_out(spark: SparkSession, base: str) -> DataFrame:
@@ -62,8 +57,8 @@ def history_left_out(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "history_left_out")
     flows.start_raw_ingest(spark, _source(base), layout)
     flows.start_silver_refine(spark, layout)
-    flows.start_history_fold(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
-    return spark.read.parquet(layout.batch_path(flows.HISTORY_LEFT_OUT)).select("batch_id", "left_out")
+    flows.start_history_fold(spark, layout)
+    return layout.read_left_out().select("batch_id", "left_out")
 
 
 def order_status_history(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +66,7 @@ def order_status_history(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "order_status_history")
     flows.start_raw_ingest(spark, _source(base), layout)
     flows.start_silver_refine(spark, layout)
-    flows.start_history_fold(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    flows.start_history_fold(spark, layout)
     return layout.read_history()
 
 
@@ -88,7 +83,7 @@ def orders_by_region_stream(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "orders_by_region_stream")
     flows.start_raw_ingest(spark, _source(base), layout)
     flows.start_silver_refine(spark, layout)
-    return stateful.run_orders_by_region(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    return stateful.run_orders_by_region(spark, layout)
 
 
 def payment_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +91,7 @@ def payment_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     layout = _layout(spark, "payment_stream_dedup")
     flows.start_raw_ingest(spark, _source(base), layout)
     flows.start_silver_refine(spark, layout)
-    return stateful.run_payment_dedup(spark, layout, max_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    return stateful.run_payment_dedup(spark, layout)
 
 
 def windowed_order_counts_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +113,7 @@ def continuous_ingest(spark: SparkSession, base: str) -> DataFrame:
 def update_run_all_datasets(spark: SparkSession, base: str) -> DataFrame:
     """One triggered update of every dataset; a second update with no new messages changes nothing."""
     layout = _layout(spark, "update_run_all_datasets")
-    flows.run_update(spark, _source(base), layout, history_files_per_trigger=HISTORY_FILES_PER_BATCH)
+    flows.run_update(spark, _source(base), layout)
     return flows.run_update(spark, _source(base), layout)
 
 
@@ -137,9 +132,8 @@ def payload_schema_extend(spark: SparkSession, base: str) -> DataFrame:
     """Silver rebuilt from the raw table with currency and channel added to the payload schema."""
     layout = _layout(spark, "payload_schema_extend")
     flows.run_update(spark, _source(base), layout)
-    wider = extend_payload_schema()
-    flows.full_refresh(spark, layout, [flows.SILVER], payload=wider)
-    return layout.read_silver(wider)
+    flows.full_refresh(spark, layout, [flows.SILVER], payload=extend_payload_schema())
+    return layout.read_silver()
 
 
 def bronze_compaction(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,6 @@ configuration and are never logged.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,24 +53,14 @@ class KafkaSettings:
         return opts
 
 
-def source_options(settings: KafkaSettings, topics=ORDER_TOPICS, resume: dict | None = None) -> dict:
-    """Kafka source options: subscribe to ``topics``, start at the earliest offset.
-
-    ``resume`` maps topic -> partition -> last offset already landed; the
-    stream then starts right after those offsets instead.
-    """
-    opts = settings.options()
-    start = "earliest"
-    if resume:
-        start = json.dumps({t: {p: int(o) + 1 for p, o in parts.items()} for t, parts in resume.items()}, sort_keys=True)
-    opts.update(
-        {
-            "subscribe": ",".join(topics),
-            "startingOffsets": start,
-            "failOnDataLoss": "false",
-        }
-    )
-    return opts
+def source_options(settings: KafkaSettings, topics=ORDER_TOPICS, max_offsets: int | None = None) -> dict:
+    """Kafka source options: subscribe to ``topics`` from the earliest offset, ``max_offsets`` messages a batch at most."""
+    opts = {"maxOffsetsPerTrigger": str(max_offsets)} if max_offsets else {}
+    return opts | settings.options() | {
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+    }
 
 
 @dataclass
@@ -81,6 +70,8 @@ class TopicSource:
     kafka: KafkaSettings | None = None
     path: str | None = None
     max_files_per_trigger: int | None = None
+    #: Messages per micro-batch, so that a first run does not read a whole backlog at once.
+    max_offsets_per_trigger: int | None = 10_000_000
     topics: tuple = ORDER_TOPICS
 
     @property
@@ -89,10 +80,10 @@ class TopicSource:
         return self.kafka is None
 
 
-def read_topic_stream(spark: SparkSession, source: TopicSource, resume: dict | None = None) -> DataFrame:
+def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The subscribed topics as one streaming envelope DataFrame."""
     if source.kafka is not None:
-        raw = spark.readStream.format("kafka").options(**source_options(source.kafka, source.topics, resume)).load()
+        raw = spark.readStream.format("kafka").options(**source_options(source.kafka, source.topics, source.max_offsets_per_trigger)).load()
         return raw.select(*ENVELOPE_SCHEMA.fieldNames())
     path = source.path
     if storage.is_file(spark, path):

@@ -4,27 +4,29 @@
 The flows:
 
 * raw ingest: topic stream -> ``raw_kafka_orders`` (append, file sink);
-* silver refine: raw table as a stream -> parse and check -> ``silver_order_events``,
-  with per-batch rule failure counts kept in ``silver_rule_failures``;
+* silver refine: raw table as a stream -> parse and check -> ``silver_order_events``;
 * quarantine: the raw rows the rules reject, with the rules they fail ->
-  ``silver_quarantine``;
+  ``silver_quarantine``, and per batch how many rows failed which rule;
 * gold refresh: batch recomputation of the three aggregates from silver;
-* history fold: silver as a stream -> ``order.updated`` rows -> folded into
-  ``gold_order_status_history`` one micro-batch at a time.
+* history fold: silver as a stream -> ``order.updated`` rows -> the versions
+  they add or change in ``gold_order_status_history``.
 
 Every streaming flow has its own checkpoint, so a rerun reads only new
-input.  File sinks commit exactly once; the history fold writes one complete
-snapshot per batch id, so a retried batch rewrites the same snapshot and
-readers only ever see finished ones.  The raw table is protected: a full
-refresh rebuilds every derived dataset from it but never resets it.
+input.  File sinks commit exactly once; other flows write one folder per
+batch id, so a retried batch replaces its own rows.  A table that is rebuilt
+or recomputed is written beside the old one, and readers switch when it is
+complete.  The raw table's folder and checkpoint never change: a full refresh
+rebuilds every derived dataset from it, and compaction only adds copies for
+readers.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +39,11 @@ from tidemark.functions.schemas import (
     SEQUENCE_TYPE,
 )
 from tidemark.operators import aggregates as agg
-from tidemark.operators.history import build_history, fold_history, left_out_updates, status_update_stream
-from tidemark.operators.quality import ALL_RULES, CLEANING_RULES
-from tidemark.operators.refine import refine, silver_columns
+from tidemark.operators.history import build_history, changed_versions, current_order_status, left_out_updates, status_update_stream
+from tidemark.operators.messages import quarantine
+from tidemark.operators.orders import order_facts
+from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
+from tidemark.operators.refine import parse_messages, refine, silver_columns
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource, read_topic_stream
 
@@ -49,9 +53,8 @@ GOLD_ORDERS = "gold_orders_by_region"
 GOLD_PAYMENTS = "gold_payments_by_method"
 GOLD_EVENTS = "gold_event_counts_by_type"
 HISTORY = "gold_order_status_history"
-RULE_FAILURES = "silver_rule_failures"
 QUARANTINE = "silver_quarantine"
-HISTORY_LEFT_OUT = "history_left_out"
+ORDER_FACTS = "order_facts"
 
 # Datasets a full refresh may never reset.
 PROTECTED = frozenset({RAW})
@@ -97,7 +100,12 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+FAILURES_SCHEMA = "rule_name string, failed long, checked long, batch_id long"
+LEFT_OUT_SCHEMA = "left_out long, batch_id long"
+
 AVAILABLE_NOW = {"availableNow": True}
+#: Batches of history changes that readers merge before they are written out as one.
+MERGE_AFTER = 20
 
 
 class ProtectedTableError(RuntimeError):
@@ -121,124 +129,139 @@ def silver_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
 
 @dataclass
 class Layout:
-    """Where every dataset and checkpoint of one pipeline lives."""
+    """Where every dataset and checkpoint of one pipeline lives.
+
+    A derived dataset has generations; readers use the newest finished one.
+    ``building`` names generations under construction that this layout
+    writes and reads instead.
+    """
 
     spark: SparkSession
     root: str
+    building: dict[str, int] = field(default_factory=dict)
 
     def base(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def generation(self, name: str) -> int:
-        gens = storage.generations(self.spark, self.base(name))
-        return max(gens) if gens else 0
+        if name in self.building:
+            return self.building[name]
+        ready = [
+            g
+            for g in storage.generations(self.spark, self.base(name))
+            if storage.exists(self.spark, f"{self.base(name)}/{storage.generation_name(g)}/_READY")
+        ]
+        return max(ready, default=0)
 
-    def gen_path(self, name: str, gen: int | None = None) -> str:
-        g = self.generation(name) if gen is None else gen
-        return f"{self.base(name)}/{storage.generation_name(g)}"
+    def gen_path(self, name: str) -> str:
+        return f"{self.base(name)}/{storage.generation_name(self.generation(name))}"
 
     def stream_path(self, name: str) -> str:
         return f"{self.gen_path(name)}/stream"
 
-    def batch_path(self, name: str) -> str:
-        return f"{self.gen_path(name)}/batch"
-
-    def checkpoint(self, flow: str, name: str | None = None) -> str:
-        """Checkpoint of ``flow``, one per generation of its target dataset."""
-        if name is None:
-            return f"{self.root}/_checkpoints/{flow}"
+    def checkpoint(self, flow: str, name: str) -> str:
+        """Checkpoint of ``flow``, one per generation of dataset ``name``, which it writes or reads."""
         return f"{self.root}/_checkpoints/{flow}/{storage.generation_name(self.generation(name))}"
 
-    def resume_offsets(self) -> dict:
-        """Per topic partition, the last offset the raw table held when its generation began."""
-        text = storage.read_marker(self.spark, f"{self.gen_path(RAW)}/_RESUME")
-        return json.loads(text) if text else {}
-
-    def new_generation(self, name: str, based_on_previous: bool = False) -> int:
-        """Start a generation of ``name``; readers and flows switch to it.
-
-        With ``based_on_previous`` the new generation starts as everything
-        the previous one holds (by reference, nothing is copied) and only
-        adds what its flows write from now on.
-        """
-        previous = self.gen_path(name) if storage.exists(self.spark, self.base(name)) else None
-        g = self.generation(name) + (1 if previous else 0)
-        path = self.gen_path(name, g)
-        storage.write_marker(self.spark, f"{path}/_STARTED")
-        if based_on_previous and previous:
-            storage.write_marker(self.spark, f"{path}/_BASE", previous)
-        return g
-
-    def _base_of(self, gen_path: str) -> str | None:
-        return storage.read_marker(self.spark, f"{gen_path}/_BASE")
-
-    def _parts(self, gen_path: str, schema: T.StructType, with_stream: bool = True) -> list[DataFrame]:
-        parts = []
-        if with_stream:
-            parts.append(storage.read_parquet_or_empty(self.spark, f"{gen_path}/stream", schema))
-        if storage.exists(self.spark, f"{gen_path}/batch/_SUCCESS"):
-            parts.append(self.spark.read.schema(schema).parquet(f"{gen_path}/batch"))
-        base = self._base_of(gen_path)
-        if base:
-            parts.extend(self._parts(base, schema))
-        return parts
-
-    def read_dataset(self, name: str, schema: T.StructType, with_stream: bool = True) -> DataFrame:
-        """A streamed dataset: what its stream committed, its batch part and its base.
-
-        The batch part holds rows rewritten by compaction or a rebuild; the
-        base is the generation this one continues; the stream part is what
-        the flow appended since.  The parts are disjoint.  Without
-        ``with_stream`` the current stream part is left out: the rows a
-        fresh flow over the current stream does not cover.
-        """
-        parts = self._parts(self.gen_path(name), schema, with_stream)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def view_path(self, view: str) -> str:
+        """Folder of a view over the silver stream, one per silver generation."""
+        return f"{self.base(view)}/{storage.generation_name(self.generation(SILVER))}"
+
+    @property
+    def payload(self) -> T.StructType:
+        """The payload schema that the current silver table was built with."""
+        text = storage.read_marker(self.spark, f"{self.gen_path(SILVER)}/_PAYLOAD")
+        return T.StructType.fromJson(json.loads(text)) if text else PAYLOAD_SCHEMA
+
+    def rebuilt(self, names) -> Layout:
+        """This layout with a new, still empty generation of each dataset in ``names``."""
+        last = {n: max([0, *storage.generations(self.spark, self.base(n))]) for n in names}
+        return replace(self, building=self.building | {n: g + 1 for n, g in last.items()})
+
+    def switch(self) -> None:
+        """Lets all readers use the generations that were under construction."""
+        for name in self.building:
+            storage.write_marker(self.spark, f"{self.gen_path(name)}/_READY")
+
+    def raw_files(self) -> tuple[list[str], list[str]]:
+        """Folders of compacted copies, and the landed files that no copy covers yet."""
+        stream = self.stream_path(RAW)
+        landed = storage.read_parquet_or_empty(self.spark, stream, RAW_SCHEMA).inputFiles()
+        copies, covered = [], set()
+        for name in storage.children(self.spark, self.base(RAW), "copy="):
+            marker = storage.read_marker(self.spark, f"{self.base(RAW)}/{name}/_COVERS")
+            if marker is not None:
+                copies.append(f"{self.base(RAW)}/{name}/rows")
+                covered.update(marker.split("\n"))
+        return copies, [f for f in landed if f.rpartition("/")[2] not in covered]
 
     def read_raw(self) -> DataFrame:
-        """The raw table: compacted files (if any) plus what the ingest stream added since."""
-        return self.read_dataset(RAW, RAW_SCHEMA)
+        """The raw table: compacted copies, and the landed files since."""
+        copies, files = self.raw_files()
+        if not copies + files:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        reader = self.spark.read.schema(RAW_SCHEMA)
+        parts = [reader.parquet(*paths) for paths in (copies, files) if paths]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def read_silver(self) -> DataFrame:
+        return storage.read_parquet_or_empty(self.spark, self.stream_path(SILVER), silver_schema(self.payload))
+
+    def read_batches(self, path: str, schema) -> DataFrame:
+        """All finished batch folders under ``path``."""
+        paths = [f"{path}/{storage.version_name(v)}" for v in storage.complete_versions(self.spark, path)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read_quarantine(self) -> DataFrame:
-        return self.read_dataset(QUARANTINE, QUARANTINE_SCHEMA)
+        return self.read_batches(f"{self.gen_path(QUARANTINE)}/rows", QUARANTINE_SCHEMA)
 
-    def read_silver(self, payload: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
-        return self.read_dataset(SILVER, silver_schema(payload))
+    def read_rule_failures(self) -> DataFrame:
+        """Per batch and rule: rows checked and rows failing."""
+        return self.read_batches(f"{self.gen_path(QUARANTINE)}/failures", FAILURES_SCHEMA)
 
-    def read_table(self, name: str, schema: T.StructType) -> DataFrame:
-        return storage.read_parquet_or_empty(self.spark, self.batch_path(name), schema)
+    def read_left_out(self) -> DataFrame:
+        """Per batch of the history fold: updates without an order id or a sequence."""
+        return self.read_batches(f"{self.gen_path(HISTORY)}/left_out", LEFT_OUT_SCHEMA)
+
+    def store_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Writes a recomputed table as a new version and returns it; readers keep the old one until it is complete."""
+        versions = [int(c.split("=")[1]) for c in storage.children(self.spark, self.base(name), "v=")]
+        path = f"{self.base(name)}/{storage.version_name(max(versions, default=0) + 1)}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read_snapshot(self, name: str, schema: T.StructType) -> DataFrame:
-        """Newest complete per-batch snapshot of ``name`` (empty if none yet)."""
-        base = self.gen_path(name)
-        versions = storage.complete_versions(self.spark, base)
+    def read_table(self, name: str, schema: T.StructType) -> DataFrame:
+        """The newest complete version of a recomputed table."""
+        versions = storage.complete_versions(self.spark, self.base(name))
         if not versions:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{base}/{storage.version_name(max(versions))}")
-
-    def history_start(self, gen_path: str | None = None) -> DataFrame | None:
-        """The history a generation's fold starts from: its base snapshot or base generation."""
-        gen_path = gen_path or self.gen_path(HISTORY)
-        if storage.exists(self.spark, f"{gen_path}/base/_SUCCESS"):
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{gen_path}/base")
-        previous = self._base_of(gen_path)
-        if previous:
-            return self.read_history(previous)
-        return None
-
-    def read_history(self, gen_path: str | None = None) -> DataFrame:
-        """Newest complete history snapshot of a generation (the current one by default)."""
-        gen_path = gen_path or self.gen_path(HISTORY)
-        versions = storage.complete_versions(self.spark, gen_path)
-        if versions:
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{gen_path}/{storage.version_name(max(versions))}")
-        start = self.history_start(gen_path)
-        return start if start is not None else self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(schema).parquet(f"{self.base(name)}/{storage.version_name(max(versions))}")
+
+    def read_history(self, before: int | None = None) -> DataFrame:
+        """The status history, of batches below ``before`` only if given.
+
+        Batches hold the versions they added or changed; of each version the
+        newest counts.  A merged table stands for all batches up to its own.
+        """
+        path = self.gen_path(HISTORY)
+        upto = lambda versions: [v for v in versions if before is None or v < before]
+        merged = max(upto(storage.complete_versions(self.spark, f"{path}/merged")), default=-1)
+        batches = [v for v in upto(storage.complete_versions(self.spark, f"{path}/changes")) if v > merged]
+        parts = [(merged, f"{path}/merged/{storage.version_name(merged)}")] if merged >= 0 else []
+        parts += [(v, f"{path}/changes/{storage.version_name(v)}") for v in batches]
+        read = self.spark.read.schema(HISTORY_SCHEMA).parquet
+        if not parts:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        if len(parts) == 1:
+            return read(parts[0][1])
+        rows = None
+        for version, folder in parts:
+            part = read(folder).withColumn("_batch", F.lit(version))
+            rows = part if rows is None else rows.unionByName(part)
+        keys = ["order_id", "__START_AT"]
+        rest = F.struct(*[c for c in HISTORY_COLUMNS if c not in keys])
+        newest = rows.groupBy(*keys).agg(F.max_by(rest, "_batch").alias("_row"))
+        return newest.select(*keys, "_row.*").select(*HISTORY_COLUMNS)
 
 
 def _await(query, trigger: dict):
@@ -254,16 +277,11 @@ def start_raw_ingest(spark: SparkSession, source: TopicSource, layout: Layout, t
     twice is de-duplicated on (topic, partition, offset) with streaming
     state, so exact copies land once.
     """
-    resume = layout.resume_offsets()
-    stream = read_topic_stream(spark, source, resume)
-    if resume and source.kafka is None:
-        stream = _after(spark, stream, resume)
-    rows = decode_envelope(stream)
+    rows = decode_envelope(read_topic_stream(spark, source))
     if source.repeats_offsets:
         rows = rows.dropDuplicates(list(MESSAGE_KEY))
     query = (
         rows.writeStream.format("parquet")
-        .queryName(f"raw_ingest_{abs(hash(layout.root)) % 10**8}")
         .option("checkpointLocation", layout.checkpoint("raw_ingest", RAW))
         .outputMode("append")
         .trigger(**trigger)
@@ -272,37 +290,25 @@ def start_raw_ingest(spark: SparkSession, source: TopicSource, layout: Layout, t
     return _await(query, trigger)
 
 
-def _after(spark: SparkSession, stream: DataFrame, resume: dict) -> DataFrame:
-    """Messages past the resume offsets (partitions not listed pass whole).
-
-    The resume table has one row per topic partition, a size bound that
-    makes the broadcast safe.
-    """
-    rows = [(t, int(p), int(o)) for t, parts in resume.items() for p, o in parts.items()]
-    table = F.broadcast(spark.createDataFrame(rows, "_t string, _p int, _o long"))
-    joined = stream.join(table, (stream["topic"] == table["_t"]) & (stream["partition"] == table["_p"]), "left")
-    return joined.where(F.col("_o").isNull() | (F.col("offset") > F.col("_o"))).drop("_t", "_p", "_o")
+def _stream_of(spark: SparkSession, layout: Layout, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(storage.ensure_dir(spark, layout.stream_path(name)))
 
 
-def _rule_metrics_name(layout: Layout) -> str:
-    return f"silver_rules_{abs(hash(layout.root)) % 10**8}"
+def silver_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The cleaned events as a stream."""
+    return _stream_of(spark, layout, SILVER, silver_schema(layout.payload), max_files_per_trigger)
 
 
 def start_silver_refine(
-    spark: SparkSession,
-    layout: Layout,
-    trigger: dict = AVAILABLE_NOW,
-    payload: T.StructType = PAYLOAD_SCHEMA,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None
 ):
     """Parse new raw rows, drop those failing the cleaning rules, append to silver."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.parquet(storage.ensure_dir(spark, layout.stream_path(RAW)))
-    silver = refine(raw, payload, CLEANING_RULES, observation=_rule_metrics_name(layout))
+    raw = _stream_of(spark, layout, RAW, RAW_SCHEMA, max_files_per_trigger)
     query = (
-        silver.writeStream.format("parquet")
+        refine(raw, layout.payload, CLEANING_RULES).writeStream.format("parquet")
         .option("checkpointLocation", layout.checkpoint("silver_refine", SILVER))
         .outputMode("append")
         .trigger(**trigger)
@@ -311,72 +317,69 @@ def start_silver_refine(
     return _await(query, trigger)
 
 
+def per_batch(
+    write: Callable[[DataFrame, int], None], done: Callable[[int], bool]
+) -> Callable[[DataFrame, int], None]:
+    """A batch function that writes once per batch id.
+
+    A batch that comes again after its rows were written is still read to
+    its end, because a stateful query commits its state only then.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if done(batch_id):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            write(batch, batch_id)
+
+    return handle
+
+
 def start_quarantine(
-    spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, payload: T.StructType = PAYLOAD_SCHEMA
+    spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None
 ):
-    """Append the raw rows the cleaning rules reject, with the names of the rules they fail.
+    """Keep the raw rows the cleaning rules reject, and count per batch the rows failing each rule.
 
-    A flow of its own over the raw table, with its own checkpoint, so
-    rejected messages are kept for inspection and replay instead of lost.
+    A flow of its own over the raw table.  The counts are taken while the
+    rejected rows are written; both belong to the batch id, so a retried
+    batch counts once.
     """
-    from tidemark.operators.messages import quarantine
-    from tidemark.operators.refine import parse_messages
-
-    raw = spark.readStream.schema(RAW_SCHEMA).parquet(storage.ensure_dir(spark, layout.stream_path(RAW)))
-    rejected = quarantine(parse_messages(raw, payload, keep_raw=True))
+    base, payload = layout.gen_path(QUARANTINE), layout.payload
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        parsed = parse_messages(batch, payload, keep_raw=True).observe(seen, *failure_metrics(CLEANING_RULES))
+        version = storage.version_name(batch_id)
+        quarantine(parsed).write.mode("overwrite").parquet(f"{base}/rows/{version}")
+        counts = seen.get
+        names = [*(r.name for r in CLEANING_RULES), ALL_RULES]
+        rows = [(n, int(counts.get(n) or 0), int(counts.get("checked") or 0), batch_id) for n in names]
+        spark.createDataFrame(rows, FAILURES_SCHEMA).write.mode("overwrite").parquet(f"{base}/failures/{version}")
+
+    done = lambda batch_id: storage.exists(spark, f"{base}/failures/{storage.version_name(batch_id)}/_SUCCESS")
     query = (
-        rejected.writeStream.format("parquet")
+        _stream_of(spark, layout, RAW, RAW_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(per_batch(write, done))
         .option("checkpointLocation", layout.checkpoint("quarantine", QUARANTINE))
-        .outputMode("append")
         .trigger(**trigger)
-        .start(layout.stream_path(QUARANTINE))
+        .start()
     )
     return _await(query, trigger)
 
 
-def record_rule_failures(spark: SparkSession, layout: Layout, query) -> DataFrame:
-    """Append the per-batch failure counts a silver run observed to ``silver_rule_failures``."""
-    name = _rule_metrics_name(layout)
-    rows = []
-    for progress in query.recentProgress:
-        observed = getattr(progress, "observedMetrics", None) or {}
-        metrics = observed.get(name)
-        if metrics is None:
-            continue
-        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for rule in [r.name for r in CLEANING_RULES] + [ALL_RULES]:
-            rows.append((int(progress.batchId), rule, int(values.get(rule, 0)), int(values.get("checked", 0))))
-    schema = "batch_id long, rule_name string, failed long, checked long"
-    df = spark.createDataFrame(rows, schema)
-    if rows:
-        df.write.mode("append").parquet(layout.batch_path(RULE_FAILURES))
-    return df
-
-
-def refresh_gold(spark: SparkSession, layout: Layout) -> dict:
-    """Recompute the three aggregates from silver and replace the stored tables."""
+def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """Recompute the three aggregates from silver and replace the stored tables, which are returned."""
     silver = layout.read_silver()
-    outputs = {
-        GOLD_ORDERS: agg.orders_by_region(silver),
-        GOLD_PAYMENTS: agg.payments_by_method(silver),
-        GOLD_EVENTS: agg.event_counts_by_type(silver),
+    return {
+        GOLD_ORDERS: layout.store_table(GOLD_ORDERS, agg.orders_by_region(silver)),
+        GOLD_PAYMENTS: layout.store_table(GOLD_PAYMENTS, agg.payments_by_method(silver)),
+        GOLD_EVENTS: layout.store_table(GOLD_EVENTS, agg.event_counts_by_type(silver)),
     }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(layout.batch_path(name))
-    return outputs
-
-
-ORDER_FACTS = "order_facts"
 
 
 def refresh_order_facts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Recompute the order fact table from silver and the current history; replace the stored table."""
-    from tidemark.operators.history import current_order_status
-    from tidemark.operators.orders import order_facts
-
-    facts = order_facts(layout.read_silver(), current_order_status(layout.read_history()))
-    facts.write.mode("overwrite").parquet(layout.batch_path(ORDER_FACTS))
-    return spark.read.schema(facts.schema).parquet(layout.batch_path(ORDER_FACTS))
+    return layout.store_table(ORDER_FACTS, order_facts(layout.read_silver(), current_order_status(layout.read_history())))
 
 
 GOLD_SCHEMAS = {
@@ -398,47 +401,47 @@ GOLD_SCHEMAS = {
 }
 
 
-def _history_folder(layout: Layout, spark: SparkSession):
+def history_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame, int], None]:
+    """The batch function of the history fold: writes the versions that a batch of updates adds or changes."""
     base = layout.gen_path(HISTORY)
-    left_out_path = layout.batch_path(HISTORY_LEFT_OUT)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{base}/{storage.version_name(batch_id)}"
-        if storage.exists(spark, f"{target}/_SUCCESS"):
-            return
-        updates = batch.persist()
-        try:
-            left_out_updates(updates).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-                "overwrite"
-            ).parquet(f"{left_out_path}/batch={batch_id}")
-            done = [v for v in storage.complete_versions(spark, base) if v < batch_id]
-            if done:
-                previous = spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/{storage.version_name(max(done))}")
-            else:
-                previous = layout.history_start(base)
-            history = build_history(updates) if previous is None else fold_history(previous, updates)
-            history.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
-        finally:
-            updates.unpersist()
-
-    return fold
+        version, updates = storage.version_name(batch_id), batch.persist()
+        left_out = left_out_updates(updates).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        left_out.write.mode("overwrite").parquet(f"{base}/left_out/{version}")
+        known = [v for v in storage.complete_versions(spark, f"{base}/changes") if v < batch_id]
+        changes = changed_versions(layout.read_history(before=batch_id), updates) if known else build_history(updates)
+        changes.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{base}/changes/{version}")
+        updates.unpersist()
+
+    done = lambda batch_id: storage.exists(spark, f"{base}/changes/{storage.version_name(batch_id)}/_SUCCESS")
+    return per_batch(fold, done)
 
 
 def start_history_fold(
     spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None
 ):
     """Fold each micro-batch of status updates from silver into the stored history."""
-    reader = spark.readStream.schema(silver_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = status_update_stream(reader.parquet(storage.ensure_dir(spark, layout.stream_path(SILVER))))
     query = (
-        updates.writeStream.foreachBatch(_history_folder(layout, spark))
+        status_update_stream(silver_stream(spark, layout, max_files_per_trigger))
+        .writeStream.foreachBatch(history_folder(spark, layout))
         .option("checkpointLocation", layout.checkpoint("history_fold", HISTORY))
         .trigger(**trigger)
         .start()
     )
-    return _await(query, trigger)
+    _await(query, trigger)
+    if trigger.get("availableNow"):
+        merge_history(spark, layout)
+    return query
+
+
+def merge_history(spark: SparkSession, layout: Layout, after: int = MERGE_AFTER) -> None:
+    """Write the history as one table once more than ``after`` batches of changes wait to be merged."""
+    base = layout.gen_path(HISTORY)
+    merged = max(storage.complete_versions(spark, f"{base}/merged"), default=-1)
+    waiting = [v for v in storage.complete_versions(spark, f"{base}/changes") if v > merged]
+    if len(waiting) > after:
+        layout.read_history().write.mode("overwrite").parquet(f"{base}/merged/{storage.version_name(max(waiting))}")
 
 
 def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -446,123 +449,78 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     counts = [
         (RAW, layout.read_raw().count()),
         (SILVER, layout.read_silver().count()),
-        (GOLD_ORDERS, layout.read_table(GOLD_ORDERS, GOLD_SCHEMAS[GOLD_ORDERS]).count()),
-        (GOLD_PAYMENTS, layout.read_table(GOLD_PAYMENTS, GOLD_SCHEMAS[GOLD_PAYMENTS]).count()),
-        (GOLD_EVENTS, layout.read_table(GOLD_EVENTS, GOLD_SCHEMAS[GOLD_EVENTS]).count()),
+        *[(name, layout.read_table(name, schema).count()) for name, schema in GOLD_SCHEMAS.items()],
         (HISTORY, layout.read_history().count()),
     ]
     return spark.createDataFrame(counts, "dataset string, row_count long")
 
 
-def run_update(spark: SparkSession, source: TopicSource, layout: Layout, history_files_per_trigger: int | None = None) -> DataFrame:
+def run_update(spark: SparkSession, source: TopicSource, layout: Layout) -> DataFrame:
     """One triggered update: land, clean, refresh aggregates, fold history, then stop.
 
     Each streaming step drains what is available and stops; steps run in
     dependency order.  Returns the row count of each dataset.
     """
     start_raw_ingest(spark, source, layout)
-    silver_query = start_silver_refine(spark, layout)
-    record_rule_failures(spark, layout, silver_query)
+    derive(spark, layout)
+    return dataset_counts(spark, layout)
+
+
+def derive(spark: SparkSession, layout: Layout) -> None:
+    """Bring every dataset derived from the raw table up to date."""
+    start_silver_refine(spark, layout)
     start_quarantine(spark, layout)
+    start_history_fold(spark, layout)
     refresh_gold(spark, layout)
-    start_history_fold(spark, layout, max_files_per_trigger=history_files_per_trigger)
-    return dataset_counts(spark, layout)
 
 
-def full_refresh(
-    spark: SparkSession, layout: Layout, datasets=DERIVED, payload: T.StructType = PAYLOAD_SCHEMA
-) -> DataFrame:
+def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload: T.StructType | None = None) -> DataFrame:
     """Rebuild derived datasets from the raw table with fresh checkpoints.
 
-    Each named dataset gets a new generation (and with it a new checkpoint),
-    then the flows run again over the whole raw table.  Asking to reset a
-    protected dataset raises and changes nothing.  Returns the row count of
-    each rebuilt dataset.
+    New generations are filled beside the old ones, and readers switch when
+    all are complete; a refresh that stops before leaves everything as it
+    was.  What reads silver as a stream starts anew with it: the history is
+    rebuilt too, and views over the stream fill again on their next run.  A
+    ``payload`` schema given here stays in use for later updates.  Asking to
+    reset a protected dataset raises and changes nothing.  Returns the row
+    count of each dataset asked for.
     """
     asked = set(datasets)
     refused = asked & PROTECTED
     if refused:
         raise ProtectedTableError(f"protected from full refresh: {sorted(refused)}")
-    for name in DERIVED:
-        if name in asked:
-            layout.new_generation(name)
+    streamed = asked & {SILVER, QUARANTINE, HISTORY} | ({HISTORY} if SILVER in asked else set())
+    new = layout.rebuilt(streamed)
     if SILVER in asked:
-        rebuild_silver(spark, layout, payload)
+        schema = payload or layout.payload
+        storage.write_marker(spark, f"{new.gen_path(SILVER)}/_PAYLOAD", json.dumps(schema.jsonValue()))
+        start_silver_refine(spark, new)
     if QUARANTINE in asked:
-        rebuild_quarantine(spark, layout, payload)
-    if asked & {GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
+        start_quarantine(spark, new)
+    if HISTORY in streamed:
+        start_history_fold(spark, new)
+    new.switch()
+    if asked & {SILVER, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
         refresh_gold(spark, layout)
-    if HISTORY in asked:
-        rebuild_history(spark, layout)
     counts = dataset_counts(spark, layout)
     return counts.where(F.col("dataset").isin(sorted(asked)))
 
 
-def rebuild_silver(spark: SparkSession, layout: Layout, payload: T.StructType = PAYLOAD_SCHEMA) -> None:
-    """Fill a fresh silver generation from the whole raw table.
-
-    Raw rows outside the current ingest stream (compacted files) are refined
-    in one batch job; the stream part is read by the refine flow from a
-    fresh checkpoint, which then continues with new messages.
-    """
-    settled = layout.read_dataset(RAW, RAW_SCHEMA, with_stream=False)
-    if not settled.isEmpty():
-        refine(settled, payload).write.mode("overwrite").parquet(layout.batch_path(SILVER))
-    q = start_silver_refine(spark, layout, payload=payload)
-    record_rule_failures(spark, layout, q)
-
-
-def rebuild_quarantine(spark: SparkSession, layout: Layout, payload: T.StructType = PAYLOAD_SCHEMA) -> None:
-    """Fill a fresh quarantine generation from the whole raw table (batch part, then the flow)."""
-    from tidemark.operators.messages import quarantine
-    from tidemark.operators.refine import parse_messages
-
-    settled = layout.read_dataset(RAW, RAW_SCHEMA, with_stream=False)
-    if not settled.isEmpty():
-        quarantine(parse_messages(settled, payload, keep_raw=True)).write.mode("overwrite").parquet(
-            layout.batch_path(QUARANTINE)
-        )
-    start_quarantine(spark, layout, payload=payload)
-
-
-def rebuild_history(spark: SparkSession, layout: Layout) -> None:
-    """Fill a fresh history generation: settled silver rows as a base, then the fold flow."""
-    settled = layout.read_dataset(SILVER, silver_schema(), with_stream=False)
-    if not settled.isEmpty():
-        build_history(status_update_stream(settled)).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(
-            f"{layout.gen_path(HISTORY)}/base"
-        )
-    start_history_fold(spark, layout)
-
-
 def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite the raw table as fewer, larger files in a new generation.
-
-    The refine and history flows are drained first, so every row being
-    compacted has gone downstream.  The raw table's new generation holds the
-    compacted files and the last landed offset of every topic partition; its
-    ingest flow continues right after those offsets (a file sink's commit log
-    belongs to its folder, so the new folder gets a new checkpoint that
-    starts where the old one stopped).
-    Silver and history start generations based on their previous ones (by
-    reference, nothing recomputed), whose fresh flows read only what the
-    ingest adds from now on.  Rows, ``ingested_at`` included, are copied
-    unchanged.  Returns the number of files written.
+    """Copy the landed files that no copy covers yet into fewer, larger files for readers.
+
+    The landing folder and all checkpoints stay as they are, so every flow
+    goes on as before.  Readers use the copy once it names the files it
+    covers, which is written last.  Rows, ``ingested_at`` included, are
+    copied unchanged.  Returns the number of files written.
     """
-    start_silver_refine(spark, layout)
-    start_quarantine(spark, layout)
-    start_history_fold(spark, layout)
-    rows = layout.read_raw()
-    size = storage.folder_bytes(spark, layout.gen_path(RAW))
-    files = max(1, -(-size // target_file_bytes))
-    last = rows.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()
-    resume = {}
-    for r in last:
-        resume.setdefault(r["topic"], {})[str(r["partition"])] = int(r["o"])
-    layout.new_generation(RAW)
-    storage.write_marker(spark, f"{layout.gen_path(RAW)}/_RESUME", json.dumps(resume, sort_keys=True))
-    rows.repartition(files).write.mode("overwrite").parquet(layout.batch_path(RAW))
-    layout.new_generation(SILVER, based_on_previous=True)
-    layout.new_generation(QUARANTINE, based_on_previous=True)
-    layout.new_generation(HISTORY, based_on_previous=True)
-    return len(storage.data_files(spark, layout.batch_path(RAW)))
+    _, files = layout.raw_files()
+    if not files:
+        return 0
+    last = max([int(c.split("=")[1]) for c in storage.children(spark, layout.base(RAW), "copy=")], default=0)
+    copy = f"{layout.base(RAW)}/copy={last + 1:04d}"
+    size = sum(storage.folder_bytes(spark, f) for f in files)
+    rows = spark.read.schema(RAW_SCHEMA).parquet(*files)
+    rows.repartition(max(1, -(-size // target_file_bytes))).write.parquet(f"{copy}/rows")
+    storage.write_marker(spark, f"{copy}/_COVERS", "\n".join(f.rpartition("/")[2] for f in files))
+    return len(storage.data_files(spark, f"{copy}/rows"))

@@ -23,35 +23,25 @@ from pyspark.sql import types as T
 from tidemark.functions.schemas import ORDER_CREATED, PAYMENT_AUTHORIZED
 from tidemark.operators.aggregates import money_total
 from tidemark.operators.history import status_update_stream
-from tidemark.operators.joins import null_safe_join
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource
 from tidemark.streaming import flows
 
 
-def _silver_stream(spark: SparkSession, layout: flows.Layout, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(flows.silver_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(storage.ensure_dir(spark, layout.stream_path(flows.SILVER)))
-
-
 def _snapshot_writer(spark: SparkSession, base: str, keys, schema: T.StructType, replace_all: bool = False):
     """foreachBatch function keeping one complete keyed snapshot per batch id."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        target = f"{base}/{storage.version_name(batch_id)}"
-        if storage.exists(spark, f"{target}/_SUCCESS"):
-            return
         rows = changes.select(*schema.fieldNames())
-        if not replace_all:
-            done = [v for v in storage.complete_versions(spark, base) if v < batch_id]
-            if done:
-                previous = spark.read.schema(schema).parquet(f"{base}/{storage.version_name(max(done))}")
-                rows = null_safe_join(previous, rows.select(*keys), keys, "left_anti").select(*schema.fieldNames()).unionByName(rows)
-        rows.write.mode("overwrite").parquet(target)
+        done = [v for v in storage.complete_versions(spark, base) if v < batch_id]
+        if done and not replace_all:
+            previous = spark.read.schema(schema).parquet(f"{base}/{storage.version_name(max(done))}")
+            both = previous.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+            rest = F.struct(*[c for c in schema.fieldNames() if c not in keys])
+            rows = both.groupBy(*keys).agg(F.max_by(rest, "_new").alias("_row")).select(*keys, "_row.*").select(*schema.fieldNames())
+        rows.write.mode("overwrite").parquet(f"{base}/{storage.version_name(batch_id)}")
 
-    return write
+    return flows.per_batch(write, lambda batch_id: storage.exists(spark, f"{base}/{storage.version_name(batch_id)}/_SUCCESS"))
 
 
 def _latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
@@ -73,15 +63,15 @@ ORDERS_BY_REGION = T.StructType(
 def run_orders_by_region(spark: SparkSession, layout: flows.Layout, trigger: dict = flows.AVAILABLE_NOW,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming order count and revenue per region; state survives restarts."""
-    created = _silver_stream(spark, layout, max_files_per_trigger).where(F.col("event_type") == F.lit(ORDER_CREATED))
+    created = flows.silver_stream(spark, layout, max_files_per_trigger).where(F.col("event_type") == F.lit(ORDER_CREATED))
     agg = created.groupBy("region").agg(
         F.count(F.lit(1)).alias("order_count"), money_total("total_amount").alias("total_revenue")
     )
-    base = f"{layout.root}/orders_by_region_stream"
+    base = layout.view_path("orders_by_region_stream")
     q = (
         agg.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(spark, base, ["region"], ORDERS_BY_REGION, replace_all=True))
-        .option("checkpointLocation", layout.checkpoint("orders_by_region_stream"))
+        .option("checkpointLocation", layout.checkpoint("orders_by_region_stream", flows.SILVER))
         .trigger(**trigger)
         .start()
     )
@@ -107,7 +97,7 @@ PAYMENTS = T.StructType(
 def run_payment_dedup(spark: SparkSession, layout: flows.Layout, trigger: dict = flows.AVAILABLE_NOW,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per payment id: the arrival with the lowest (broker time, partition, offset)."""
-    pays = _silver_stream(spark, layout, max_files_per_trigger).where(
+    pays = flows.silver_stream(spark, layout, max_files_per_trigger).where(
         (F.col("event_type") == F.lit(PAYMENT_AUTHORIZED)) & F.col("payment_id").isNotNull()
     )
     first = F.min(
@@ -116,11 +106,11 @@ def run_payment_dedup(spark: SparkSession, layout: flows.Layout, trigger: dict =
         )
     ).alias("_first")
     kept = pays.groupBy("payment_id").agg(first).select("payment_id", "_first.*")
-    base = f"{layout.root}/payment_stream_dedup"
+    base = layout.view_path("payment_stream_dedup")
     q = (
         kept.writeStream.outputMode("update")
         .foreachBatch(_snapshot_writer(spark, base, ["payment_id"], PAYMENTS))
-        .option("checkpointLocation", layout.checkpoint("payment_stream_dedup"))
+        .option("checkpointLocation", layout.checkpoint("payment_stream_dedup", flows.SILVER))
         .trigger(**trigger)
         .start()
     )
@@ -153,18 +143,18 @@ def run_windowed_counts(
     result is complete once the stream is drained; ``append`` emits each
     window once, after the watermark has passed it.
     """
-    created = _silver_stream(spark, layout, max_files_per_trigger).where(F.col("event_type") == F.lit(ORDER_CREATED))
+    created = flows.silver_stream(spark, layout, max_files_per_trigger).where(F.col("event_type") == F.lit(ORDER_CREATED))
     counts = (
         created.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window).alias("w"), "region")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "region", "order_count")
     )
-    base = f"{layout.root}/windowed_order_counts"
+    base = layout.view_path("windowed_order_counts")
     q = (
         counts.writeStream.outputMode(output_mode)
         .foreachBatch(_snapshot_writer(spark, base, ["window_start", "region"], WINDOWS))
-        .option("checkpointLocation", layout.checkpoint("windowed_order_counts"))
+        .option("checkpointLocation", layout.checkpoint("windowed_order_counts", flows.SILVER))
         .trigger(**trigger)
         .start()
     )
@@ -187,11 +177,11 @@ UPDATES = T.StructType(
 
 def run_status_update_stream(spark: SparkSession, layout: flows.Layout, trigger: dict = flows.AVAILABLE_NOW) -> DataFrame:
     """Write the status-update stream to a file sink and read it back."""
-    updates = status_update_stream(_silver_stream(spark, layout))
-    out = f"{layout.root}/status_update_stream"
+    updates = status_update_stream(flows.silver_stream(spark, layout))
+    out = layout.view_path("status_update_stream")
     q = (
         updates.writeStream.format("parquet")
-        .option("checkpointLocation", layout.checkpoint("status_update_stream"))
+        .option("checkpointLocation", layout.checkpoint("status_update_stream", flows.SILVER))
         .trigger(**trigger)
         .start(out)
     )
@@ -200,21 +190,19 @@ def run_status_update_stream(spark: SparkSession, layout: flows.Layout, trigger:
 
 
 def run_continuous(spark: SparkSession, source: TopicSource, layout: flows.Layout, interval: str = "1 second") -> DataFrame:
-    """Landing and cleaning on a fixed-interval trigger, with one stop and restart.
+    """Landing and cleaning on a fixed-interval trigger, stopped in mid-stream once and started again.
 
-    Both flows stay up until stopped; ``processAllAvailable`` waits until
-    every available message has gone through.  The restart resumes from the
-    checkpoints, so no message is lost or repeated.
+    The first round stops both flows while messages may still be on their
+    way.  The second resumes from the checkpoints and waits until every
+    available message has gone through, so none is lost or repeated.
     """
     trigger = {"processingTime": interval}
-    for _ in range(2):
+    for drain in (False, True):
         raw = flows.start_raw_ingest(spark, source, layout, trigger)
-        raw.processAllAvailable()
         silver = flows.start_silver_refine(spark, layout, trigger)
-        silver.processAllAvailable()
-        raw.processAllAvailable()
-        silver.processAllAvailable()
+        if drain:
+            raw.processAllAvailable()
+            silver.processAllAvailable()
         raw.stop()
         silver.stop()
-        flows.record_rule_failures(spark, layout, silver)
     return layout.read_silver()
