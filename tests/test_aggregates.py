@@ -68,3 +68,10 @@ def test_cube_flags_tell_totals_from_nulls(spark):
     assert rows[(None, None, True, True)] == (3, 2)
     assert rows[("a", None, False, True)] == (2, 1)
     assert rows[(None, "t", True, False)] == (2, 2)
+
+
+def test_a_filter_keeps_a_metrics_groups(spark):
+    rows = spark.createDataFrame([("north", 1), ("NORTH", 2), ("south", 4)], "region string, n int")
+    view = MetricView(rows, {"region": "upper(region)"}, {"total": F.sum("n")})
+    found = {tuple(r) for r in view.query(["region"], where="region = 'NORTH'").collect()}
+    assert found == {("NORTH", 3)}

@@ -110,10 +110,15 @@ def test_unknown_types_and_null_ids_reach_silver(spark):
 def test_payload_parsed_once_and_filters_pushed(spark, data_dir):
     from tidemark.plans import reports
 
-    df = reports.gold_orders_by_region(spark, f"{data_dir}/sf0.001")
+    df = reports.orders_by_region(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     # One plan node parses the payload; the filters sit above it, not copies below it.
     assert len([line for line in plan.splitlines() if "from_json(" in line]) == 1
     assert "PushedFilters: [In(topic," in plan
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_time_with_a_line_end_is_no_time(spark):
+    times = spark.createDataFrame([("2026-03-02T10:00:00Z\n",), ("2026-03-02\n",), ("2026\n",)], "t string")
+    assert all(r[0] is None for r in times.select(parse_event_time(F.col("t"))).collect())

@@ -21,7 +21,7 @@ def test_history_windows_run_per_chunk(spark):
 
 
 def test_flagship_shuffles_twice_and_prunes_columns(spark, data_dir):
-    plan = _plan(reports.gold_orders_by_region(spark, f"{data_dir}/sf0.01"))
+    plan = _plan(reports.orders_by_region(spark, f"{data_dir}/sf0.01"))
     assert plan.count("Exchange ") == 2
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 

@@ -39,3 +39,10 @@ def test_chunks_are_contiguous_and_split_hot_groups(spark):
     assert len(hot) > 1
     assert all(a[1] < b[0] for a, b in zip(hot, hot[1:]))
     assert [r["_chunk"] for r in per if r["g"] == "cold"] == [0]
+
+
+def test_an_outlier_leaves_no_chunk_with_most_rows(spark):
+    rows = [("hot", float(i)) for i in range(10_000)] + [("hot", -1e15), ("cold", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    sizes = with_chunks(df, ["g"], F.col("v"), rows_per_chunk=1000).groupBy("g", "_chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 2000 and len(sizes) >= 10

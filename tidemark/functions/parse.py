@@ -19,10 +19,10 @@ from tidemark.functions.schemas import (
 # ISO-8601 forms accepted for an event time: a date-time with "T", seconds,
 # an optional fraction and an optional "Z" or +hh:mm offset; a date alone;
 # a four-digit year alone.
-_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_YEAR_ONLY = r"^\d{4}$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_YEAR_ONLY = r"^\d{4}\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _CORRUPT = "_corrupt_record"
 # Non-numeric number tokens the parser accepts but a strict syntax check does not.
@@ -59,8 +59,12 @@ def _keep_if_well_formed(parsed: Column, text: Column) -> Column:
     # The parser marks both broken syntax and wrong-typed fields; only for
     # those marked rows is the text re-checked for syntax, and a row that is
     # not one well-formed object yields no fields at all.
-    well_formed = F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC, "$1 0")).isNotNull()
-    return F.when(parsed[_CORRUPT].isNull() | well_formed, parsed.dropFields(_CORRUPT))
+    return F.when(parsed[_CORRUPT].isNull() | is_json_object(text), parsed.dropFields(_CORRUPT))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one well-formed JSON object; NaN and Infinity count as numbers."""
+    return F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC, "$1 0")).isNotNull()
 
 
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
@@ -99,22 +103,6 @@ def parse_event_time(text: Column) -> Column:
     return F.try_to_timestamp(normalized)
 
 
-def flatten_payload(parsed: DataFrame, payload_col: str = "payload", event_time_col: str = "event_time") -> DataFrame:
-    """Lift payload fields to columns, rename amount/method, keep lineage.
-
-    ``parsed`` holds the struct in ``payload_col`` and the parsed timestamp
-    in ``event_time_col``; every other payload field keeps its own name.
-    """
-    fields = parsed.schema[payload_col].dataType.fieldNames()
-    cols = []
-    for name in fields:
-        if name == "event_time":
-            cols.append(F.col(event_time_col).alias("event_time"))
-        else:
-            cols.append(F.col(f"{payload_col}.{name}").alias(PAYLOAD_RENAMES.get(name, name)))
-    return parsed.select(*cols, *LINEAGE_COLUMNS)
-
-
 def sequence(time_col: str = "event_time", offset_col: str = "offset") -> Column:
     """Composite change sequence: event time, then offset as the tie-break.
 

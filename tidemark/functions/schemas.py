@@ -63,8 +63,6 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-PAYLOAD_FIELDS = tuple(f.name for f in PAYLOAD_SCHEMA.fields)
-
 # Fields a producer added later; the payload schema widened with them.
 EXTENSION_FIELDS = (
     T.StructField("currency", T.StringType()),
@@ -88,29 +86,6 @@ LINEAGE_COLUMNS = ("kafka_timestamp", "topic", "partition", "offset", "ingested_
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
-BRONZE_COLUMNS = (
-    "message_key",
-    "message_value",
-    "topic",
-    "partition",
-    "offset",
-    "kafka_timestamp",
-    "ingested_at",
-)
-
-SILVER_COLUMNS = (
-    "event_type",
-    "event_time",
-    "order_id",
-    "customer_id",
-    "region",
-    "items",
-    "total_amount",
-    "new_status",
-    "payment_id",
-    "payment_amount",
-    "payment_method",
-) + LINEAGE_COLUMNS
 
 SEQUENCE_TYPE = T.StructType(
     [T.StructField("event_time", T.TimestampType()), T.StructField("offset", T.LongType())]

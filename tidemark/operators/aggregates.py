@@ -189,21 +189,3 @@ def payment_method_mix_by_region(events: DataFrame, order_regions: DataFrame) ->
         "amount",
         (F.col("payments") / F.sum("payments").over(per_region)).alias("share"),
     )
-
-
-def metric_cube_events(events: DataFrame) -> DataFrame:
-    """Events and distinct orders at every combination of event type and topic."""
-    out = events.cube("event_type", "topic").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("order_id").alias("orders"),
-        F.grouping("event_type").alias("_gt"),
-        F.grouping("topic").alias("_gp"),
-    )
-    return out.select(
-        "event_type",
-        "topic",
-        (F.col("_gt") == 1).alias("all_types"),
-        (F.col("_gp") == 1).alias("all_topics"),
-        "events",
-        "orders",
-    )

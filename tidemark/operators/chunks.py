@@ -7,17 +7,18 @@ the window can run per (group, chunk) and only the chunk boundaries need a
 second, tiny step.
 
 The largest groups above a chunk's size are hot; at most as many as there
-are shuffle partitions are taken, so their ranges form a table with a proven
+are shuffle partitions are taken, so their cut points form a table with a proven
 size bound, which is broadcast to every task; each row then finds its chunk
-with one hash lookup.  Every other
-group is one chunk.  The chunk id is a pure function of the row, so every
-branch of a plan that recomputes it agrees, and the cut points do not depend
-on sampling or row order.
+with one hash lookup.  Every other group is one chunk.  The cut points are
+found once and stand in the plan as values, so every branch that recomputes
+a chunk id agrees.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 ROWS_PER_CHUNK = 500_000
 # Upper bound on chunks per group, so chunk tables stay small.
 MAX_CHUNKS = 4096
+# Chunk sizes are off by at most one part in this many of a group.
+QUANTILE_ACCURACY = 20_000
 
 
 def with_chunks(
@@ -43,41 +46,35 @@ def with_chunks(
     ``value`` is a numeric expression over ``df`` that orders rows within a
     group; equal values share a chunk.  The ``max_groups`` largest groups
     with more than ``rows_per_chunk`` rows (default: as many as there are
-    shuffle partitions) are cut into equal-width value ranges of about
-    ``rows_per_chunk`` rows.  Any group left whole is no larger than the
-    smallest of those, so at most a ``1 / max_groups`` share of all rows.
-    One small job finds the hot groups.
+    shuffle partitions) are cut at approximate quantiles, so an outlying
+    value does not leave the other rows in one chunk.  Any group left whole
+    is no larger than the smallest of those, so at most a ``1 / max_groups``
+    share of all rows.  Two small jobs find the hot groups and their cuts.
     """
     groups = list(groups)
     spark = df.sparkSession
     limit = max_groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(*groups, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    stats = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk)).orderBy(F.col("_n").desc()).limit(limit).collect()
-    ranges = []
-    for row in hot:
-        pieces = min(max_chunks, math.ceil(row["_n"] / rows_per_chunk))
-        width = (row["_hi"] - row["_lo"]) / pieces
-        if width > 0:
-            ranges.append(tuple(row[g] for g in groups) + (float(row["_lo"]), float(width), pieces - 1))
-    if not ranges:
+    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows_per_chunk))
+    hot = sizes.orderBy(F.col("_n").desc()).limit(limit).collect()
+    if not hot:
         return df.withColumn(out, F.lit(0))
-    schema = T.StructType(
-        [T.StructField(f"_g_{g}", df.schema[g].dataType) for g in groups]
-        + [
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_w", T.DoubleType()),
-            T.StructField("_top", T.IntegerType()),
-        ]
+    pieces = min(max_chunks, math.ceil(hot[0]["_n"] / rows_per_chunk))
+    shares = [i / pieces for i in range(1, pieces)]
+
+    def table(rows, *more):
+        keys = [T.StructField(f"_g_{g}", df.schema[g].dataType) for g in groups]
+        return F.broadcast(spark.createDataFrame(rows, T.StructType(keys + list(more))))
+
+    def same(left, right):
+        return reduce(and_, [left[g].eqNullSafe(right[f"_g_{g}"]) for g in groups])
+
+    named = table([tuple(r[g] for g in groups) for r in hot])
+    cuts = values.join(named, same(values, named), "left_semi").groupBy(*groups).agg(
+        F.percentile_approx("_v", shares, QUANTILE_ACCURACY).alias("_cuts")
     )
-    table = F.broadcast(spark.createDataFrame(ranges, schema))
-    cond = None
-    for g in groups:
-        c = df[g].eqNullSafe(table[f"_g_{g}"])
-        cond = c if cond is None else cond & c
-    joined = df.join(table, cond, "left")
-    raw = F.floor((value.cast("double") - F.col("_lo")) / F.col("_w"))
-    chunk = F.coalesce(F.least(F.greatest(raw, F.lit(0)), F.col("_top")).cast("int"), F.lit(0))
-    return joined.withColumn(out, chunk).drop(*[f"_g_{g}" for g in groups], "_lo", "_w", "_top")
+    found = [(*(r[g] for g in groups), r["_cuts"]) for r in cuts.collect()]
+    cut_table = table(found, T.StructField("_cuts", T.ArrayType(T.DoubleType())))
+    joined = df.join(cut_table, same(df, cut_table), "left")
+    below = F.size(F.filter("_cuts", lambda c: c <= value.cast("double")))
+    return joined.withColumn(out, F.when(F.col("_cuts").isNull(), 0).otherwise(below)).drop(*[f"_g_{g}" for g in groups], "_cuts")

@@ -170,6 +170,14 @@ def current_order_status(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_status(updates: DataFrame, key: str = "order_id") -> DataFrame:
+    """Current status per order straight from its updates, with no history built: the one latest in sequence."""
+    latest = F.max(F.struct("event_time", "offset", "partition", "topic", "new_status")).alias("_u")
+    return history_input(updates, key).groupBy(key).agg(latest).select(
+        key, "_u.new_status", F.col("_u.event_time").alias("status_effective_time"), "_u.partition", "_u.offset"
+    )
+
+
 def status_as_of(history: DataFrame, as_of) -> DataFrame:
     """Each order's status at instant ``as_of``: its latest version started by then.
 

@@ -29,14 +29,22 @@ class MetricView:
     measures: dict = field(default_factory=dict)
     source_filter: object = None
 
-    def _base(self, where=None) -> DataFrame:
-        df = self.source
-        if self.source_filter is not None:
-            df = df.where(_as_column(self.source_filter))
-        if where is not None:
-            dims = df.select("*", *[_as_column(e).alias(n) for n, e in self.dimensions.items() if n not in df.columns])
-            return dims.where(_as_column(where))
-        return df
+    def _base(self) -> DataFrame:
+        return self.source if self.source_filter is None else self.source.where(_as_column(self.source_filter))
+
+    def _chosen(self, measures) -> list[str]:
+        names = list(measures) if measures is not None else list(self.measures)
+        missing = [m for m in names if m not in self.measures]
+        if missing:
+            raise KeyError(f"unknown measures: {missing}")
+        return names
+
+    def _filtered(self, rows: DataFrame, where) -> DataFrame:
+        """Rows for which ``where`` holds, in which a dimension's name means the dimension, not a raw column."""
+        raw = {d: f"_raw_{d}" for d in self.dimensions if d in self.source.columns}
+        named = rows.withColumnsRenamed(raw).withColumnsRenamed({f"_dim_{d}": d for d in self.dimensions})
+        kept = named.where(_as_column(where)).withColumnsRenamed({d: f"_dim_{d}" for d in self.dimensions})
+        return kept.withColumnsRenamed({v: k for k, v in raw.items()})
 
     def query(self, by=(), measures=None, where=None) -> DataFrame:
         """Measures (all by default) grouped by the dimension names in ``by``.
@@ -46,19 +54,13 @@ class MetricView:
         unknown = [d for d in by if d not in self.dimensions]
         if unknown:
             raise KeyError(f"unknown dimensions: {unknown}")
-        names = list(measures) if measures is not None else list(self.measures)
-        missing = [m for m in names if m not in self.measures]
-        if missing:
-            raise KeyError(f"unknown measures: {missing}")
-        base = self._base(where)
-        aggs = [_as_column(self.measures[m]).alias(m) for m in names]
-        if not by:
-            return base.agg(*aggs)
+        aggs = [_as_column(self.measures[m]).alias(m) for m in self._chosen(measures)]
+        rows = self._base().select("*", *[_as_column(e).alias(f"_dim_{d}") for d, e in self.dimensions.items()])
         if where is not None:
-            groups = [F.col(d) if d in base.columns else _as_column(self.dimensions[d]).alias(d) for d in by]
-        else:
-            groups = [_as_column(self.dimensions[d]).alias(d) for d in by]
-        return base.groupBy(*groups).agg(*aggs)
+            rows = self._filtered(rows, where)
+        if not by:
+            return rows.agg(*aggs)
+        return rows.groupBy(*[F.col(f"_dim_{d}").alias(d) for d in by]).agg(*aggs)
 
     def cube(self, by, measures=None) -> DataFrame:
         """Measures at every combination of the ``by`` dimensions, totals included.

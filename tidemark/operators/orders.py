@@ -35,8 +35,10 @@ def earliest_created(events: DataFrame, fields=("region", "event_time")) -> Data
     return created.groupBy("order_id").agg(pick).select("order_id", *[F.col(f"_c.{f}").alias(f) for f in fields])
 
 
-def order_facts(events: DataFrame, current_status: DataFrame) -> DataFrame:
-    """One wide row per order id seen in any cleaned event."""
+def order_facts(events: DataFrame) -> DataFrame:
+    """One wide row per order id seen in any cleaned event; its current status is its update latest in sequence."""
+    update = F.struct("event_time", "offset", "partition", "topic", "new_status")
+    ordered = F.col("event_time").isNotNull() & F.col("offset").isNotNull()
     created_pick = F.max_by(
         F.struct("customer_id", "region", "total_amount", "event_time"),
         F.when(is_type(ORDER_CREATED), sequence()),
@@ -48,31 +50,17 @@ def order_facts(events: DataFrame, current_status: DataFrame) -> DataFrame:
         F.count_if(is_type(PAYMENT_AUTHORIZED)).alias("payments"),
         F.sum(F.when(is_type(PAYMENT_AUTHORIZED), F.col("payment_amount"))).alias("paid_amount"),
         F.max("event_time").alias("last_event_time"),
+        F.max(F.when(is_type(ORDER_UPDATED) & ordered, update)).alias("_u"),
     )
     created = F.col("_created") > 0
-    facts = per_order.select(
+    return per_order.select(
         "order_id",
         F.when(created, F.col("_c.customer_id")).alias("customer_id"),
         F.when(created, F.col("_c.region")).alias("region"),
         F.when(created, F.col("_c.total_amount")).alias("total_amount"),
         F.when(created, F.col("_c.event_time")).alias("created_at"),
-        "updates",
-        "payments",
-        "paid_amount",
-        "last_event_time",
-    )
-    status = current_status.select(
-        "order_id", F.col("new_status").alias("current_status"), F.col("status_effective_time").alias("status_time")
-    )
-    joined = facts.join(status, "order_id", "left")
-    return joined.select(
-        "order_id",
-        "customer_id",
-        "region",
-        "total_amount",
-        "created_at",
-        "current_status",
-        "status_time",
+        F.col("_u.new_status").alias("current_status"),
+        F.col("_u.event_time").alias("status_time"),
         "updates",
         "payments",
         "paid_amount",

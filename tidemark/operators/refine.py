@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.parse import (
     decode_envelope,
+    is_json_object,
     parse_event_time,
     payload_all_null,
     with_payload,
@@ -33,19 +34,6 @@ def subscribed(messages: DataFrame, topics=ORDER_TOPICS) -> DataFrame:
     return messages.where(F.col("topic").isin(list(topics)))
 
 
-def land_messages(messages: DataFrame, topics=ORDER_TOPICS, dedupe: bool = True) -> DataFrame:
-    """Raw table rows: one per distinct (topic, partition, offset) of a topic.
-
-    A message source that can hand over the same offset twice (a file copy
-    of a topic, say) needs ``dedupe``; a log source that reads each offset
-    once does not.  Nothing is parsed or filtered beyond the topic list.
-    """
-    rows = decode_envelope(subscribed(messages, topics))
-    if dedupe:
-        rows = rows.dropDuplicates(list(MESSAGE_KEY))
-    return rows
-
-
 def parse_messages(bronze: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, keep_raw: bool = False) -> DataFrame:
     """Every raw row with its payload fields lifted to columns.
 
@@ -68,7 +56,7 @@ def parse_messages(bronze: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, kee
             "message_value",
             (
                 F.col("message_value").isNull()
-                | (F.json_object_keys("message_value").isNull() & payload_all_null("payload", schema.fieldNames()))
+                | (payload_all_null("payload", schema.fieldNames()) & ~is_json_object(F.col("message_value")))
             ).alias("unparsable"),
         ]
     return parsed.select(*cols, *LINEAGE_COLUMNS, *extra)
@@ -121,9 +109,15 @@ def raw_rows(messages: DataFrame, columns=None, topics=ORDER_TOPICS, dedupe: boo
 
 
 def parsed_rows(messages: DataFrame, columns=None, keep_raw: bool = False, topics=ORDER_TOPICS, dedupe: bool = True,
-                schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
-    """Every raw row with its parsed fields (no rule applied), de-duplicated."""
+                schema: T.StructType = PAYLOAD_SCHEMA, where=None) -> DataFrame:
+    """Raw rows with their parsed fields, de-duplicated; all of them, or those that ``where`` holds for.
+
+    The count observed before the filter keeps the optimizer from copying
+    the parse into it.
+    """
     rows = parse_messages(decode_envelope(subscribed(messages, topics)), schema, keep_raw=keep_raw)
+    if where is not None:
+        rows = rows.observe(Observation(), F.count(F.lit(1)).alias("parsed")).where(where)
     return _dedupe(rows, columns, dedupe)
 
 

@@ -2,8 +2,9 @@
 
 Every function takes a SparkSession and the folder holding the tables
 (``order_messages``, ``product_catalog``, ``shoppers``, ``shop_orders``,
-``order_lines``, ``status_changes``, ``payment_auths``) and returns a lazy
-DataFrame.  Reports built on cleaned events derive them from the message
+``order_lines``, ``status_changes``, ``payment_auths``) and returns a
+DataFrame.  Stored tables and shared inputs are written to the session's work
+folder while a report is put together.  Reports built on cleaned events derive them from the message
 table the way the cleaning step does (parse, check, de-duplicate re-read
 offsets), projecting first so only the needed columns are shuffled.
 """
@@ -24,7 +25,7 @@ from tidemark.operators import metrics as met
 from tidemark.operators import orders as ords
 from tidemark.operators import producer as prod
 from tidemark.operators import status as st
-from tidemark.operators.quality import CLEANING_RULES, failure_counts
+from tidemark.operators.quality import CLEANING_RULES, failure_counts, fails_any, passes_all
 from tidemark.operators.refine import cleaned_events, parsed_rows, raw_rows
 from tidemark.sources.tables import materialize, read_messages, read_table
 
@@ -108,11 +109,6 @@ def event_time_parse(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def cleaned_event_table(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned events (silver) derived from the messages as a batch."""
-    return _events(spark, base)
-
-
 def expectation_failure_counts(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows failing each cleaning rule, and failing any, out of all raw rows."""
     rows = parsed_rows(_messages(spark, base), columns=["event_type", "event_time"])
@@ -125,17 +121,24 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
         _messages(spark, base),
         columns=["topic", "partition", "offset", "message_key", "message_value", "kafka_timestamp", "event_type", "event_time", "unparsable"],
         keep_raw=True,
+        where=fails_any(CLEANING_RULES),
     )
-    return msg.quarantine(rows).drop("failed_rules")
+    return materialize(msg.quarantine(rows), "quarantine").drop("failed_rules")
 
 
 # Gold aggregates and metrics ---------------------------------------------------
 
 
-def gold_orders_by_region(spark: SparkSession, base: str) -> DataFrame:
+def orders_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Created orders and revenue per region."""
     return agg.orders_by_region(_created(spark, base, ["region", "total_amount"]))
 
 
+def gold_orders_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """The same as a stored table, written anew on each refresh."""
+    return materialize(orders_by_region(spark, base), "gold-orders-by-region")
+
+
 def gold_payments_by_method(spark: SparkSession, base: str) -> DataFrame:
     pays = _events(
         spark,
@@ -143,11 +146,11 @@ def gold_payments_by_method(spark: SparkSession, base: str) -> DataFrame:
         where=F.col("event_type") == F.lit(PAYMENT_AUTHORIZED),
         columns=["event_type", "payment_method", "payment_amount"],
     )
-    return agg.payments_by_method(pays)
+    return materialize(agg.payments_by_method(pays), "gold-payments-by-method")
 
 
 def gold_event_counts_by_type(spark: SparkSession, base: str) -> DataFrame:
-    return agg.event_counts_by_type(_events(spark, base, columns=["event_type"]))
+    return materialize(agg.event_counts_by_type(_events(spark, base, columns=["event_type"])), "gold-event-counts-by-type")
 
 
 def metric_orders_by_region(spark: SparkSession, base: str) -> DataFrame:
@@ -233,12 +236,8 @@ def status_history_batch(spark: SparkSession, base: str) -> DataFrame:
     return status_history(spark, base)
 
 
-def status_update_stream_batch(spark: SparkSession, base: str) -> DataFrame:
-    return _updates(spark, base)
-
-
 def current_order_status(spark: SparkSession, base: str) -> DataFrame:
-    return hist.current_order_status(status_history(spark, base))
+    return hist.latest_status(_updates(spark, base))
 
 
 def status_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -290,10 +289,10 @@ def late_update_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_status_by_region(spark: SparkSession, base: str) -> DataFrame:
-    events, history = _events_with_history(
-        spark, base, ["order_id", "region", "event_time", "offset"], where=F.col("event_type").isin(ORDER_CREATED, "order.updated")
-    )
-    return ords.current_status_by_region(hist.current_order_status(history), events)
+    columns = ["event_type", "order_id", "new_status", "region", "event_time", "topic", "partition", "offset"]
+    events = _events(spark, base, where=F.col("event_type").isin(ORDER_CREATED, "order.updated"), columns=columns)
+    events = materialize(events, "cleaned-events")
+    return ords.current_status_by_region(hist.latest_status(hist.status_update_stream(events)), events)
 
 
 # Orders and payments ------------------------------------------------------------
@@ -312,8 +311,9 @@ _ORDER_COLUMNS = [
 
 
 def order_facts(spark: SparkSession, base: str) -> DataFrame:
-    events, history = _events_with_history(spark, base, _ORDER_COLUMNS)
-    return ords.order_facts(events, hist.current_order_status(history))
+    """One row per order with its creation, current status and payments, written out as a table."""
+    facts = ords.order_facts(_events(spark, base, columns=[*_ORDER_COLUMNS, "new_status", "topic", "partition"]))
+    return materialize(facts, "order-facts")
 
 
 def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -397,10 +397,9 @@ def key_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
         _messages(spark, base),
         columns=["topic", "partition", "offset", "message_key", "order_id", "event_type", "event_time"],
         keep_raw=True,
+        where=passes_all(CLEANING_RULES),
     )
-    from tidemark.operators.quality import passes_all
-
-    return msg.key_payload_mismatch(rows.where(passes_all(CLEANING_RULES)))
+    return msg.key_payload_mismatch(rows)
 
 
 def topic_type_mismatch(spark: SparkSession, base: str) -> DataFrame:

@@ -39,7 +39,7 @@ from tidemark.functions.schemas import (
     SEQUENCE_TYPE,
 )
 from tidemark.operators import aggregates as agg
-from tidemark.operators.history import build_history, changed_versions, current_order_status, left_out_updates, status_update_stream
+from tidemark.operators.history import build_history, changed_versions, left_out_updates, status_update_stream
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
 from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
@@ -378,8 +378,8 @@ def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 
 
 def refresh_order_facts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Recompute the order fact table from silver and the current history; replace the stored table."""
-    return layout.store_table(ORDER_FACTS, order_facts(layout.read_silver(), current_order_status(layout.read_history())))
+    """Recompute the order fact table from silver; replace the stored table."""
+    return layout.store_table(ORDER_FACTS, order_facts(layout.read_silver()))
 
 
 GOLD_SCHEMAS = {
