@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.schemas import (
-    LINEAGE_COLUMNS,
-    PAYLOAD_RENAMES,
     PAYLOAD_SCHEMA,
 )
 

@@ -33,6 +33,14 @@ def orders_by_region(events: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_channel(events: DataFrame) -> DataFrame:
+    """Created orders and revenue per sales channel and currency; amounts are not converted."""
+    created = events.where(F.col("event_type") == F.lit(ORDER_CREATED))
+    return created.groupBy("channel", "currency").agg(
+        F.count(F.lit(1)).alias("order_count"), money_total("total_amount").alias("revenue")
+    )
+
+
 def payments_by_method(events: DataFrame) -> DataFrame:
     """Authorized payments and their total per payment method."""
     return (

@@ -39,7 +39,7 @@ from tidemark.functions.schemas import (
     SEQUENCE_TYPE,
 )
 from tidemark.operators import aggregates as agg
-from tidemark.operators.history import build_history, changed_versions, left_out_updates, status_update_stream
+from tidemark.operators.history import build_history, changed_versions, current_order_status, left_out_updates, status_update_stream
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
 from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
@@ -55,6 +55,7 @@ GOLD_EVENTS = "gold_event_counts_by_type"
 HISTORY = "gold_order_status_history"
 QUARANTINE = "silver_quarantine"
 ORDER_FACTS = "order_facts"
+STATUS_COPY = "current_status_copy"
 
 # Datasets a full refresh may never reset.
 PROTECTED = frozenset({RAW})
@@ -101,6 +102,10 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 FAILURES_SCHEMA = "rule_name string, failed long, checked long, batch_id long"
+STATUS_COPY_SCHEMA = (
+    "action string, order_id string, previous_status string, new_status string, "
+    "status_effective_time timestamp, partition int, offset long, sync long"
+)
 LEFT_OUT_SCHEMA = "left_out long, batch_id long"
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -455,6 +460,16 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.createDataFrame(counts, "dataset string, row_count long")
 
 
+def dataset_totals(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows per dataset, and the events they stand for (aggregates count several per row)."""
+    counted = {GOLD_ORDERS: "order_count", GOLD_PAYMENTS: "payment_count", GOLD_EVENTS: "event_count"}
+    sums = {
+        name: layout.read_table(name, GOLD_SCHEMAS[name]).agg(F.sum(column)).first()[0] or 0 for name, column in counted.items()
+    }
+    rows = [(r["dataset"], r["row_count"], sums.get(r["dataset"], r["row_count"])) for r in dataset_counts(spark, layout).collect()]
+    return spark.createDataFrame(rows, "dataset string, row_count long, events long")
+
+
 def run_update(spark: SparkSession, source: TopicSource, layout: Layout) -> DataFrame:
     """One triggered update: land, clean, refresh aggregates, fold history, then stop.
 
@@ -506,6 +521,40 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
     return counts.where(F.col("dataset").isin(sorted(asked)))
 
 
+def upkeep(spark: SparkSession, layout: Layout) -> None:
+    """Nightly upkeep: fewer raw files for readers, then every derived dataset rebuilt. Can be stopped and run again."""
+    compact_raw(spark, layout)
+    full_refresh(spark, layout, [SILVER])
+    full_refresh(spark, layout, [d for d in DERIVED if d != SILVER])
+
+
+def sync_current_status(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Bring a downstream copy of every order's current status up to date; returns the rows written.
+
+    Each sync adds only the orders whose row is new or differs from the copy,
+    as one batch; of each order the newest row is the copy's.  A sync that
+    stops before its batch is complete leaves the copy as it was.
+    """
+    path = layout.base(STATUS_COPY)
+    last = max([int(c.split("=")[1]) for c in storage.children(spark, path, "v=")], default=0)
+    columns = ["new_status", "status_effective_time", "partition", "offset"]
+    row = F.struct(*columns)
+    copy = layout.read_batches(path, STATUS_COPY_SCHEMA).groupBy(F.col("order_id").alias("_id")).agg(F.max_by(row, "sync").alias("_old"))
+    current = current_order_status(layout.read_history())
+    compared = current.join(copy, current["order_id"] == copy["_id"], "left")
+    changed = compared.where(F.col("_id").isNull() | ~row.eqNullSafe(F.col("_old")))
+    written = changed.select(
+        F.when(F.col("_id").isNull(), "insert").otherwise("update").alias("action"),
+        "order_id",
+        F.col("_old.new_status").alias("previous_status"),
+        *columns,
+        F.lit(last + 1).cast("long").alias("sync"),
+    )
+    target = f"{path}/{storage.version_name(last + 1)}"
+    written.write.parquet(target)
+    return spark.read.schema(STATUS_COPY_SCHEMA).parquet(target).drop("sync")
+
+
 def compact_raw(spark: SparkSession, layout: Layout, target_file_bytes: int = 128 * 1024 * 1024) -> int:
     """Copy the landed files that no copy covers yet into fewer, larger files for readers.
 
