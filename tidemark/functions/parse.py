@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.schemas import (
-    PAYLOAD_SCHEMA,
-)
+from tidemark.functions.schemas import PAYLOAD_SCHEMA
 
 # ISO-8601 forms accepted for an event time: a date-time with "T", seconds,
 # an optional fraction and an optional "Z" or +hh:mm offset; a date alone;
