@@ -8,8 +8,8 @@ customers in one restaurant leave and sit down again one after another, given
 all other seats.  Predictive probabilities are averaged over sweeps.
 
 All seats of one word are in one row, so sweeps need no shuffle; only the
-table totals of the restaurants, at most a few hundred numbers, travel to the
-driver between passes.  Texts are scored in two parts: very frequent words
+table totals of the restaurants, one number each, travel to the driver between
+passes.  Texts are scored in two parts: very frequent words
 against a small shipped table, all others by a join.
 """
 
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import byte_groups, hashed_words
 from tidemark.sources.tables import materialize
 
-#: A context is a word that makes up at least this share of all words, so there are at most 400.
-CONTEXT_SHARE = 1 / 400
-#: Words with at least this share, at most 100,000, are scored without a join.
-FREQUENT_SHARE = 1 / 100_000
+#: A context is a word seen at least this many times the square root of the number of all words.
+#: So their number grows with the text but stays below that root, which the driver can hold.
+CONTEXT_ROOTS = 1.0
+#: Words with at least this share, the most frequent first, are scored without a join
+#: as long as they were seen in no more than so many contexts together.
+FREQUENT_SHARE, FREQUENT_PAIRS = 1 / 100_000, 4_000_000
 #: Passes that settle the table totals; sweeps per pass, and how many of them come before the averages.
 PASSES, SWEEPS, SETTLING = 2, 6, 2
 STRENGTH = 1.0
@@ -175,7 +177,7 @@ class LanguageModel:
         words, types = by_word.agg(F.sum("n"), F.count("*")).first()
         words = words or 0
         end = int(np.array([END]).view(np.int64)[0])
-        frequent = by_word.where((F.col("n") >= F.lit(words * CONTEXT_SHARE)) & (F.col("word") != end)).select("word").collect()
+        frequent = by_word.where((F.col("n") >= F.lit(CONTEXT_ROOTS * words**0.5)) & (F.col("word") != end)).select("word").collect()
         self.common = np.sort(np.array([r.word for r in frequent], dtype=np.int64).view(np.uint64))
         pairs = _counted(docs, self.common)
         dishes = materialize(
@@ -221,18 +223,19 @@ class LanguageModel:
         their mean.  Other columns are ignored.
         """
         totals, common, back_off = self.totals, self.common, np.log10(self.totals.back_off)
-        known = {c: [] for c in ("word", "n", "root")}
-        keys, odds = [], []
-        width = len(common) + 1
-        for i, r in enumerate(self.words.where(F.col("n") >= F.lit(totals.words * FREQUENT_SHARE)).orderBy("word").toLocalIterator()):
-            for c, values in known.items():
-                values.append(r[c])
-            keys.append(np.array(r.contexts) + i * width)
-            odds.append(np.array(r.odds))
-        word, n, root = np.array(known["word"], dtype=np.int64), np.array(known["n"], dtype=float), np.array(known["root"])
-        keys = np.concatenate(keys) if keys else np.zeros(0, dtype=np.int64)
-        odds = np.concatenate(odds)[np.argsort(keys)] if len(keys) else np.zeros(0)
-        keys, base_of = np.sort(keys), float(np.log10(totals.words + totals.types + 1))
+        width, base_of = len(common) + 1, float(np.log10(totals.words + totals.types + 1))
+        shipped, pairs = [], 0
+        for r in self.words.where(F.col("n") >= F.lit(totals.words * FREQUENT_SHARE)).orderBy(F.desc("n"), "word").toLocalIterator():
+            pairs += len(r.contexts)
+            if pairs > FREQUENT_PAIRS:
+                break
+            shipped.append((r.word, r.n, r.root, np.array(r.contexts), np.array(r.odds)))
+        shipped.sort(key=lambda row: row[0])
+        word = np.array([row[0] for row in shipped], dtype=np.int64)
+        n, root = (np.array([row[i] for row in shipped], dtype=float) for i in (1, 2))
+        keys = np.concatenate([np.zeros(0, dtype=np.int64), *[row[3] + i * width for i, row in enumerate(shipped)]])
+        odds = np.concatenate([np.zeros(0), *[row[4] for row in shipped]])[np.argsort(keys)]
+        keys = np.sort(keys)
 
         def split(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             found, text = tokens(texts)
@@ -271,9 +274,10 @@ class LanguageModel:
         rows = docs.select(F.col("doc_id").cast("long"), "text")
         part = rows.mapInPandas(frequent, "doc_id long, tokens long, known long, base double, score double")
         part = part.groupBy("doc_id").agg(F.count("*").alias("copies"), *[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")])
-        rare = rows.mapInPandas(others, "doc_id long, word long, context short").join(self.words, "word", "left")
-        parent = F.get(F.array(*[F.lit(float(b)) for b in back_off]), "context") + F.log10(F.coalesce("root", F.lit(totals.new_word)))
-        own = F.get("odds", F.array_position("contexts", F.col("context").cast("int")).cast("int") - 1)
+        rare = rows.mapInPandas(others, "doc_id long, word long, context int").join(self.words, "word", "left")
+        shares = F.split(F.lit(",".join(map(repr, back_off.tolist()))), ",").cast("array<double>")
+        parent = F.get(shares, "context") + F.log10(F.coalesce("root", F.lit(totals.new_word)))
+        own = F.get("odds", F.array_position("contexts", F.col("context")).cast("int") - 1)
         rare = rare.select(
             "doc_id", F.col("n").isNotNull().cast("long").alias("known"), F.log10(F.coalesce("n", F.lit(0)) + 1).alias("base"), F.coalesce(F.log10(own), parent).alias("score")
         )
