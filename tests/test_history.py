@@ -19,6 +19,7 @@ from tidemark.operators.history import (
     status_update_stream,
 )
 from tidemark.operators.refine import refine
+from tidemark.operators.status import status_at_payments
 from fixture_messages import HISTORY, HISTORY_FIRST, envelope_frame
 
 UPDATE_SCHEMA = "order_id string, new_status string, event_time timestamp, topic string, partition int, offset long"
@@ -189,3 +190,18 @@ def test_overtaken_updates_match_brute_force_with_hot_order(spark):
         )
         assert got == expected
     assert base
+
+
+def test_statuses_at_payment_do_not_depend_on_chunks(spark):
+    moment = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
+    changes = [("A", f"s{m}", moment(m), "t", 0, m) for m in (10, 20, 20, 30, 40)] + [("B", None, moment(5), "t", 0, 99)]
+    history = build_history(spark.createDataFrame(changes, UPDATE_SCHEMA))
+    times = [("A", m) for m in (1, 10, 25, 35, 36, 37, 38, 59)] + [("B", 6), ("C", 6), (None, 6)]
+    paid = [(o, moment(m), "p", 0, i, f"P{i}", 1.0) for i, (o, m) in enumerate(times)]
+    payments = spark.createDataFrame(
+        paid, "order_id string, event_time timestamp, topic string, partition int, offset long, payment_id string, payment_amount double"
+    )
+    expected = [(False, None), (True, "s10"), (True, "s20"), *[(True, "s30")] * 4, (True, "s40"), (True, None), (False, None), (False, None)]
+    for rows_per_chunk in (2, 1000):
+        found = status_at_payments(payments, history, rows_per_chunk).orderBy("offset").collect()
+        assert [(r.has_status, r.new_status) for r in found] == expected

@@ -150,6 +150,36 @@ def test_continuous_run_equals_triggered(spark, pipeline):
     assert silver.select("topic", "partition", "offset").distinct().count() == 15
 
 
+def test_always_on_update_follows_new_messages_and_resumes(spark, pipeline):
+    source, layout, topics = pipeline
+    every = {"processingTime": "1 second"}
+    flows.start_update(spark, source, layout, every).stop()
+    update = flows.start_update(spark, source, layout, every)
+    update.drain()
+    first = _counts(flows.dataset_counts(spark, layout))
+    _drop_batch(spark, topics, 2)
+    update.drain()
+    update.stop()
+    totals = flows.dataset_totals(spark, layout).collect()
+    assert first[flows.SILVER] == 9 and _rows(layout.read_history()) == sorted(HISTORY, key=repr)
+    assert {r["dataset"]: r["events"] for r in totals}[flows.GOLD_EVENTS] == 15
+    flows.run_update(spark, source, layout)
+    assert flows.dataset_totals(spark, layout).collect() == totals
+
+
+def test_a_failing_flow_stops_the_others_and_is_reported(spark, pipeline, monkeypatch):
+    source, layout, topics = pipeline
+
+    def broken(*args):
+        raise ValueError("no aggregates today")
+
+    monkeypatch.setattr(flows, "refresh_gold", broken)
+    update = flows.start_update(spark, source, layout, {"processingTime": "1 second"})
+    with pytest.raises(Exception, match="no aggregates today"):
+        update.wait(0.5)
+    assert not any(flow.isActive for flow in update.flows)
+
+
 def test_windowed_counts_bounded_by_events(spark, pipeline):
     source, layout, topics = pipeline
     _drop_batch(spark, topics, 2)

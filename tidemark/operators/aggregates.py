@@ -176,6 +176,25 @@ def top_products(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFram
     )
 
 
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance (``lift``).
+
+    ``lines`` has each (order_id, product_id) once; it is read several times,
+    so it should be a stored table.  The join pairs up products within an
+    order, so its size follows the orders' lengths, not the number of orders
+    that hold a product.
+    """
+    other = lines.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = lines.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = float(lines.select("order_id").distinct().count())
+    for side in "ab":
+        together = together.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    lift = F.col("orders_together") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def payment_method_mix_by_region(events: DataFrame, order_regions: DataFrame) -> DataFrame:
     """Payments per method within each order region, with the region share.
 

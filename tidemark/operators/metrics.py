@@ -11,6 +11,7 @@ one.  With no dimensions the result is one total row.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,15 @@ class MetricView:
         return out.select(*by, *[(F.col(f"_all_{d}") == 1).alias(f"all_{d}") for d in by], *names)
 
 
+def totals(views: dict[str, MetricView]) -> DataFrame:
+    """Every measure of the named ``views`` in total: one row per view and measure."""
+    rows = []
+    for name, view in views.items():
+        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in view.measures]
+        rows.append(view.query().select(F.lit(name).alias("metric_view"), F.inline(F.array(*values))))
+    return reduce(DataFrame.union, rows)
+
+
 def orders_metric(gold_orders: DataFrame) -> MetricView:
     """Order metrics over the region aggregate."""
     return MetricView(

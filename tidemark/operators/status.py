@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import utc_date
+from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
 from tidemark.operators.history import current_versions
 from tidemark.operators.joins import null_safe_join
 from tidemark.operators.ranking import exact_lower_quantile
+from tidemark.sources.tables import materialize as materialize_frame
 
 
 def seconds_between(later: str, earlier: str):
@@ -50,6 +52,43 @@ def status_dwell_stats(history: DataFrame, materialize: bool = False) -> DataFra
     return joined.select("new_status", "versions", "mean_seconds", "median_seconds", "min_seconds", "max_seconds")
 
 
+def status_at_payments(payments: DataFrame, history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Each payment with the status its order was in: the latest version begun by the time of payment.
+
+    Payments and versions of an order form one timeline, in which a payment
+    takes the last version before it.  Long timelines are cut into chunks; a
+    payment without a version in its own chunk takes the end of an earlier one.
+    """
+    paid = payments.select(
+        "order_id",
+        F.col("event_time").alias("at"),
+        F.struct("topic", "partition", "offset", "payment_id", "payment_amount").alias("payment"),
+    )
+    versions = history.select(
+        "order_id", F.col("event_time").alias("at"), F.struct("__START_AT", "new_status", "event_time").alias("version")
+    )
+    timeline = materialize_frame(paid.unionByName(versions, allowMissingColumns=True), "payment-timeline")
+    chunked = with_chunks(timeline, ["order_id"], F.unix_micros("at"), rows_per_chunk=rows_per_chunk)
+    in_chunk = Window.partitionBy("order_id", "_chunk").orderBy("at", F.col("version.__START_AT").asc_nulls_last())
+    local = chunked.withColumn("_last", F.last("version", ignorenulls=True).over(in_chunk)).where("payment is not null")
+    before = Window.partitionBy("order_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = chunked.groupBy("order_id", "_chunk").agg(F.max("version").alias("_end"))
+    earlier = ends.select("order_id", "_chunk", F.last("_end", ignorenulls=True).over(before).alias("_earlier"))
+    found = local.join(earlier, ["order_id", "_chunk"], "left").withColumn("_version", F.coalesce("_last", "_earlier"))
+    return found.select(
+        "payment.topic",
+        "payment.partition",
+        "payment.offset",
+        "order_id",
+        "payment.payment_id",
+        "payment.payment_amount",
+        F.col("at").alias("paid_at"),
+        F.col("_version").isNotNull().alias("has_status"),
+        "_version.new_status",
+        F.col("_version.event_time").alias("status_since"),
+    )
+
+
 def status_transitions(history: DataFrame) -> DataFrame:
     """Counts of (from_status, to_status) between consecutive versions of an order."""
     prev = history.where(F.col("__END_AT").isNotNull()).select(

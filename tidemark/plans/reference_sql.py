@@ -566,6 +566,37 @@ SELECT 'update_postimage', n_id, n_img.new_status, n_img.event_time, n_img.topic
        n_img."end" FROM feed WHERE o_id IS NOT NULL AND n_id IS NOT NULL AND o_img IS DISTINCT FROM n_img"""
 )
 
+REPORT_SQL["status_at_payment"] = with_history(
+    """SELECT p.topic, p."partition", p."offset", p.order_id, p.payment_id, p.payment_amount, p.event_time AS paid_at,
+       h.order_id IS NOT NULL AS has_status, h.new_status, h.event_time AS status_since
+FROM (SELECT * FROM silver WHERE event_type = 'payment.authorized') p
+LEFT JOIN history h ON h.order_id = p.order_id AND h.event_time <= p.event_time
+QUALIFY row_number() OVER (PARTITION BY p.topic, p."partition", p."offset"
+                           ORDER BY h.event_time DESC NULLS LAST, h."offset" DESC NULLS LAST) = 1"""
+)
+
+REPORT_SQL["products_bought_together"] = with_silver(
+    """, items AS (SELECT order_id, unnest(items) AS item FROM silver WHERE event_type = 'order.created' AND order_id IS NOT NULL),
+lines AS (SELECT DISTINCT order_id, item.product_id AS product FROM items WHERE item.product_id IS NOT NULL),
+sizes AS (SELECT product, count(*) AS orders FROM lines GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*)::BIGINT AS orders_together
+          FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM lines) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sizes a ON a.product = product_a JOIN sizes b ON b.product = product_b"""
+)
+
+REPORT_SQL["metric_totals"] = f"""
+WITH orders_by_region AS ({REPORT_SQL["gold_orders_by_region"]}), payments_by_method AS ({REPORT_SQL["gold_payments_by_method"]}),
+events_by_type AS ({REPORT_SQL["gold_event_counts_by_type"]}), versions AS ({REPORT_SQL["status_history_batch"]})
+SELECT 'orders_by_region' AS metric_view, 'order_count' AS measure, sum(order_count)::DOUBLE AS value FROM orders_by_region
+UNION ALL SELECT 'orders_by_region', 'total_revenue', sum(total_revenue) FROM orders_by_region
+UNION ALL SELECT 'payments_by_method', 'payment_count', sum(payment_count) FROM payments_by_method
+UNION ALL SELECT 'payments_by_method', 'total_amount', sum(total_amount) FROM payments_by_method
+UNION ALL SELECT 'event_counts_by_type', 'event_count', sum(event_count) FROM events_by_type
+UNION ALL SELECT 'order_status_current', 'orders', count(DISTINCT order_id) FILTER (WHERE __END_AT IS NULL) FROM versions
+UNION ALL SELECT 'order_status_history', 'status_versions', count(*) FROM versions"""
+
 REPORT_SQL["full_refresh_rebuild"] = (
     "SELECT * FROM (" + REPORT_SQL["update_run_all_datasets"] + ") WHERE dataset <> 'raw_kafka_orders'"
 )

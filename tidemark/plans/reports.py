@@ -219,6 +219,13 @@ def top_products(spark: SparkSession, base: str) -> DataFrame:
     return agg.top_products(_created(spark, base, ["order_id", "items"]), read_table(spark, base, "product_catalog"))
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Which products share orders, and how much more often than chance."""
+    items = _created(spark, base, ["order_id", "items"]).where("order_id is not null")
+    lines = items.select("order_id", F.explode("items.product_id").alias("product_id")).where("product_id is not null")
+    return agg.products_bought_together(materialize(lines.distinct(), "order-products"))
+
+
 def payment_method_mix_by_region(spark: SparkSession, base: str) -> DataFrame:
     events = _events(
         spark,
@@ -268,6 +275,14 @@ def status_dwell_stats(spark: SparkSession, base: str) -> DataFrame:
     return st.status_dwell_stats(history, materialize=True)
 
 
+def status_at_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Which status each order was in when its payment was authorized."""
+    events, history = _events_with_history(
+        spark, base, ["payment_id", "payment_amount"], where=F.col("event_type").isin(PAYMENT_AUTHORIZED, "order.updated")
+    )
+    return st.status_at_payments(events.where(F.col("event_type") == F.lit(PAYMENT_AUTHORIZED)), history)
+
+
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     return st.status_transitions(status_history(spark, base))
 

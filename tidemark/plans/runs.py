@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.schemas import extend_payload_schema
+from tidemark.operators import metrics
 from tidemark.operators import producer as prod
 from tidemark.sources.tables import new_run_dir, read_table, table_path
 from tidemark.sources.topics import TopicSource, publish
@@ -117,6 +118,25 @@ def update_run_all_datasets(spark: SparkSession, base: str) -> DataFrame:
     return flows.run_update(spark, _source(base), layout)
 
 
+def always_on_update(spark: SparkSession, base: str) -> DataFrame:
+    """All datasets after an always-on update: stopped at once, started again, and stopped when all messages are through."""
+    layout, every = _layout(spark, "always_on_update"), {"processingTime": "1 second"}
+    flows.start_update(spark, _source(base), layout, every).stop()
+    update = flows.start_update(spark, _source(base), layout, every)
+    try:
+        update.drain()
+    finally:
+        update.stop()
+    return flows.dataset_totals(spark, layout)
+
+
+def metric_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Every measure of the metric views in total, from the tables that the last update stored."""
+    layout = _layout(spark, "metric_totals")
+    flows.start_update(spark, _source(base), layout)
+    return metrics.totals(flows.metric_views(layout))
+
+
 def full_refresh_rebuild(spark: SparkSession, base: str) -> DataFrame:
     """Update, then rebuild every derived dataset from the raw table; a raw reset is refused."""
     layout = _layout(spark, "full_refresh_rebuild")

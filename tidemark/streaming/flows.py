@@ -23,6 +23,7 @@ readers.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -39,6 +40,7 @@ from tidemark.functions.schemas import (
     SEQUENCE_TYPE,
 )
 from tidemark.operators import aggregates as agg
+from tidemark.operators import metrics
 from tidemark.operators.history import build_history, changed_versions, current_order_status, left_out_updates, status_update_stream
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
@@ -382,6 +384,22 @@ def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     }
 
 
+def start_gold_refresh(spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW):
+    """Recompute the aggregates whenever new rows have reached silver."""
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_gold(spark, layout)
+
+    query = (
+        silver_stream(spark, layout)
+        .writeStream.foreachBatch(refresh)
+        .option("checkpointLocation", layout.checkpoint("gold_refresh", SILVER))
+        .trigger(**trigger)
+        .start()
+    )
+    return _await(query, trigger)
+
+
 def refresh_order_facts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Recompute the order fact table from silver; replace the stored table."""
     return layout.store_table(ORDER_FACTS, order_facts(layout.read_silver()))
@@ -406,6 +424,18 @@ GOLD_SCHEMAS = {
 }
 
 
+def metric_views(layout: Layout) -> dict[str, metrics.MetricView]:
+    """The metric definitions over the stored tables."""
+    gold, history = {name: layout.read_table(name, schema) for name, schema in GOLD_SCHEMAS.items()}, layout.read_history()
+    return {
+        "orders_by_region": metrics.orders_metric(gold[GOLD_ORDERS]),
+        "payments_by_method": metrics.payments_metric(gold[GOLD_PAYMENTS]),
+        "event_counts_by_type": metrics.event_counts_metric(gold[GOLD_EVENTS]),
+        "order_status_current": metrics.status_current_metric(history),
+        "order_status_history": metrics.status_history_metric(history),
+    }
+
+
 def history_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame, int], None]:
     """The batch function of the history fold: writes the versions that a batch of updates adds or changes."""
     base = layout.gen_path(HISTORY)
@@ -418,6 +448,7 @@ def history_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame,
         changes = changed_versions(layout.read_history(before=batch_id), updates) if known else build_history(updates)
         changes.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{base}/changes/{version}")
         updates.unpersist()
+        merge_history(spark, layout)
 
     done = lambda batch_id: storage.exists(spark, f"{base}/changes/{storage.version_name(batch_id)}/_SUCCESS")
     return per_batch(fold, done)
@@ -434,10 +465,7 @@ def start_history_fold(
         .trigger(**trigger)
         .start()
     )
-    _await(query, trigger)
-    if trigger.get("availableNow"):
-        merge_history(spark, layout)
-    return query
+    return _await(query, trigger)
 
 
 def merge_history(spark: SparkSession, layout: Layout, after: int = MERGE_AFTER) -> None:
@@ -476,17 +504,50 @@ def run_update(spark: SparkSession, source: TopicSource, layout: Layout) -> Data
     Each streaming step drains what is available and stops; steps run in
     dependency order.  Returns the row count of each dataset.
     """
-    start_raw_ingest(spark, source, layout)
-    derive(spark, layout)
+    start_update(spark, source, layout)
     return dataset_counts(spark, layout)
 
 
-def derive(spark: SparkSession, layout: Layout) -> None:
-    """Bring every dataset derived from the raw table up to date."""
-    start_silver_refine(spark, layout)
-    start_quarantine(spark, layout)
-    start_history_fold(spark, layout)
-    refresh_gold(spark, layout)
+@dataclass
+class Update:
+    """The flows of an update, in dependency order."""
+
+    flows: list
+
+    def drain(self) -> None:
+        """Wait until all messages there are have reached every dataset; a failed flow raises."""
+        for flow in self.flows:
+            flow.processAllAvailable()
+
+    def wait(self, seconds: float = 5.0) -> None:
+        """Wait until the flows are stopped; when one fails, stop the others and raise its error."""
+        while all(flow.isActive for flow in self.flows):
+            time.sleep(seconds)
+        failed = [flow.exception() for flow in self.flows if flow.exception() is not None]
+        self.stop()
+        if failed:
+            raise failed[0]
+
+    def stop(self) -> None:
+        """Stop all flows; each goes on from its checkpoint when started again."""
+        for flow in self.flows:
+            flow.stop()
+
+
+def start_update(spark: SparkSession, source: TopicSource, layout: Layout, trigger: dict = AVAILABLE_NOW) -> Update:
+    """Bring every dataset up to date with the topics.
+
+    ``trigger`` decides how long: by default each flow takes what is there
+    and stops before the next one starts.  With an interval, such as
+    ``{"processingTime": "1 minute"}``, all flows stay on and follow new
+    messages until they are stopped.
+    """
+    landing = start_raw_ingest(spark, source, layout, trigger)
+    return Update([landing, *(start(spark, layout, trigger) for start in DERIVING)])
+
+
+#: The flows that follow the raw table, in dependency order.
+DERIVING = (start_silver_refine, start_quarantine, start_history_fold, start_gold_refresh)
 
 
 def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload: T.StructType | None = None) -> DataFrame:
