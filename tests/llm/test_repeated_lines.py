@@ -13,6 +13,21 @@ def test_passage_goes_where_it_repeats(make_docs):
         assert found[i].n_lines - found[i].removed_lines == len(found[i].text.split("\n"))
 
 
+def test_short_passages_go_whole_between_differing_lines(make_docs):
+    texts = {i: "\n".join([f"a{i}", f"b{i}", *PASSAGE[i : i + 5], f"c{i}", "", PASSAGE[40], "", PASSAGE[41], f"d{i}", PASSAGE[50]]) for i in range(4)}
+    found = {r.doc_id: r.text for r in without_repeats(make_docs(list(texts.items()))).collect()}
+    assert found[0] == texts[0]
+    for i in (1, 2, 3):
+        assert [line for line in found[i].split("\n") if line] == [f"a{i}", f"b{i}", PASSAGE[i + 4], f"c{i}", f"d{i}", PASSAGE[50]]
+
+
+def test_first_occurrence_stays_whole(make_docs):
+    rows = [(1, "a\na\na\na"), (2, "x\ny\nz\nx\ny"), (None, "p\nq\nr"), (None, "p\nq\ns")]
+    found = {r.text for r in without_repeats(make_docs(rows)).collect()}
+    assert {"a\na\na\na", "x\ny\nz"} < found
+    assert found & {"r", "s"} and found & {"p\nq\nr", "p\nq\ns"}
+
+
 def test_chunks_hold_all_lines_in_order(make_docs):
     text = "\n".join(str(i * i) for i in range(500)) + "\n"
     (row,) = chunked(make_docs([(1, text)])).collect()
