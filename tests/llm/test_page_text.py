@@ -14,6 +14,23 @@ def test_only_the_article_is_left():
     assert main_text(PAGE) == "Title & more\nFirst paragraph, with a break.\nSecond © one.\nEnd."
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="layout has-sidebar"><article><p>Text.</p></article></div>', "Text."),
+        ('<div class="sidebar"><article><p>Text.</p></article></div>', "Text."),
+        ('<form id="search"><div class="banner"><main><p>Text.</p></main></div></form>', "Text."),
+        ('<article><h2 id="related">Related work</h2><section id="social-effects"><p>Text.</p></section></article>', "Related work\nText."),
+        ('<article><p class="ad">Buy<p>One.<p>Two.</article>', "One.\nTwo."),
+        ('<article><p class="ad"><b>Buy<div>One.</div><ul><li class="promo">Buy<li>Two.</ul></article>', "One.\nTwo."),
+        ('<article><p>Text.</p><div class="comment-list"><article>Reply</article></div><div class="box main-nav">Menu</div></article>', "Text."),
+        ("<div><p>Text.</p></div><aside><article>Teaser</article></aside>", "Text."),
+    ],
+)
+def test_only_furniture_is_left_out(page, text):
+    assert main_text(page) == text
+
+
 def test_densest_region_without_article_mark():
     links = "".join(f"<a href=x>{i}</a> " for i in range(30))
     text = "<p>A paragraph of running text that goes on for a while.</p><p>Short.</p>" * 5

@@ -26,12 +26,30 @@ INLINE = frozenset(
 LEFT_OUT = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
-#: Words in class, id and role that mark the same.
+#: Names in class, id and role that mark the same.
 LEFT_OUT_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related respond "
     "search share sidebar social sponsor sponsored subscribe toolbar".split()
 )
+#: Words that may stand beside those in a longer name, such as main-nav or comment-list.
+BESIDE = frozenset(
+    "area bar block body bottom box buttons container content footer global header holder icons inner item items left links list "
+    "main message outer overlay page panel primary right secondary section site slot top unit widget widgets wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that a start tag ends when their own end tag is missing.
+ENDED_BY = {
+    **dict.fromkeys(
+        "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+        "hr main menu nav ol p pre section table ul".split(),
+        frozenset(("p",)),
+    ),
+    "li": frozenset(("li", "p")),
+    **dict.fromkeys(("dd", "dt"), frozenset(("dd", "dt", "p"))),
+    **dict.fromkeys(("td", "th"), frozenset(("td", "th", "p"))),
+    "tr": frozenset(("tr", "td", "th", "p")),
+}
 REGIONS = frozenset("article body div html main section table td".split())
 ARTICLES = frozenset(("article", "main"))
 #: A region holds the article when it has this share of the dense text.
@@ -41,14 +59,34 @@ _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _WORDS = re.compile(r"[a-z]+")
 
 
+def left_out(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole class, id or role name marks an element as furniture; a heading's id is an anchor and does not."""
+    for key, value in attrs:
+        if key in ("class", "role") or (key == "id" and tag not in HEADINGS):
+            for name in (value or "").lower().split():
+                words = _WORDS.findall(name)
+                if not LEFT_OUT_WORDS.isdisjoint(words) and all(w in LEFT_OUT_WORDS or w in BESIDE for w in words):
+                    return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects (text, number of tags, regions around it) for each block of a page."""
+    """Collects (text, number of tags, regions around it) for each block of a page.
 
-    def __init__(self) -> None:
+    Elements are numbered by their start tags; those in ``spared`` are never left out.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
         self.open: list[str] = []
+        self.numbers: list[int] = []
+        self.started = 0
+        self.spared = spared
+        #: Elements around an article or main that is left out with them.
+        self.around: dict[str, set[int]] = {"article": set(), "main": set()}
+        self.shown: set[str] = set()
         self.regions: list[int] = []
         self.hidden_at: int | None = None
         self.text: list[str] = []
@@ -67,39 +105,64 @@ class _Lines(HTMLParser):
                 self.text.append(" ")
             elif tag not in INLINE:
                 self.end_line()
+        self.end_unclosed(tag)
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1] == "p":
-            self.open.pop()
+        self.started += 1
         self.open.append(tag)
+        self.numbers.append(self.started)
         if self.hidden_at is not None:
+            # A form may wrap a whole page; articles in an aside, a menu and the like are teasers.
+            if tag in ARTICLES and not (LEFT_OUT - {"form"}).intersection(self.open[self.hidden_at - 1 :]):
+                self.around[tag].update(self.numbers[self.hidden_at - 1 :])
             return
-        marks = {w for k, v in attrs if k in ("class", "id", "role") for w in _WORDS.findall((v or "").lower())}
         page_header = tag == "header" and not self.articles.intersection(self.regions)
-        if tag in LEFT_OUT or page_header or any(k == "hidden" for k, _ in attrs):
-            self.hidden_at = len(self.open)
-        elif marks & LEFT_OUT_WORDS and tag not in ARTICLES and tag not in ("body", "html"):
+        furniture = tag in LEFT_OUT or page_header or any(k == "hidden" for k, _ in attrs)
+        if not furniture and tag not in ARTICLES and tag not in ("body", "html"):
+            furniture = left_out(tag, attrs)
+        if furniture and self.started not in self.spared:
             self.hidden_at = len(self.open)
         elif tag in REGIONS:
             self.count += 1
             self.regions.append(self.count)
             if tag in ARTICLES:
                 self.articles.add(self.count)
+                self.shown.add(tag)
+
+    def end_unclosed(self, tag: str) -> None:
+        """Ends the paragraph, list item or cell that the start of ``tag`` ends."""
+        ended = ENDED_BY.get(tag, ())
+        while ended:
+            at = len(self.open) - 1
+            while at >= 0 and self.open[at] in INLINE:
+                at -= 1
+            if at < 0 or self.open[at] not in ended:
+                return
+            last = self.open[at]
+            self.close_from(at)
+            if last == tag:
+                return
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in self.open:
-            return
-        if self.hidden_at is None and tag not in INLINE:
-            self.end_line()
-        while True:
+    def close_from(self, at: int) -> None:
+        """Closes the open elements from place ``at`` on."""
+        while len(self.open) > at:
             last = self.open.pop()
+            self.numbers.pop()
             if self.hidden_at is None:
                 if last in REGIONS:
                     self.regions.pop()
             elif len(self.open) < self.hidden_at:
                 self.hidden_at = None
-            if last == tag:
-                break
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag not in self.open:
+            return
+        if self.hidden_at is None and tag not in INLINE:
+            self.end_line()
+        at = len(self.open) - 1
+        while self.open[at] != tag:
+            at -= 1
+        self.close_from(at)
 
     def handle_data(self, data: str) -> None:
         if self.hidden_at is None:
@@ -114,12 +177,23 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return smooth >= smooth.mean() * (1 - 1e-9)
 
 
+def parsed(html: str) -> _Lines:
+    """The lines of a page; what holds its main, or its only articles, is not left out."""
+    parser = _Lines()
+    for _ in range(2):
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        spared = parser.around["main"] | (set() if "article" in parser.shown else parser.around["article"])
+        if not spared or parser.spared:
+            break
+        parser = _Lines(frozenset(spared))
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for null, empty or textless pages."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser = parsed(html or "")
     lines = parser.lines
     if not lines:
         return ""
