@@ -38,6 +38,16 @@ def test_densest_region_without_article_mark():
     assert main_text(page) == "\n".join(["A paragraph of running text that goes on for a while.", "Short."] * 5)
 
 
+def test_lead_in_its_own_region_and_sibling_articles_stay():
+    lead, body = "A lead paragraph that says what the story is about.", ["A paragraph of running text that goes on for a while."] * 20
+    links = "".join(f"<a href=x>{i}</a> " for i in range(30))
+    parts = f"<div>{lead}</div><div>{''.join(f'<p>{p}</p>' for p in body)}</div>"
+    assert main_text(f"<body><div>{links}</div><div>{parts}</div></body>") == "\n".join([lead, *body])
+    assert main_text(f"<body>{links}<article>{lead}</article><article>{body[0] * 5}</article><article>Short.</article></body>") == "\n".join(
+        [lead, body[0] * 5, "Short."]
+    )
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p></p>", ""), ("just text", "just text"), ("<article><p>cut &am", "cut &am")])
 def test_odd_pages(page, text):
     assert main_text(page) == text

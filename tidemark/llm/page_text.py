@@ -3,8 +3,9 @@
 A streaming parser turns a page into lines, one per block element, and leaves
 out what is marked as menu, advert, notice, comment and the like.  A line's
 ratio of characters to tags, smoothed over its neighbours, tells running text
-from furniture.  The lines above the threshold point to the page region that
-holds the article; all of that region's lines are its text, short ones too.
+from furniture.  Articles that a page marks are its text, in page order.  On
+other pages the lines above the threshold point to the smallest region that
+holds all of them; all of that region's lines are the text, short ones too.
 """
 
 from __future__ import annotations
@@ -52,8 +53,6 @@ ENDED_BY = {
 }
 REGIONS = frozenset("article body div html main section table td".split())
 ARTICLES = frozenset(("article", "main"))
-#: A region holds the article when it has this share of the dense text.
-SHARE = 0.9
 
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _WORDS = re.compile(r"[a-z]+")
@@ -170,11 +169,11 @@ class _Lines(HTMLParser):
 
 
 def dense(ratios: np.ndarray) -> np.ndarray:
-    """Which lines have a smoothed text-to-tag ratio of at least the mean."""
+    """Which lines have a text-to-tag ratio, smoothed and their own, of at least half the smoothed mean."""
     offsets = np.arange(-2, 3)
     weights = np.exp(-(offsets**2) / 2)
     smooth = np.convolve(ratios, weights, "full")[2:-2] / np.convolve(np.ones(len(ratios)), weights, "full")[2:-2]
-    return smooth >= smooth.mean() * (1 - 1e-9)
+    return np.minimum(smooth, ratios) >= smooth.mean() / 2
 
 
 def parsed(html: str) -> _Lines:
@@ -199,16 +198,12 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines])
     chosen = dense(sizes / np.array([max(tags, 1) for _, tags, _ in lines]))
-    held: dict[int, int] = {}
-    for (_, _, regions), size, is_dense in zip(lines, sizes.tolist(), chosen.tolist()):
-        for region in regions if is_dense else ():
-            held[region] = held.get(region, 0) + size
-    articles = {r: n for r, n in held.items() if r in parser.articles}
-    if articles:
-        region = min(r for r, n in articles.items() if n == max(articles.values()))
-    else:
-        region = max((r for r, n in held.items() if n >= SHARE * sizes[chosen].sum()), default=None)
-    return "\n".join(text for text, _, regions in lines if region is None or region in regions)
+    around = [set(regions) for (_, _, regions), is_dense in zip(lines, chosen.tolist()) if is_dense]
+    wanted = parser.articles
+    if all(wanted.isdisjoint(regions) for regions in around):
+        shared = set.intersection(*around) if around else set()
+        wanted = {max(shared)} if shared else set()
+    return "\n".join(text for text, _, regions in lines if not wanted or not wanted.isdisjoint(regions))
 
 
 def extracted(html: Column) -> Column:
