@@ -40,6 +40,13 @@ def test_probabilities_of_a_context_sum_to_one(make_docs):
         assert sum(seen) + back_off[context] * model.totals.new_word == pytest.approx(1, abs=0.03)
 
 
+def test_rare_words_are_contexts_too(make_docs):
+    rows = [(i, f"rare{i} follower{i} " + "common " * 20) for i in range(50)] * 2
+    asked = [(1, "rare7 follower7"), (2, "rare7 follower8")]
+    found = {r.doc_id: r.score for r in LanguageModel(make_docs(rows)).scores(make_docs(asked)).collect()}
+    assert found[1] > found[2] + 0.5
+
+
 def test_tables_stay_within_customers():
     customers = np.array([1, 2, 5, 63, 64, 65, 5000, 10_000_000])
     for weight in (1e-9, 1.0, 1e9):

@@ -1,16 +1,14 @@
 """A hierarchical Pitman-Yor language model over words, trained and applied with Spark.
 
-A word is drawn in the restaurant of its context: the last common word before
-it in the text, or none.  All context restaurants share one parent, whose own
-base is uniform over the known words and one unknown word.  The seating
-(tables per word and restaurant) is sampled by Gibbs sweeps: a word's
-customers in one restaurant leave and sit down again one after another, given
-all other seats.  Predictive probabilities are averaged over sweeps.
-
-All seats of one word are in one row, so sweeps need no shuffle; only the
-table totals of the restaurants, one number each, travel to the driver between
-passes.  Texts are scored in two parts: very frequent words
-against a small shipped table, all others by a join.
+A word is drawn in the restaurant of its context, the word before it; the first
+word of a text follows the end of another.  All context restaurants share one
+parent, whose own base is uniform over the known words and one unknown word.
+The seating (tables per word and restaurant) is drawn anew in each pass, given
+the totals of the pass before, and averaged over several draws.
+
+Pairs of words, words and restaurants are tables of their own that are joined
+in each pass.  To score texts, each different pair in them gets its probability
+first; then one join brings it to every place where the pair stands.
 """
 
 from __future__ import annotations
@@ -20,20 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import byte_groups, hashed_words
 from tidemark.sources.tables import materialize
 
-#: A context is a word seen at least this many times the square root of the number of all words.
-#: So their number grows with the text but stays below that root, which the driver can hold.
-CONTEXT_ROOTS = 1.0
-#: Words with at least this share, the most frequent first, are scored without a join
-#: as long as they were seen in no more than so many contexts together.
-FREQUENT_SHARE, FREQUENT_PAIRS = 1 / 100_000, 4_000_000
-#: Passes that settle the table totals; sweeps per pass, and how many of them come before the averages.
-PASSES, SWEEPS, SETTLING = 2, 6, 2
+#: Passes that settle the table totals, and draws averaged in each.
+PASSES, DRAWS = 3, 4
 STRENGTH = 1.0
 #: The token that ends every text.
 END = np.uint64(0x5BF0A8B145769DE5)
@@ -53,14 +45,12 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found, text
 
 
-def contexts_of(found: np.ndarray, text: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """For each token, 1 + the place in sorted ``common`` of the last common word before it in its text; else 0."""
-    if not len(common) or not len(found):
-        return np.zeros(len(found), dtype=np.int64)
-    place = np.minimum(np.searchsorted(common, found), len(common) - 1)
-    at = np.where(common[place] == found, np.arange(len(found)), -1)
-    last = np.r_[-1, np.maximum.accumulate(at)[:-1]]
-    return np.where((last >= 0) & (text[last] == text), place[last] + 1, 0)
+def pairs_of(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the one before it (the end token for the first of a text), and a hash of both."""
+    context = np.r_[END, found[:-1]] if len(found) else found
+    mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + found
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return context, mixed ^ (mixed >> np.uint64(32))
 
 
 def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -82,81 +72,45 @@ def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np
     return tables
 
 
-@dataclass
-class Totals:
-    """Sizes that all words share: of the training text, the restaurants and their tables."""
-
-    words: int
-    types: int
-    customers: np.ndarray
-    tables: np.ndarray
-    root_tables: float
-    discount: float
-    root_discount: float
+def _drawn(customers: Column, fresh: Column, discount: float) -> Column:
+    """Average number of tables over several seatings."""
 
-    @property
-    def new_word(self) -> float:
-        """What the parent gives the unknown word, and each known one at least."""
-        open_ = STRENGTH + self.root_discount * self.root_tables
-        return open_ / (STRENGTH + self.tables.sum()) / (self.types + 1)
+    @F.pandas_udf("double")
+    def draw(n: pd.Series, weight: pd.Series) -> pd.Series:
+        n, weight = n.to_numpy(), weight.to_numpy()
+        random, tables = np.random.default_rng(len(n) + int(n.sum())), np.minimum(n, 1).astype(float)
+        several = np.flatnonzero(n > 1)
+        if len(several):
+            tables[several] = sum(seated(n[several], weight[several], discount, random) for _ in range(DRAWS)) / DRAWS
+        return pd.Series(tables)
 
-    @property
-    def back_off(self) -> np.ndarray:
-        """Per context, the share of its probability that comes from the parent."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
+    return draw(customers, fresh)
 
-    def sampled(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
-        """Sweeps over some words (pairs of word number and context with ``n`` customers each).
 
-        Returns averages: the parent's probability per word, the probability
-        and tables per pair, and the parent's tables per word.
-        """
-        random, count = np.random.default_rng(seed), int(word.max()) + 1
-        tables, averages = np.ones(len(n), dtype=np.int64), None
-        parent_open = (STRENGTH + self.root_discount * self.root_tables) / (self.types + 1)
-        for sweep in range(SWEEPS):
-            sent = np.bincount(word, tables, count).astype(np.int64)
-            root_tables = seated(sent, np.full(count, parent_open), self.root_discount, random)
-            root = (sent - self.root_discount * root_tables) / (STRENGTH + self.tables.sum()) + self.new_word
-            fresh = (STRENGTH + self.discount * self.tables[context]) * root[word]
-            tables = seated(n, fresh, self.discount, random)
-            own = (n - self.discount * tables) / (STRENGTH + self.customers[context])
-            if sweep >= SETTLING:
-                state = (root, own + self.back_off[context] * root[word], tables, root_tables)
-                averages = state if averages is None else tuple(a + s for a, s in zip(averages, state))
-        return tuple(a / (SWEEPS - SETTLING) for a in averages)
-
-
-def _counted(docs: DataFrame, common: np.ndarray | None) -> DataFrame:
-    """Occurrences ``n`` of each word, and with ``common`` of each (word, context)."""
+def _counted(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each word after each context, with the hash ``pair`` of both."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
 
         def summed() -> pd.DataFrame:
-            rows = np.concatenate(held, axis=1)
+            found = np.concatenate(held)
             held.clear()
-            order = np.lexsort(rows[::-1])
-            rows = rows[:, order]
-            first = np.flatnonzero(np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)])
-            sizes = np.diff(np.r_[first, rows.shape[1]])
-            columns = {"word": rows[0, first], "context": rows[-1, first] if common is not None else 0, "n": sizes}
-            return pd.DataFrame(columns)
+            context, pair = pairs_of(found)
+            _, first, sizes = np.unique(pair, return_index=True, return_counts=True)
+            columns = {"pair": pair[first], "word": found[first], "context": context[first]}
+            return pd.DataFrame({k: v.view(np.int64) for k, v in columns.items()} | {"n": sizes})
 
         for batch in batches:
             for _, texts in byte_groups(batch["text"].tolist()):
-                found, text = tokens(texts)
-                rows = [found.view(np.int64)]
-                if common is not None:
-                    rows.append(contexts_of(found, text, common))
-                held.append(np.stack(rows))
-                if sum(h.shape[1] for h in held) > _HELD:
+                held.append(tokens(texts)[0])
+                if sum(map(len, held)) > _HELD:
                     yield summed()
         if held:
             yield summed()
 
-    counts = docs.select("text").mapInPandas(count, "word long, context int, n long")
-    return counts.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInPandas(count, "pair long, word long, context long, n long")
+    return counts.groupBy("pair", "word", "context").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> float:
@@ -165,54 +119,76 @@ def _discount(counts: DataFrame) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
 
+@dataclass
+class Totals:
+    """Sizes that all words share, and ``rooms``: customers, tables and the parent's ``share`` of each context."""
+
+    words: int
+    types: int
+    tables: float
+    root_tables: float
+    root_discount: float
+    rooms: DataFrame
+
+    @property
+    def new_word(self) -> float:
+        """What the parent gives the unknown word, and each known one at least."""
+        open_ = STRENGTH + self.root_discount * self.root_tables
+        return open_ / (STRENGTH + self.tables) / (self.types + 1)
+
+    @property
+    def back_off(self) -> np.ndarray:
+        """The parent's share per context, in the order of contexts; for models that fit into memory."""
+        return np.array([r.share for r in self.rooms.orderBy("context").select("share").collect()])
+
+
 class LanguageModel:
     """The model learned from the texts of ``docs``; null texts count as empty.
 
-    ``words`` has a row per known word: its count ``n``, the parent's
-    probability ``root`` and, for contexts it was seen in, its probability.
+    ``pairs`` has the probability ``odds`` of each word in each context it was
+    seen in, ``roots`` each word's count ``n`` and probability ``root`` in the
+    parent.
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        by_word = materialize(_counted(docs, None), "word-counts")
-        words, types = by_word.agg(F.sum("n"), F.count("*")).first()
-        words = words or 0
-        end = int(np.array([END]).view(np.int64)[0])
-        frequent = by_word.where((F.col("n") >= F.lit(CONTEXT_ROOTS * words**0.5)) & (F.col("word") != end)).select("word").collect()
-        self.common = np.sort(np.array([r.word for r in frequent], dtype=np.int64).view(np.uint64))
-        pairs = _counted(docs, self.common)
-        dishes = materialize(
-            pairs.groupBy("word").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"), F.sum("n").alias("n")),
-            "dishes",
-        )
-        flat = dishes.select(F.explode(F.arrays_zip("contexts", "counts")).alias("p")).select("p.contexts", F.col("p.counts").alias("n"))
-        customers, kinds = np.zeros(len(self.common) + 1), np.zeros(len(self.common) + 1)
-        for r in flat.groupBy("contexts").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-            customers[r.contexts], kinds[r.contexts] = r.n, r.kinds
-        totals = Totals(words, types, customers, kinds, float(types), _discount(flat), _discount(by_word))
+        pairs = materialize(_counted(docs).withColumn("tables", F.lit(1.0)), "word-pairs")
+        self.discount = _discount(pairs)
+        self._total(pairs)
         for _ in range(PASSES):
-            tables = self._swept(dishes, totals, "context int, tables double", _table_totals)
-            new = np.zeros(len(customers))
-            for r in tables.groupBy("context").agg(F.sum("tables").alias("tables")).collect():
-                if r.context < 0:
-                    totals.root_tables = r.tables
-                else:
-                    new[r.context] = r.tables
-            totals.tables = new
-        self.totals = totals
-        columns = "word long, n long, root double, contexts array<int>, odds array<double>"
-        self.words = materialize(self._swept(dishes, totals, columns, _word_rows), "language-model")
-
-    @staticmethod
-    def _swept(dishes: DataFrame, totals: Totals, columns: str, result) -> DataFrame:
-        def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    word = np.repeat(np.arange(len(batch)), batch["contexts"].str.len())
-                    context, n = np.concatenate(batch["contexts"].tolist()), np.concatenate(batch["counts"].tolist())
-                    seed = int(batch["word"].iloc[0]) & 0x7FFFFFFF
-                    yield result(batch, word, context, totals.sampled(word, context, n, seed))
+            fresh = (STRENGTH + self.discount * F.col("room_tables")) * F.col("root")
+            drawn = self._seats(pairs).select("pair", "word", "context", "n", _drawn(F.col("n"), fresh, self.discount).alias("tables"))
+            pairs = materialize(drawn, "word-pairs")
+            self._total(pairs)
+        own = (F.col("n") - self.discount * F.col("tables")) / (STRENGTH + F.col("customers"))
+        odds = own + F.col("share") * F.col("root")
+        self.pairs = materialize(self._seats(pairs).select("pair", "word", "context", odds.alias("odds")), "language-model")
+
+    def _total(self, pairs: DataFrame) -> None:
+        """Sums up the seats of ``pairs`` by context and by word."""
+        rooms = pairs.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("room_tables"))
+        share = (STRENGTH + self.discount * F.col("room_tables")) / (STRENGTH + F.col("customers"))
+        rooms = materialize(rooms.withColumn("share", share), "contexts")
+        words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("sent")), "words")
+        total, types, tables = words.agg(F.sum("n"), F.count("*"), F.sum("sent")).first()
+        discount = _discount(words)
+        before = self.totals.root_tables if hasattr(self, "totals") else float(types)
+        fresh = F.lit((STRENGTH + discount * before) / (types + 1))
+        words = materialize(words.withColumn("root_tables", _drawn(F.ceil("sent"), fresh, discount)), "words")
+        root_tables = words.agg(F.sum("root_tables")).first()[0]
+        self.totals = Totals(total or 0, types, tables or 0.0, root_tables or 0.0, discount, rooms)
+        root = (F.col("sent") - discount * F.col("root_tables")) / (STRENGTH + self.totals.tables) + self.totals.new_word
+        self.roots = words.select("word", F.col("n").alias("word_n"), root.alias("root"))
+
+    def _seats(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with what is known of their words and contexts, null where nothing is."""
+        return pairs.join(self.roots, "word", "left").join(self.totals.rooms, "context", "left")
 
-        return dishes.mapInPandas(sweep, columns)
+    @property
+    def words(self) -> DataFrame:
+        """Per word its ``root`` and, for the contexts it was seen in, their places in ``totals.back_off`` and its ``odds``; for small models."""
+        places = self.totals.rooms.select("context", (F.row_number().over(Window.orderBy("context")) - 1).alias("place"))
+        seen = self.pairs.join(places, "context").groupBy("word").agg(F.collect_list(F.struct("place", "odds")).alias("seen"))
+        return self.roots.join(seen, "word").select("word", F.col("word_n").alias("n"), "root", F.col("seen.place").alias("contexts"), "seen.odds")
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
@@ -222,89 +198,29 @@ class LanguageModel:
         doc_id (null is one too) are scored as one text each but returned as
         their mean.  Other columns are ignored.
         """
-        totals, common, back_off = self.totals, self.common, np.log10(self.totals.back_off)
-        width, base_of = len(common) + 1, float(np.log10(totals.words + totals.types + 1))
-        shipped, pairs = [], 0
-        for r in self.words.where(F.col("n") >= F.lit(totals.words * FREQUENT_SHARE)).orderBy(F.desc("n"), "word").toLocalIterator():
-            pairs += len(r.contexts)
-            if pairs > FREQUENT_PAIRS:
-                break
-            shipped.append((r.word, r.n, r.root, np.array(r.contexts), np.array(r.odds)))
-        shipped.sort(key=lambda row: row[0])
-        word = np.array([row[0] for row in shipped], dtype=np.int64)
-        n, root = (np.array([row[i] for row in shipped], dtype=float) for i in (1, 2))
-        keys = np.concatenate([np.zeros(0, dtype=np.int64), *[row[3] + i * width for i, row in enumerate(shipped)]])
-        odds = np.concatenate([np.zeros(0), *[row[4] for row in shipped]])[np.argsort(keys)]
-        keys = np.sort(keys)
-
-        def split(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-            found, text = tokens(texts)
-            context, found = contexts_of(found, text, common), found.view(np.int64)
-            at = np.minimum(np.searchsorted(word, found), max(len(word) - 1, 0))
-            return found, text, context, at, (word[at] == found) if len(word) else np.zeros(len(found), dtype=bool)
-
-        def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for first, texts in byte_groups(batch["text"].tolist()):
-                    _, text, context, at, here = split(texts)
-                    size = np.bincount(text, minlength=len(texts))
-                    text, context, at = text[here], context[here], at[here]
-                    key = at * width + context
-                    place = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                    seen = keys[place] == key
-                    score = np.where(seen, np.log10(odds[place]), back_off[context] + np.log10(root[at]))
-                    sums = lambda x: np.bincount(text, x, len(texts))
-                    yield pd.DataFrame(
-                        {
-                            "doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(),
-                            "tokens": size,
-                            "known": np.bincount(text, minlength=len(texts)),
-                            "base": sums(np.log10(n[at] + 1)) - size * base_of,
-                            "score": sums(score),
-                        }
-                    )
-
-        def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+        def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for first, texts in byte_groups(batch["text"].tolist()):
-                    found, text, context, _, here = split(texts)
-                    doc = batch["doc_id"].iloc[first : first + len(texts)].to_numpy()
-                    yield pd.DataFrame({"doc_id": doc[text[~here]], "word": found[~here], "context": context[~here]})
+                    found, text = tokens(texts)
+                    doc = batch["doc_id"].iloc[first : first + len(texts)].array
+                    yield pd.DataFrame({"doc_id": doc.take(text), "pair": pairs_of(found)[1].view(np.int64)})
 
         rows = docs.select(F.col("doc_id").cast("long"), "text")
-        part = rows.mapInPandas(frequent, "doc_id long, tokens long, known long, base double, score double")
-        part = part.groupBy("doc_id").agg(F.count("*").alias("copies"), *[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")])
-        rare = rows.mapInPandas(others, "doc_id long, word long, context int").join(self.words, "word", "left")
-        shares = F.split(F.lit(",".join(map(repr, back_off.tolist()))), ",").cast("array<double>")
-        parent = F.get(shares, "context") + F.log10(F.coalesce("root", F.lit(totals.new_word)))
-        own = F.get("odds", F.array_position("contexts", F.col("context")).cast("int") - 1)
-        rare = rare.select(
-            "doc_id", F.col("n").isNotNull().cast("long").alias("known"), F.log10(F.coalesce("n", F.lit(0)) + 1).alias("base"), F.coalesce(F.log10(own), parent).alias("score")
-        )
-        rare = rare.groupBy("doc_id").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
-        joined = part.join(rare.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
-        total = lambda c: (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))) / F.col("copies")
-        return joined.select(
+        asked = self._seats(_counted(docs).drop("n")).join(self.pairs.select("pair", "odds"), "pair", "left")
+        parent = F.coalesce("share", F.lit(1.0)) * F.coalesce("root", F.lit(self.totals.new_word))
+        base = F.log10(F.coalesce("word_n", F.lit(0)) + 1) - float(np.log10(self.totals.words + self.totals.types + 1))
+        known = F.col("word_n").isNotNull().cast("long")
+        odds = asked.select("pair", known.alias("known"), base.alias("base"), F.log10(F.coalesce("odds", parent)).alias("score"))
+        found = rows.mapInPandas(places, "doc_id long, pair long").join(materialize(odds, "pair-scores"), "pair")
+        sums = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("tokens"), *[F.sum(c).alias(c) for c in ("known", "base", "score")])
+        copies = rows.groupBy("doc_id").agg(F.count("*").alias("copies"))
+        mean = lambda c: F.col(c) / F.col("copies")
+        return copies.join(sums, F.col("doc_id").eqNullSafe(F.col("id"))).select(
             "doc_id",
             F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
-            (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-            total("known").cast("long").alias("n_known"),
-            total("base").alias("base_score"),
-            total("score").alias("score"),
+            mean("tokens").cast("long").alias("n_tokens"),
+            mean("known").cast("long").alias("n_known"),
+            mean("base").alias("base_score"),
+            mean("score").alias("score"),
         ).drop("copy")
-
-
-def _table_totals(batch: pd.DataFrame, word: np.ndarray, context: np.ndarray, state: tuple[np.ndarray, ...]) -> pd.DataFrame:
-    """Tables per context in a batch of words, and the parent's as context -1."""
-    _, _, tables, root_tables = state
-    sums = np.bincount(context, tables)
-    return pd.DataFrame({"context": np.arange(-1, len(sums)), "tables": np.r_[root_tables.sum(), sums]})
-
-
-def _word_rows(batch: pd.DataFrame, word: np.ndarray, context: np.ndarray, state: tuple[np.ndarray, ...]) -> pd.DataFrame:
-    """The averaged probabilities of a batch of words."""
-    root, odds, _, _ = state
-    borders = np.cumsum(np.bincount(word))[:-1]
-    return pd.DataFrame(
-        {"word": batch["word"], "n": batch["n"], "root": root, "contexts": batch["contexts"], "odds": np.split(odds, borders)}
-    )
