@@ -7,8 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import encoding, exact_copies, language_model, mixing, near_copies, page_text, repeated_lines, toxicity, vectors
-from tidemark.sources.tables import read_table
+from tidemark.llm import (
+    alignment,
+    encoding,
+    exact_copies,
+    language_model,
+    mixing,
+    near_copies,
+    page_text,
+    repeated_lines,
+    secret_scan,
+    source_terms,
+    toxicity,
+    vectors,
+)
+from tidemark.sources.tables import new_run_dir, read_table
 
 #: Texts that score at least this much count as toxic.
 TOXIC_FROM = 0.7
@@ -95,6 +108,42 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in the words they use, and the 50 most typical words of each source."""
+    return source_terms.SourceTerms(read_table(spark, folder, "documents"), min_docs=30).report(top=50)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the sentence-piece tokenizer in TOKENIZER_DIR line up in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = alignment.TokenAlignment(*files).aligned(read_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        F.col("n_left").alias("n_a"),
+        F.col("n_right").alias("n_b"),
+        "n_groups",
+        F.col("n_groups").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, by a scan that starts a new ledger."""
+    ledger = secret_scan.Ledger(spark, new_run_dir(spark, "secrets"))
+    found = ledger.scan(read_table(spark, folder, "documents"), key="doc_id")
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    of_kind = lambda kind: F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["stop"])), ",")
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(F.filter("found", lambda f: f["kind"].isin(kinds))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: ``docs`` without those that the classifier calls toxic."""
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
