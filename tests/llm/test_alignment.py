@@ -5,7 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidemark.llm.alignment import Aligner, TokenAlignment, common_ends
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from tidemark.llm.alignment import Aligner, TokenAlignment, common_ends, with_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 FILES = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -29,9 +32,16 @@ def aligner():
     return Aligner(alignment.left, alignment.right)
 
 
-def whole(aligner, text):
-    """Groups and linked pairs of a text that is tokenized in one piece."""
-    left, right = aligner.left.encode(f" {text}", add_special_tokens=False).ids, aligner.right.encode(text)
+@pytest.fixture(scope="module")
+def libraries():
+    left, right = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    left.encode_special_tokens = True
+    return left, right
+
+
+def whole(aligner, libraries, text):
+    """Groups and linked pairs of a text that the tokenizers' own libraries encode in one piece."""
+    left, right = libraries[0].encode(f" {text}", add_special_tokens=False).ids, libraries[1].encode(text)
     ends = []
     for ids, names in ((left, aligner.left_bytes), (right, aligner.right_bytes)):
         parts = [names[i] for i in ids]
@@ -50,22 +60,22 @@ def whole(aligner, text):
 @needs_files
 @settings(max_examples=500, deadline=None)
 @given(parts=st.lists(st.sampled_from(PARTS) | st.text(st.characters(max_codepoint=0x24F), max_size=5), max_size=16))
-def test_chunks_add_up_to_the_whole_text(aligner, parts):
+def test_chunks_add_up_to_the_whole_text(aligner, libraries, parts):
     text = "".join(parts)
-    n_left, n_right, groups, _ = whole(aligner, text)
-    assert aligner.aligned(text) == (n_left, n_right, len(groups), 0, 0, ";".join(groups))
+    n_left, n_right, groups, _ = whole(aligner, libraries, text)
+    assert aligner.aligned(text)[:4] == (n_left, n_right, len(groups), ";".join(groups))
 
 
 @needs_files
-def test_counts_over_all_documents(aligner, make_docs):
+def test_counts_over_all_documents(aligner, libraries, make_docs):
     texts = ["the cat sat on the mat", "The unbelievable cats", "", None, "the the ▁ the", "a\r\nb  the", "the cat sat on the mat", "x" * 5000]
-    expected, counts = [whole(aligner, t or "") for t in texts], Counter()
+    expected, counts = [whole(aligner, libraries, t or "") for t in texts], Counter()
     for *_, pairs in expected:
         counts.update(pairs)
     top = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
     docs = make_docs(list(enumerate(texts)))
-    found = {r.doc_id: tuple(r)[1:] for r in TokenAlignment(*FILES).aligned(docs).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in with_counts(TokenAlignment(*FILES).aligned(docs)).collect()}
     for i, (n_left, n_right, groups, pairs) in enumerate(expected):
         best = sum(counts[p] == top[p[1]] for p in pairs)
-        assert found[i] == (n_left, n_right, len(groups), best, sum(counts[p] for p in pairs), ";".join(groups))
-    assert TokenAlignment(*FILES).aligned(docs.limit(0)).count() == 0
+        assert found[i] == (n_left, n_right, len(groups), ";".join(groups), best, sum(counts[p] for p in pairs))
+    assert with_counts(TokenAlignment(*FILES).aligned(docs.limit(0))).count() == 0

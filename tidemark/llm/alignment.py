@@ -9,25 +9,27 @@ those it has seen.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tidemark.llm.encoding import byte_letters
 
 #: White space and the text behind it. Only a space or a line feed begins a chunk: pieces may hold other white space.
 _CHUNK = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
 #: Chunks a worker remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
+#: How byte-level tokenizers split a text before they merge.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of result that a worker gathers before it hands them over.
 _GATHERED = 16_000_000
 
@@ -53,103 +55,63 @@ def common_ends(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     return shared
 
 
-def _ends(tokens: list[bytes]) -> list[int]:
-    return np.cumsum([len(t) for t in tokens]).tolist()
-
-
 class Aligner:
-    """Tokenizes and aligns texts; ``counts`` (pair -> occurrences, and whether none of the right id is more frequent) is optional."""
+    """Tokenizes texts by both tokenizers, given as the contents of their files, and aligns the tokens."""
 
-    def __init__(self, byte_level: str, pieces: bytes, counts: dict[int, tuple[int, bool]] | None = None) -> None:
-        self.left, self.right = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.left.encode_special_tokens = True
-        self.left.no_truncation()
-        self.left.no_padding()
+    def __init__(self, byte_level: str, pieces: bytes) -> None:
         byte = {letter: b for b, letter in enumerate(byte_letters())}
-        vocabulary = self.left.get_vocab(with_added_tokens=False)
-        self.left_bytes = {i: bytes(byte[c] for c in token) for token, i in vocabulary.items() if set(token) <= byte.keys()}
+        ids = json.loads(byte_level)["model"]["vocab"]
+        ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if set(token) <= byte.keys()}
+        self.left = tiktoken.Encoding("left", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.right = SentencePieceProcessor(model_proto=pieces)
+        self.left_bytes = {i: token for token, i in ranks.items()}
         self.right_bytes = [self._piece_bytes(i) for i in range(self.right.vocab_size())]
-        self.counts = counts
-        self._forget()
+        self.space = self.right.piece_to_id("▁")
+        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
+        self.broken = False
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.right.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.figures: list[tuple[int, int, int, int, int]] = []
-        self.groups: list[str] = []
-        self.pairs: list[list[int]] = []
-        self.broken: set[str] = set()
-
-    def tokens(self, chunk: str) -> tuple[list[int], list[int]]:
-        """Ids of a chunk by both tokenizers; the right one puts a space before every text, which stands for the chunk's own."""
-        if chunk == " ":
-            right = [self.right.piece_to_id("▁")]
-        else:
-            right = self.right.encode(chunk[1:]) if chunk[0] == " " else self.right.encode(chunk)[1:]
-        return self.left.encode(chunk, add_special_tokens=False).ids, right
-
-    def _learn(self, chunk: str) -> None:
-        left, right = self.tokens(chunk)
-        left_bytes, right_bytes = [self.left_bytes[i] for i in left], [self.right_bytes[i] for i in right]
-        if not b"".join(left_bytes) == b"".join(right_bytes) == chunk.encode():
-            self.broken.add(chunk)
-        shared = common_ends(_ends(left_bytes), _ends(right_bytes))
-        groups, i, j = [], 0, 0
-        for a, b in shared:
-            groups.append(f"{','.join(map(str, left[i : a + 1]))}|{','.join(map(str, right[j : b + 1]))}")
-            i, j = a + 1, b + 1
-        pairs = [left[a] << 32 | right[b] for a, b in shared]
-        found = [self.counts.get(p, (0, False)) for p in pairs] if self.counts is not None else []
-        self.known[chunk] = len(self.groups)
-        self.figures.append((len(left), len(right), len(shared), sum(best for _, best in found), sum(n for n, _ in found)))
-        self.groups.append(";".join(groups))
-        self.pairs.append(pairs if self.counts is None else [])
-
-    def chunks(self, text: str | None) -> list[int]:
-        """Numbers of a text's chunks, none if the text is empty or a tokenizer does not give back its bytes."""
-        found = _CHUNK.findall(f" {text}") if text else []
-        for chunk in set(found).difference(self.known):
-            self._learn(chunk)
-        if self.broken and not self.broken.isdisjoint(found):
-            return []
-        known = self.known
-        return [known[c] for c in found]
-
-    def tidy(self) -> None:
-        """Starts afresh when too many chunks are known; their numbers then change."""
-        if len(self.known) > _REMEMBERED:
-            self._forget()
-
-    def linked(self, texts: list[str | None]) -> Counter:
-        """How often each pair of ids, as one number, ends together in ``texts``."""
-        seen, pairs = Counter(), Counter()
-        for text in texts:
-            seen.update(self.chunks(text))
-        for chunk, n in seen.items():
-            for pair in self.pairs[chunk]:
-                pairs[pair] += n
-        self.tidy()
-        return pairs
-
-    def aligned(self, text: str | None) -> tuple[int, int, int, int, int, str]:
-        """Left ids, right ids, groups, links that are their right id's most frequent, summed counts of links, and the groups."""
-        chunks = self.chunks(text)
-        figures = np.array([self.figures[c] for c in chunks], dtype=np.int64).reshape(-1, 5).sum(axis=0)
-        row = (*figures.tolist(), ";".join([self.groups[c] for c in chunks]))
-        self.tidy()
-        return row
-
+    def _learn(self, chunks: list[str]) -> None:
+        """Remembers what ``chunks`` add to a text: ids by either tokenizer, groups, and the linked pairs; nothing if bytes differ.
 
-@lru_cache(maxsize=1)
-def _pair_aligner(byte_level: str, pieces: bytes) -> Aligner:
-    return Aligner(byte_level, pieces)
+        The sentence-piece model puts a space before every text.  It stands for
+        the chunk's own first space, or is dropped.
+        """
+        spaced = [c[0] == " " for c in chunks]
+        rights = self.right.encode([c[1:] if own else c for c, own in zip(chunks, spaced)], num_threads=1)
+        for chunk, own, right in zip(chunks, spaced, rights):
+            left, right = self.left.encode_ordinary(chunk), (right or [self.space]) if own else right[1:]
+            left_parts, right_parts = [self.left_bytes[i] for i in left], [self.right_bytes[i] for i in right]
+            if not b"".join(left_parts) == b"".join(right_parts) == chunk.encode():
+                self.known[chunk], self.broken = None, True
+                continue
+            groups, pairs, i, j = [], [], 0, 0
+            for a, b in common_ends(list(accumulate(map(len, left_parts))), list(accumulate(map(len, right_parts)))):
+                groups.append(",".join(map(str, left[i : a + 1])) + "|" + ",".join(map(str, right[j : b + 1])))
+                pairs.append(left[a] << 32 | right[b])
+                i, j = a + 1, b + 1
+            self.known[chunk] = len(left), len(right), len(pairs), ";".join(groups), np.array(pairs, dtype=np.int64).tobytes()
+
+    def aligned(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+        """Number of left ids, right ids and groups, the groups, and for each group the pair of ids that ends it."""
+        if len(self.known) > _REMEMBERED:
+            self.known, self.broken = {}, False
+        chunks = _CHUNK.findall(f" {text}") if text else []
+        new = set(chunks).difference(self.known)
+        if new:
+            self._learn(list(new))
+        parts = [self.known[c] for c in chunks]
+        if not parts or self.broken and None in parts:
+            return 0, 0, 0, "", b""
+        left, right, groups, listed, pairs = zip(*parts)
+        return sum(left), sum(right), sum(groups), ";".join(listed), b"".join(pairs)
 
 
 class TokenAlignment:
-    """Alignment of the byte-level tokenizer file ``left`` with the sentence-piece model ``right``.
+    """Alignment of the byte-level BPE in the tokenizer file ``left`` with the sentence-piece model ``right``.
 
     Both encode a space and the text, without special tokens, whose names in a
     text are plain text.  A null or empty text, or one whose bytes a tokenizer
@@ -163,46 +125,68 @@ class TokenAlignment:
         with open(right, "rb") as file:
             self.right = file.read()
 
-    def pair_counts(self, docs: DataFrame) -> DataFrame:
-        """(left, right, n, best): how often two ids end together in all texts, and whether ``right`` has no more frequent partner."""
-        left, right = self.left, self.right
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            aligner = _pair_aligner(left, right)
-            for batch in batches:
-                pairs = aligner.linked(batch["text"].tolist())
-                yield pd.DataFrame({"pair": list(pairs.keys()), "n": list(pairs.values())}, dtype="int64")
-
-        pairs = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        ids = pairs.select(F.shiftright("pair", 32).cast("int").alias("left"), F.expr("int(pair & 4294967295)").alias("right"), "n")
-        return ids.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("right")))
-
     def aligned(self, docs: DataFrame) -> DataFrame:
-        """One row per document (doc_id, text) with its tokens, groups and links.
-
-        ``groups`` lists the ids of each group, as in ``12,7|5;9|8,31``.  Each
-        group ends with one link, a pair of ids that end together; ``n_best``
-        counts those whose left id is the right id's most frequent partner in
-        all of ``docs``, ``count_sum`` adds up how often each pair is linked
-        there.
+        """One row per document (doc_id, text): doc_id, n_left, n_right, n_groups, groups and links.
 
-        One of two linked ids is always the end of the other's bytes, so their
-        number is bounded by the vocabularies, whatever the texts; every worker holds the pairs' counts.
+        ``groups`` lists the ids of each group by both tokenizers, as in
+        ``12,7|5;9|8,31``.  The last two ids of each group end together;
+        ``links`` holds these pairs, eight bytes each.
         """
-        counted = {r.left << 32 | r.right: (r.n, r.best) for r in self.pair_counts(docs).toLocalIterator()}
-        shared = docs.sparkSession.sparkContext.broadcast((self.left, self.right, counted))
+        shared = docs.sparkSession.sparkContext.broadcast((self.left, self.right))
 
         def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             aligner, rows, held = Aligner(*shared.value), [], 0
-            columns = ["doc_id", "n_left", "n_right", "n_groups", "n_best", "count_sum", "groups"]
+            columns = ["doc_id", "n_left", "n_right", "n_groups", "groups", "links"]
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
+                for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     rows.append((doc_id, *aligner.aligned(text)))
-                    held += len(rows[-1][-1])
+                    held += len(rows[-1][-2])
                     if held > _GATHERED:
                         yield pd.DataFrame(rows, columns=columns)
                         rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
-        schema = "doc_id long, n_left long, n_right long, n_groups long, n_best long, count_sum long, groups string"
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(align, schema)
+        return docs.select("doc_id", "text").mapInPandas(
+            align, "doc_id long, n_left long, n_right long, n_groups long, groups string, links binary"
+        )
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """(pair, n, best): how often two ids end together in all documents, and whether the right id has no more frequent partner."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs, n = np.unique(np.frombuffer(b"".join(batch["links"]), dtype=np.int64), return_counts=True)
+            yield pd.DataFrame({"pair": pairs, "n": n})
+
+    pairs = aligned.select("links").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    most = F.max("n").over(Window.partitionBy(F.expr("pair & 4294967295")))
+    return pairs.select("pair", "n", (F.col("n") == most).alias("best"))
+
+
+def with_counts(aligned: DataFrame) -> DataFrame:
+    """Stored rows of ``TokenAlignment.aligned`` with ``n_best`` and ``count_sum`` in place of their links.
+
+    ``n_best`` is the number of links whose left id is the right id's most
+    frequent partner in all documents, ``count_sum`` adds up how often
+    each link's pair is linked there.  Of two linked ids one is always the end
+    of the other's bytes, so the vocabularies bound the number of pairs, however
+    many texts there are; every worker holds the counts of all.
+    """
+    counted = pair_counts(aligned).orderBy("pair").toPandas()
+    shared = aligned.sparkSession.sparkContext.broadcast({c: counted[c].to_numpy() for c in counted})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = shared.value
+        for batch in batches:
+            links = batch.pop("links")
+            place = np.searchsorted(table["pair"], np.frombuffer(b"".join(links), dtype=np.int64))
+            borders = np.cumsum([0, *(len(pairs) // 8 for pairs in links)])
+            for name, values in (("n_best", table["best"]), ("count_sum", table["n"])):
+                sums = np.cumsum(np.r_[0, values[place].astype(np.int64)])
+                batch[name] = sums[borders[1:]] - sums[borders[:-1]]
+            yield batch
+
+    kept = aligned.drop("links")
+    schema = kept.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum")).schema
+    return aligned.select(*kept.columns, "links").mapInPandas(add, schema)

@@ -21,7 +21,7 @@ from tidemark.llm import (
     toxicity,
     vectors,
 )
-from tidemark.sources.tables import new_run_dir, read_table
+from tidemark.sources.tables import materialize, new_run_dir, read_table
 
 #: Texts that score at least this much count as toxic.
 TOXIC_FROM = 0.7
@@ -117,16 +117,10 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of the byte-level and the sentence-piece tokenizer in TOKENIZER_DIR line up in each document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     rows = alignment.TokenAlignment(*files).aligned(read_table(spark, folder, "documents"))
-    return rows.select(
-        "doc_id",
-        F.col("n_left").alias("n_a"),
-        F.col("n_right").alias("n_b"),
-        "n_groups",
-        F.col("n_groups").alias("n_links"),
-        "n_best",
-        "count_sum",
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
-    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counts = [F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", F.col("n_groups").alias("n_links")]
+    stored = materialize(rows.select("doc_id", *counts, digest, "links"), "aligned")
+    return alignment.with_counts(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
