@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -64,8 +65,10 @@ class Aligner:
         ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if set(token) <= byte.keys()}
         self.left = tiktoken.Encoding("left", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.right = SentencePieceProcessor(model_proto=pieces)
-        self.left_bytes = {i: token for token, i in ranks.items()}
+        by_id = {i: token for token, i in ranks.items()}
+        self.left_bytes = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.right_bytes = [self._piece_bytes(i) for i in range(self.right.vocab_size())]
+        self.names = [str(i) for i in range(max(len(self.left_bytes), len(self.right_bytes)))]
         self.space = self.right.piece_to_id("▁")
         self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
         self.broken = False
@@ -82,6 +85,7 @@ class Aligner:
         """
         spaced = [c[0] == " " for c in chunks]
         rights = self.right.encode([c[1:] if own else c for c, own in zip(chunks, spaced)], num_threads=1)
+        names = self.names
         for chunk, own, right in zip(chunks, spaced, rights):
             left, right = self.left.encode_ordinary(chunk), (right or [self.space]) if own else right[1:]
             left_parts, right_parts = [self.left_bytes[i] for i in left], [self.right_bytes[i] for i in right]
@@ -90,10 +94,10 @@ class Aligner:
                 continue
             groups, pairs, i, j = [], [], 0, 0
             for a, b in common_ends(list(accumulate(map(len, left_parts))), list(accumulate(map(len, right_parts)))):
-                groups.append(",".join(map(str, left[i : a + 1])) + "|" + ",".join(map(str, right[j : b + 1])))
+                groups.append(f"{','.join([names[t] for t in left[i : a + 1]])}|{','.join([names[t] for t in right[j : b + 1]])}")
                 pairs.append(left[a] << 32 | right[b])
                 i, j = a + 1, b + 1
-            self.known[chunk] = len(left), len(right), len(pairs), ";".join(groups), np.array(pairs, dtype=np.int64).tobytes()
+            self.known[chunk] = len(left), len(right), len(pairs), ";".join(groups), array("q", pairs).tobytes()
 
     def aligned(self, text: str | None) -> tuple[int, int, int, str, bytes]:
         """Number of left ids, right ids and groups, the groups, and for each group the pair of ids that ends it."""
