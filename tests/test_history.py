@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,12 +15,12 @@ from tidemark.operators.history import (
     build_history,
     change_feed,
     current_order_status,
-    fold_history,
     status_as_of,
     status_update_stream,
 )
 from tidemark.operators.refine import refine
 from tidemark.operators.status import status_at_payments
+from tidemark.streaming import flows
 from fixture_messages import HISTORY, HISTORY_FIRST, envelope_frame
 
 UPDATE_SCHEMA = "order_id string, new_status string, event_time timestamp, topic string, partition int, offset long"
@@ -42,22 +43,26 @@ def test_build_matches_hand_fixture(spark):
     assert _rows(build_history(_updates(spark, (1, 2)))) == sorted(HISTORY, key=repr)
 
 
+def _folded(spark, batches):
+    """The stored history after the pipeline's history fold has taken in ``batches`` one by one."""
+    layout = flows.Layout(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    fold = flows.history_folder(spark, layout)
+    for batch_id, batch in enumerate(batches):
+        fold(batch, batch_id)
+    return layout.read_history()
+
+
 def test_fold_reopens_closed_versions(spark):
-    first = build_history(_updates(spark, (1,)))
-    folded = fold_history(first, _updates(spark, (2,)))
-    assert _rows(folded) == sorted(HISTORY, key=repr)
+    assert _rows(_folded(spark, [_updates(spark, (1,)), _updates(spark, (2,))])) == sorted(HISTORY, key=repr)
 
 
 def test_fold_of_replayed_batch_changes_nothing(spark):
-    full = build_history(_updates(spark, (1, 2)))
-    again = fold_history(full, _updates(spark, (2,)))
-    assert _rows(again) == _rows(full)
+    again = _folded(spark, [_updates(spark, (1, 2)), _updates(spark, (2,))])
+    assert _rows(again) == sorted(HISTORY, key=repr)
 
 
 def test_fold_in_reverse_order(spark):
-    second_first = build_history(_updates(spark, (2,)))
-    folded = fold_history(second_first, _updates(spark, (1,)))
-    assert _rows(folded) == sorted(HISTORY, key=repr)
+    assert _rows(_folded(spark, [_updates(spark, (2,)), _updates(spark, (1,))])) == sorted(HISTORY, key=repr)
 
 
 def test_current_status_and_as_of(spark):
@@ -123,12 +128,22 @@ def _brute_force(rows):
     return sorted(out, key=repr)
 
 
-def test_hot_order_split_into_chunks_matches_brute_force(spark):
+def test_any_number_of_ranges_matches_brute_force(spark):
     rows = _random_updates(7, 600)
     df = spark.createDataFrame(rows, UPDATE_SCHEMA)
     expected = _brute_force(rows)
-    assert _rows(build_history(df)) == expected
-    assert _rows(build_history(df, rows_per_chunk=20)) == expected
+    for ranges in (None, 1, 40):
+        assert _rows(build_history(df, ranges=ranges)) == expected
+
+
+def test_updates_of_one_order_at_one_instant_are_spread(spark):
+    when = dt.datetime(2026, 3, 2)
+    rows = [("HOT", "x", when, "orders.updated", 0, i) for i in range(9000)] + [(f"O{i}", "x", when, "orders.updated", 0, i) for i in range(1000)]
+    history = build_history(spark.createDataFrame(rows, UPDATE_SCHEMA), ranges=10)
+    assert _rows(history) == _brute_force(rows)
+    stored = [f for f in history.inputFiles() if f.endswith(".parquet")]
+    sizes = [r["count"] for r in spark.read.parquet(*stored).groupBy("_range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 2000
 
 
 @settings(max_examples=6, deadline=None)
@@ -139,11 +154,7 @@ def test_any_batching_gives_the_rebuild(spark, seed, cuts):
     rnd.shuffle(rows)
     bounds = sorted({int(c * len(rows)) for c in cuts})
     pieces = [rows[a:b] for a, b in zip([0] + bounds, bounds + [len(rows)])]
-    history = None
-    for piece in pieces:
-        batch = spark.createDataFrame(piece, UPDATE_SCHEMA)
-        history = build_history(batch, rows_per_chunk=10) if history is None else fold_history(history, batch, rows_per_chunk=10)
-        history = spark.createDataFrame(history.collect(), history.schema)
+    history = _folded(spark, [spark.createDataFrame(piece, UPDATE_SCHEMA) for piece in pieces])
     assert _rows(history) == _brute_force(rows)
     opens = {}
     for o, _, _, end in _rows(history):

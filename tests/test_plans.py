@@ -12,12 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_windows_run_per_chunk(spark):
+def test_history_windows_run_per_range(spark):
     rows = [("A", "x", dt.datetime(2026, 3, 2, 0, i), "orders.updated", 0, i) for i in range(30)]
     df = spark.createDataFrame(rows, "order_id string, new_status string, event_time timestamp, topic string, partition int, offset long")
-    plan = _plan(build_history(df, rows_per_chunk=5))
+    plan = _plan(build_history(df, ranges=5))
     windows = [line for line in plan.splitlines() if "Window [lead(" in line]
-    assert windows and all("_chunk" in w for w in windows)
+    assert windows and all("_range" in w and "order_id" not in w.rpartition("], [")[0].rpartition("[")[2] for w in windows)
 
 
 def test_flagship_shuffles_twice_and_prunes_columns(spark, data_dir):

@@ -173,7 +173,7 @@ def test_a_failing_flow_stops_the_others_and_is_reported(spark, pipeline, monkey
     def broken(*args):
         raise ValueError("no aggregates today")
 
-    monkeypatch.setattr(flows, "refresh_gold", broken)
+    monkeypatch.setattr(flows.agg, "event_totals", broken)
     update = flows.start_update(spark, source, layout, {"processingTime": "1 second"})
     with pytest.raises(Exception, match="no aggregates today"):
         update.wait(0.5)
@@ -234,7 +234,7 @@ def test_a_stopped_compaction_or_refresh_changes_nothing(spark, pipeline, monkey
         with pytest.raises(RuntimeError):
             flows.compact_raw(spark, layout)
     with monkeypatch.context() as patched:
-        patched.setattr(flows, "start_history_fold", stop)
+        patched.setitem(flows.FILLED_BY, flows.HISTORY, stop)
         with pytest.raises(RuntimeError):
             flows.full_refresh(spark, layout)
     assert _counts(flows.dataset_counts(spark, layout)) == before
@@ -263,7 +263,84 @@ def test_history_batches_hold_only_changes(spark, pipeline):
     assert len(versions) == 2
     again = status_update_stream(layout.read_silver())
     flows.history_folder(spark, layout)(again, max(versions) + 1)
-    assert spark.read.parquet(f"{base}/{storage.version_name(max(versions) + 1)}").count() == 0
+    assert spark.read.schema(flows.HISTORY_STORED).parquet(f"{base}/{storage.version_name(max(versions) + 1)}").count() == 0
     flows.merge_history(spark, layout, after=1)
     assert storage.complete_versions(spark, f"{layout.gen_path(flows.HISTORY)}/merged") == [max(versions) + 1]
     assert _rows(layout.read_history()) == sorted(HISTORY, key=repr)
+
+
+@pytest.mark.parametrize("step", [flows.SILVER, flows.QUARANTINE, flows.HISTORY, flows.GOLD_TOTALS, "switch", "markers"])
+def test_a_refresh_stopped_at_any_step_leaves_a_working_pipeline(spark, pipeline, monkeypatch, step):
+    source, layout, topics = pipeline
+    before = _counts(flows.run_update(spark, source, layout))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        if step == "switch":
+            patched.setattr(flows.Layout, "switch", stop)
+        elif step == "markers":
+            patched.setattr(storage, "write_marker", stop)
+        else:
+            patched.setitem(flows.FILLED_BY, step, stop)
+        with pytest.raises(RuntimeError):
+            flows.full_refresh(spark, layout)
+    assert _counts(flows.dataset_counts(spark, layout)) == before
+    _drop_batch(spark, topics, 2)
+    counts = _counts(flows.run_update(spark, source, layout))
+    assert counts[flows.SILVER] == 15 and _rows(layout.read_history()) == sorted(HISTORY, key=repr)
+    assert _counts(flows.full_refresh(spark, layout)) == {k: v for k, v in counts.items() if k != flows.RAW}
+    assert set(layout.current().values()) == {2}
+
+
+def _gold(layout):
+    return {name: sorted(map(tuple, rows.collect()), key=repr) for name, rows in layout.read_gold().items()}
+
+
+def test_aggregates_take_in_new_rows_only_and_equal_a_recomputation(spark, pipeline, monkeypatch):
+    source, layout, topics = pipeline
+    flows.run_update(spark, source, layout)
+    taken_in, totals = [], flows.agg.event_totals
+    monkeypatch.setattr(flows.agg, "event_totals", lambda batch: taken_in.append(batch.count()) or totals(batch))
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    flows.run_update(spark, source, layout)
+    assert taken_in == [6]
+    silver = layout.read_silver()
+    whole = (flows.agg.orders_by_region(silver), flows.agg.payments_by_method(silver), flows.agg.event_counts_by_type(silver))
+    expected = dict(zip((flows.GOLD_ORDERS, flows.GOLD_PAYMENTS, flows.GOLD_EVENTS), (sorted(map(tuple, w.collect()), key=repr) for w in whole)))
+    assert _gold(layout) == expected
+    # A batch that comes again, as after a stop before its commit, counts once.
+    last = storage.latest_version(spark, layout.gen_path(flows.GOLD_TOTALS))
+    flows.gold_folder(spark, layout)(silver, last)
+    assert _gold(layout) == expected
+    flows.full_refresh(spark, layout, [flows.GOLD_ORDERS])
+    assert _gold(layout) == expected
+
+
+def test_a_batch_reads_only_the_history_parts_of_its_orders(spark, scratch):
+    schema = "order_id string, new_status string, event_time timestamp, topic string, partition int, offset long"
+    when = F.timestamp_seconds(F.col("id") + 1_700_000_000)
+    many = spark.range(2000).select(
+        F.format_string("O%d", F.col("id") % 1000).alias("order_id"), F.lit("x").alias("new_status"), when.alias("event_time"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+    )
+    layout = flows.Layout(spark, f"{scratch}/tables")
+    fold = flows.history_folder(spark, layout)
+    fold(many, 0)
+    one = spark.createDataFrame([("O7", "late", None, "t", 0, 5000)], schema).withColumn("event_time", F.timestamp_seconds(F.lit(1_700_000_500)))
+    (part,) = [r.part for r in one.select(flows.history_part()).collect()]
+    narrow = layout.read_history(parts=[part])
+    scans = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in scans
+    assert 0 < narrow.count() < 2000 / 20
+    read, history = [], flows.Layout.read_history
+    flows.Layout.read_history = lambda self, **asked: read.append(asked) or history(self, **asked)
+    try:
+        fold(one, 1)
+    finally:
+        flows.Layout.read_history = history
+    assert read[0] == {"before": 1, "parts": [part]}
+    assert layout.read_history().count() == 2001
+    assert layout.read_history().where("order_id = 'O7'").orderBy("event_time").select("new_status").collect() == [("x",), ("late",), ("x",)]

@@ -55,6 +55,32 @@ def event_counts_by_type(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
+def event_totals(events: DataFrame) -> DataFrame:
+    """Unrounded counts and sums of events per type and group, from which the three aggregates above follow.
+
+    The group is the region of a created order and the method of a payment;
+    other types have one group each.  ``merged_totals`` adds up the totals of
+    separate sets of events.
+    """
+    created, paid = F.col("event_type") == F.lit(ORDER_CREATED), F.col("event_type") == F.lit(PAYMENT_AUTHORIZED)
+    group = F.when(created, F.col("region")).when(paid, F.col("payment_method")).alias("group_value")
+    amount = F.when(created, F.col("total_amount")).when(paid, F.col("payment_amount"))
+    return events.groupBy("event_type", group).agg(F.count(F.lit(1)).alias("events"), F.sum(amount).alias("total"))
+
+
+def merged_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The totals of two separate sets of events together."""
+    both = one.unionByName(other).groupBy("event_type", "group_value")
+    return both.agg(F.sum("events").alias("events"), F.sum("total").alias("total"))
+
+
+def group_totals(totals: DataFrame, event_type: str, group: str, count: str, total: str) -> DataFrame:
+    """One type's totals as an aggregate with columns ``group``, ``count`` and ``total``, rounded once."""
+    return of_type(totals, event_type).select(
+        F.col("group_value").alias(group), F.col("events").alias(count), F.round("total", 2).alias(total)
+    )
+
+
 def utc_date(col: str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(F.col(col), F.current_timezone()))

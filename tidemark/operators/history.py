@@ -6,16 +6,16 @@ latest one stays open (``__END_AT`` null).  Bounds are sequence structs, so
 two updates at the same instant keep separate, half-open ranges.
 
 Building the history needs each update's successor within its order.  A
-plain ``lead`` over ``Window.partitionBy(order_id)`` would put every update of
-a hot order into one task, so ``build_history`` cuts hot orders into
-contiguous event-time chunks (see ``tidemark.operators.chunks``).  The
-successor is found inside each chunk, and the last row of a chunk takes the
-first row of the order's next chunk, found on a table with one row per
-(order, chunk).  No task holds more than about one partition's share.
-
-``fold_history`` folds one batch of updates into a stored history: only the
-touched orders' versions from the batch's earliest sequence on are rebuilt,
-so late updates reopen and close exactly the versions they affect.
+window per order would put every update of a hot order into one task, so
+``build_history`` sorts all updates by order and sequence over the whole
+cluster: a task holds one range of that sort, whatever orders lie in it, and
+finds successors there.  Its last update takes the first one of the next
+range, from a table with one row per range.
+
+``changed_versions`` gives what a batch of updates adds to or changes in a
+stored history: only the touched orders' versions from the batch's earliest
+sequence on are rebuilt, so late updates reopen and close exactly the
+versions they affect.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import sequence
 from tidemark.functions.schemas import HISTORY_COLUMNS, ORDER_UPDATED
-from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
-from tidemark.sources.tables import materialize as materialize_frame
+from tidemark.sources.tables import materialize
 
 UPDATE_COLUMNS = ("order_id", "new_status", "event_time", "topic", "partition", "offset")
 
@@ -72,30 +71,26 @@ def collapse_updates(updates: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def build_history(
-    updates: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK, materialize: bool = False
-) -> DataFrame:
+def build_history(updates: DataFrame, key: str = "order_id", ranges: int | None = None) -> DataFrame:
     """Whole history from update rows (batch): the SCD2 rebuild.
 
     ``updates`` needs ``key``, ``new_status``, ``event_time``, ``topic``,
     ``partition`` and ``offset``; rows with a null key or sequence are left
-    out.  Orders with more than ``rows_per_chunk`` updates are cut into
-    chunks.  With ``materialize`` the collapsed updates are written to the
-    shared work folder first, so the expensive input (parsing raw messages,
-    say) runs once for every branch of the plan.
+    out.  The sorted updates are written to the shared work folder, each with
+    the range it lies in (``ranges`` of them, by default as many as there are
+    shuffle partitions), so the input is read once.
     """
+    order = [key, "event_time", "offset"]
     rows = collapse_updates(updates, key)
-    if materialize:
-        rows = materialize_frame(rows, "history-updates")
-    chunked = with_chunks(rows, [key], F.unix_micros("event_time"), rows_per_chunk=rows_per_chunk)
-    seq = sequence()
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("event_time", "offset")
-    local = chunked.withColumn("__START_AT", seq).withColumn("_next", F.lead(seq).over(in_chunk))
-    heads = chunked.groupBy(key, "_chunk").agg(F.min(seq).alias("_head"))
-    next_head = heads.select(
-        key, "_chunk", F.lead("_head").over(Window.partitionBy(key).orderBy("_chunk")).alias("_next_head")
-    )
-    joined = local.join(next_head, [key, "_chunk"], "left")
+    rows = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    rows = materialize(rows.withColumn("_range", F.spark_partition_id()), "sorted-updates")
+    place = F.struct(F.col(key).alias("key"), sequence().alias("seq"))
+    first = rows.groupBy("_range").agg(F.min(place).alias("_first"))
+    borders = first.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_border"))
+    following = F.lead(place).over(Window.partitionBy("_range").orderBy(*order))
+    # One row per range: the table has as many rows as the sort had tasks.
+    joined = rows.withColumn("_next", following).join(F.broadcast(borders), "_range")
+    after = F.coalesce("_next", "_border")
     return joined.select(
         key,
         "new_status",
@@ -103,55 +98,28 @@ def build_history(
         "topic",
         "partition",
         "offset",
-        "__START_AT",
-        F.coalesce("_next", "_next_head").alias("__END_AT"),
+        sequence().alias("__START_AT"),
+        F.when(after["key"] == F.col(key), after["seq"]).alias("__END_AT"),
     )
 
 
-def fold_history(
-    history: DataFrame, batch: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK
-) -> DataFrame:
-    """Stored history with one batch of updates folded in.
+def changed_versions(history: DataFrame, batch: DataFrame, key: str = "order_id", ranges: int | None = None) -> DataFrame:
+    """The versions that a batch of updates adds to or changes in ``history``.
 
-    Versions of orders the batch does not touch, and versions of touched
-    orders that end before the batch's earliest sequence for that order,
-    are kept as they are.  The rest (the version open at that sequence and
-    everything after it) are rebuilt together with the batch, so a late
-    update shortens the version before it.  Folding the same batch again
-    gives the same history.
+    A version is named by order and start; these rows take the place of
+    those of the same name.  ``history`` needs the versions of the batch's
+    orders only.  The version open at an order's earliest update in the batch and all
+    later ones are rebuilt; a batch that comes again changes nothing.
     """
-    marked, affected = _touched(history, batch, key)
-    kept = marked.where(~affected).select(*HISTORY_COLUMNS)
-    return kept.unionByName(_rebuilt(marked.where(affected), batch, key, rows_per_chunk))
-
-
-def changed_versions(
-    history: DataFrame, batch: DataFrame, key: str = "order_id", rows_per_chunk: int = ROWS_PER_CHUNK
-) -> DataFrame:
-    """The versions that folding ``batch`` into ``history`` adds or changes.
-
-    A version is named by order and start; putting these rows in place of
-    those of the same name gives what ``fold_history`` returns.
-    """
-    marked, affected = _touched(history, batch, key)
-    redo = marked.where(affected)
+    new = history_input(batch, key).select(*UPDATE_COLUMNS)
+    touched = new.groupBy(key).agg(F.min(sequence()).alias("_lo"))
+    ends_later = F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo"))
+    redo = history.join(touched, key).where(ends_later)
     same = [c for c in HISTORY_COLUMNS if c not in (key, "__START_AT")]
     old = redo.select(F.col(key).alias("_key"), F.col("__START_AT").alias("_start"), F.struct(*same).alias("_old"))
-    new = _rebuilt(redo, batch, key, rows_per_chunk)
+    rebuilt = build_history(redo.select(*UPDATE_COLUMNS).unionByName(new), key, ranges)
     unchanged = (F.col(key) == F.col("_key")) & (F.col("__START_AT") == F.col("_start")) & F.struct(*same).eqNullSafe(F.col("_old"))
-    return new.join(old, unchanged, "left_anti")
-
-
-def _touched(history: DataFrame, batch: DataFrame, key: str):
-    """``history`` and the condition for versions that a batch's earliest update of their order may change."""
-    touched = history_input(batch, key).groupBy(key).agg(F.min(sequence()).alias("_lo"))
-    ends_later = F.col("__END_AT").isNull() | (F.col("__END_AT") >= F.col("_lo"))
-    return history.join(touched, key, "left"), F.col("_lo").isNotNull() & ends_later
-
-
-def _rebuilt(redo: DataFrame, batch: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
-    new = history_input(batch, key).select(*UPDATE_COLUMNS)
-    return build_history(redo.select(*UPDATE_COLUMNS).unionByName(new), key, rows_per_chunk)
+    return rebuilt.join(old, unchanged, "left_anti")
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def status_history(spark: SparkSession, base: str) -> DataFrame:
     The collapsed updates are written out once, so the messages are parsed once
     however many branches the report's plan has.
     """
-    return hist.build_history(_updates(spark, base), materialize=True)
+    return hist.build_history(_updates(spark, base))
 
 
 # Parsing and cleaning --------------------------------------------------------
@@ -257,8 +257,8 @@ def status_change_feed(spark: SparkSession, base: str) -> DataFrame:
     cols = ["event_type", "order_id", "new_status", "event_time", "topic", "partition", "offset"]
     upd = F.col("event_type") == F.lit("order.updated")
     old_msgs = messages.where(F.col("timestamp") < F.lit(FEED_SNAPSHOT_BEFORE).cast("timestamp"))
-    old = hist.build_history(cleaned_events(old_msgs, where=upd, columns=cols), materialize=True)
-    new = hist.build_history(cleaned_events(messages, where=upd, columns=cols), materialize=True)
+    old = hist.build_history(cleaned_events(old_msgs, where=upd, columns=cols))
+    new = hist.build_history(cleaned_events(messages, where=upd, columns=cols))
     return hist.change_feed(old, new)
 
 
@@ -272,7 +272,7 @@ def status_durations(spark: SparkSession, base: str) -> DataFrame:
 
 def status_dwell_stats(spark: SparkSession, base: str) -> DataFrame:
     history = materialize(status_history(spark, base), "status-history")
-    return st.status_dwell_stats(history, materialize=True)
+    return st.status_dwell_stats(history)
 
 
 def status_at_payment(spark: SparkSession, base: str) -> DataFrame:

@@ -1,12 +1,9 @@
 """Folders of stored datasets: generations, versions and readiness.
 
-A dataset lives under ``<root>/<name>/gen=NNNN``.  A new generation is
-started by a full refresh (derived datasets) or by compaction (the raw
-table); readers use the newest generation that is ready.  Inside a
-generation, ``stream/`` is written by a streaming file sink (readers follow
-its commit log) and ``batch/`` by batch jobs (readers wait for its success
-marker).  Tables rewritten per micro-batch (the status history, keyed
-upserts) keep one complete snapshot per batch under ``v=NNNNNNNNNNNN``.
+A dataset lives under ``<root>/<name>/gen=NNNN``; a full refresh starts a new
+generation.  Inside a generation, ``stream/`` is written by a streaming file
+sink (readers follow its commit log).  What is written per micro-batch lies
+under ``v=NNNNNNNNNNNN``, complete once its success marker is there.
 
 File-system access goes through Hadoop's FileSystem API, so the same code
 works on HDFS, object stores and local disks.
@@ -14,6 +11,8 @@ works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,11 +60,14 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file."""
+    """Create a small new file in one step: it is there with all of its text, or not at all."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -100,9 +102,17 @@ def version_name(n: int) -> str:
     return f"v={n:012d}"
 
 
-def complete_versions(spark: SparkSession, base: str) -> list[int]:
-    """Snapshot versions under ``base`` whose write finished."""
-    return [int(c.split("=")[1]) for c in children(spark, base, "v=") if exists(spark, f"{base}/{c}/_SUCCESS")]
+def complete_versions(spark: SparkSession, base: str, above: int = -1) -> list[int]:
+    """Versions under ``base`` beyond ``above`` whose write finished."""
+    versions = [v for v in (int(c.split("=")[1]) for c in children(spark, base, "v=")) if v > above]
+    return [v for v in versions if exists(spark, f"{base}/{version_name(v)}/_SUCCESS")]
+
+
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """The newest version under ``base`` (below ``before``, if given) whose write finished."""
+    versions = (int(c.split("=")[1]) for c in reversed(children(spark, base, "v=")))
+    finished = (v for v in versions if (before is None or v < before) and exists(spark, f"{base}/{version_name(v)}/_SUCCESS"))
+    return next(finished, None)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

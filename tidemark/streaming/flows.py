@@ -7,15 +7,17 @@ The flows:
 * silver refine: raw table as a stream -> parse and check -> ``silver_order_events``;
 * quarantine: the raw rows the rules reject, with the rules they fail ->
   ``silver_quarantine``, and per batch how many rows failed which rule;
-* gold refresh: batch recomputation of the three aggregates from silver;
+* gold refresh: silver as a stream -> counts and sums of the new rows, added
+  to those so far; the three aggregates are read from the newest ones;
 * history fold: silver as a stream -> ``order.updated`` rows -> the versions
-  they add or change in ``gold_order_status_history``.
+  they add or change in ``gold_order_status_history``, which is stored by a
+  hash of the order, so that a batch reads only the parts its orders are in.
 
 Every streaming flow has its own checkpoint, so a rerun reads only new
 input.  File sinks commit exactly once; other flows write one folder per
-batch id, so a retried batch replaces its own rows.  A table that is rebuilt
-or recomputed is written beside the old one, and readers switch when it is
-complete.  The raw table's folder and checkpoint never change: a full refresh
+batch id, so a retried batch replaces its own rows.  Tables that are rebuilt
+are written beside the old ones, and readers switch to all of them at once
+when they are complete.  The raw table's folder and checkpoint never change: a full refresh
 rebuilds every derived dataset from it, and compaction only adds copies for
 readers.
 """
@@ -27,7 +29,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +38,21 @@ from tidemark.functions.schemas import (
     HISTORY_COLUMNS,
     ITEM_SCHEMA,
     MESSAGE_KEY,
+    ORDER_CREATED,
     PAYLOAD_SCHEMA,
+    PAYMENT_AUTHORIZED,
     SEQUENCE_TYPE,
 )
 from tidemark.operators import aggregates as agg
 from tidemark.operators import metrics
-from tidemark.operators.history import build_history, changed_versions, current_order_status, left_out_updates, status_update_stream
+from tidemark.operators.history import (
+    build_history,
+    changed_versions,
+    current_order_status,
+    history_input,
+    left_out_updates,
+    status_update_stream,
+)
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
 from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
@@ -54,6 +65,7 @@ SILVER = "silver_order_events"
 GOLD_ORDERS = "gold_orders_by_region"
 GOLD_PAYMENTS = "gold_payments_by_method"
 GOLD_EVENTS = "gold_event_counts_by_type"
+GOLD_TOTALS = "gold_totals"
 HISTORY = "gold_order_status_history"
 QUARANTINE = "silver_quarantine"
 ORDER_FACTS = "order_facts"
@@ -88,6 +100,9 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+#: The history as stored: readers pick folders by the last column.
+HISTORY_STORED = T.StructType([*HISTORY_SCHEMA, T.StructField("part", T.IntegerType())])
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -103,6 +118,7 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+TOTALS_SCHEMA = "event_type string, group_value string, events long, total double"
 FAILURES_SCHEMA = "rule_name string, failed long, checked long, batch_id long"
 STATUS_COPY_SCHEMA = (
     "action string, order_id string, previous_status string, new_status string, "
@@ -113,6 +129,13 @@ LEFT_OUT_SCHEMA = "left_out long, batch_id long"
 AVAILABLE_NOW = {"availableNow": True}
 #: Batches of history changes that readers merge before they are written out as one.
 MERGE_AFTER = 20
+#: Parts that the stored history is divided into, by a hash of the order.
+HISTORY_PARTS = 64
+
+
+def history_part() -> Column:
+    """The part of the stored history that an order's versions are in."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(HISTORY_PARTS)).cast("int").alias("part")
 
 
 class ProtectedTableError(RuntimeError):
@@ -138,9 +161,9 @@ def silver_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
 class Layout:
     """Where every dataset and checkpoint of one pipeline lives.
 
-    A derived dataset has generations; readers use the newest finished one.
-    ``building`` names generations under construction that this layout
-    writes and reads instead.
+    A derived dataset has generations.  The newest file under ``_current``
+    names the one that readers use of each (0 if it names none); ``building`` names
+    generations under construction that this layout writes and reads instead.
     """
 
     spark: SparkSession
@@ -150,15 +173,13 @@ class Layout:
     def base(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def current(self) -> dict[str, int]:
+        """The generation that readers use of each dataset rebuilt so far."""
+        files = storage.children(self.spark, f"{self.root}/_current", "v=")
+        return json.loads(storage.read_marker(self.spark, f"{self.root}/_current/{files[-1]}")) if files else {}
+
     def generation(self, name: str) -> int:
-        if name in self.building:
-            return self.building[name]
-        ready = [
-            g
-            for g in storage.generations(self.spark, self.base(name))
-            if storage.exists(self.spark, f"{self.base(name)}/{storage.generation_name(g)}/_READY")
-        ]
-        return max(ready, default=0)
+        return self.building[name] if name in self.building else self.current().get(name, 0)
 
     def gen_path(self, name: str) -> str:
         return f"{self.base(name)}/{storage.generation_name(self.generation(name))}"
@@ -183,12 +204,17 @@ class Layout:
     def rebuilt(self, names) -> Layout:
         """This layout with a new, still empty generation of each dataset in ``names``."""
         last = {n: max([0, *storage.generations(self.spark, self.base(n))]) for n in names}
-        return replace(self, building=self.building | {n: g + 1 for n, g in last.items()})
+        new = replace(self, building=self.building | {n: g + 1 for n, g in last.items()})
+        for name in names:
+            storage.ensure_dir(self.spark, new.gen_path(name))
+        return new
 
     def switch(self) -> None:
-        """Lets all readers use the generations that were under construction."""
-        for name in self.building:
-            storage.write_marker(self.spark, f"{self.gen_path(name)}/_READY")
+        """Lets all readers use the generations that were under construction, all from the same moment on."""
+        files = storage.children(self.spark, f"{self.root}/_current", "v=")
+        following = int(files[-1].split("=")[1]) + 1 if files else 1
+        named = json.dumps(self.current() | self.building)
+        storage.write_marker(self.spark, f"{self.root}/_current/{storage.version_name(following)}", named)
 
     def raw_files(self) -> tuple[list[str], list[str]]:
         """Folders of compacted copies, and the landed files that no copy covers yet."""
@@ -239,37 +265,60 @@ class Layout:
 
     def read_table(self, name: str, schema: T.StructType) -> DataFrame:
         """The newest complete version of a recomputed table."""
-        versions = storage.complete_versions(self.spark, self.base(name))
-        if not versions:
+        version = storage.latest_version(self.spark, self.base(name))
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.base(name)}/{storage.version_name(max(versions))}")
-
-    def read_history(self, before: int | None = None) -> DataFrame:
-        """The status history, of batches below ``before`` only if given.
+        return self.spark.read.schema(schema).parquet(f"{self.base(name)}/{storage.version_name(version)}")
+
+    def read_totals(self, before: int | None = None) -> DataFrame:
+        """Counts and sums over all cleaned events that the gold refresh has taken in, of batches below ``before`` only if given."""
+        path = self.gen_path(GOLD_TOTALS)
+        version = storage.latest_version(self.spark, path, before)
+        if version is None:
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/{storage.version_name(version)}")
+
+    def read_gold(self) -> dict[str, DataFrame]:
+        """The three aggregates as of the last refresh."""
+        totals = self.read_totals()
+        return {
+            GOLD_ORDERS: agg.group_totals(totals, ORDER_CREATED, "region", "order_count", "total_revenue"),
+            GOLD_PAYMENTS: agg.group_totals(totals, PAYMENT_AUTHORIZED, "payment_method", "payment_count", "total_amount"),
+            GOLD_EVENTS: totals.groupBy("event_type").agg(F.sum("events").alias("event_count")),
+        }
+
+    def read_history(self, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """The status history, of batches below ``before`` and of some ``parts`` only if given.
 
         Batches hold the versions they added or changed; of each version the
         newest counts.  A merged table stands for all batches up to its own.
         """
         path = self.gen_path(HISTORY)
-        upto = lambda versions: [v for v in versions if before is None or v < before]
-        merged = max(upto(storage.complete_versions(self.spark, f"{path}/merged")), default=-1)
-        batches = [v for v in upto(storage.complete_versions(self.spark, f"{path}/changes")) if v > merged]
-        parts = [(merged, f"{path}/merged/{storage.version_name(merged)}")] if merged >= 0 else []
-        parts += [(v, f"{path}/changes/{storage.version_name(v)}") for v in batches]
-        read = self.spark.read.schema(HISTORY_SCHEMA).parquet
-        if not parts:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        if len(parts) == 1:
-            return read(parts[0][1])
+        merged = storage.latest_version(self.spark, f"{path}/merged", before)
+        batches = storage.complete_versions(self.spark, f"{path}/changes", above=-1 if merged is None else merged)
+        stored = [] if merged is None else [(merged, "merged")]
+        stored += [(v, "changes") for v in batches if before is None or v < before]
         rows = None
-        for version, folder in parts:
-            part = read(folder).withColumn("_batch", F.lit(version))
-            rows = part if rows is None else rows.unionByName(part)
+        for version, folder in stored:
+            one = self.spark.read.schema(HISTORY_STORED).parquet(f"{path}/{folder}/{storage.version_name(version)}")
+            one = (one if parts is None else one.where(F.col("part").isin(parts))).select(*HISTORY_COLUMNS)
+            if len(stored) == 1:
+                return one
+            one = one.withColumn("_batch", F.lit(version))
+            rows = one if rows is None else rows.unionByName(one)
+        if rows is None:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
         keys = ["order_id", "__START_AT"]
         rest = F.struct(*[c for c in HISTORY_COLUMNS if c not in keys])
         newest = rows.groupBy(*keys).agg(F.max_by(rest, "_batch").alias("_row"))
         return newest.select(*keys, "_row.*").select(*HISTORY_COLUMNS)
 
+    def write_history(self, rows: DataFrame, folder: str, version: int) -> None:
+        """Stores history rows by part; a part with much in it is written by several tasks."""
+        path = f"{self.gen_path(HISTORY)}/{folder}/{storage.version_name(version)}"
+        parted = rows.select(*HISTORY_COLUMNS, history_part()).hint("rebalance", "part")
+        parted.write.partitionBy("part").mode("overwrite").parquet(path)
+
 
 def _await(query, trigger: dict):
     if trigger.get("availableNow") or trigger.get("once"):
@@ -374,26 +423,23 @@ def start_quarantine(
     return _await(query, trigger)
 
 
-def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Recompute the three aggregates from silver and replace the stored tables, which are returned."""
-    silver = layout.read_silver()
-    return {
-        GOLD_ORDERS: layout.store_table(GOLD_ORDERS, agg.orders_by_region(silver)),
-        GOLD_PAYMENTS: layout.store_table(GOLD_PAYMENTS, agg.payments_by_method(silver)),
-        GOLD_EVENTS: layout.store_table(GOLD_EVENTS, agg.event_counts_by_type(silver)),
-    }
+def gold_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame, int], None]:
+    """The batch function of the gold refresh: adds a batch of cleaned events to the totals of the batches before it."""
+    base = layout.gen_path(GOLD_TOTALS)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = agg.merged_totals(layout.read_totals(before=batch_id), agg.event_totals(batch))
+        totals.write.mode("overwrite").parquet(f"{base}/{storage.version_name(batch_id)}")
 
-def start_gold_refresh(spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW):
-    """Recompute the aggregates whenever new rows have reached silver."""
+    return per_batch(add, lambda batch_id: storage.exists(spark, f"{base}/{storage.version_name(batch_id)}/_SUCCESS"))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_gold(spark, layout)
 
+def start_gold_refresh(spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None):
+    """Bring the three aggregates up to date with silver; only rows that no earlier refresh took in are read."""
     query = (
-        silver_stream(spark, layout)
-        .writeStream.foreachBatch(refresh)
-        .option("checkpointLocation", layout.checkpoint("gold_refresh", SILVER))
+        silver_stream(spark, layout, max_files_per_trigger)
+        .writeStream.foreachBatch(gold_folder(spark, layout))
+        .option("checkpointLocation", layout.checkpoint("gold_refresh", GOLD_TOTALS))
         .trigger(**trigger)
         .start()
     )
@@ -405,28 +451,9 @@ def refresh_order_facts(spark: SparkSession, layout: Layout) -> DataFrame:
     return layout.store_table(ORDER_FACTS, order_facts(layout.read_silver()))
 
 
-GOLD_SCHEMAS = {
-    GOLD_ORDERS: T.StructType(
-        [
-            T.StructField("region", T.StringType()),
-            T.StructField("order_count", T.LongType()),
-            T.StructField("total_revenue", T.DoubleType()),
-        ]
-    ),
-    GOLD_PAYMENTS: T.StructType(
-        [
-            T.StructField("payment_method", T.StringType()),
-            T.StructField("payment_count", T.LongType()),
-            T.StructField("total_amount", T.DoubleType()),
-        ]
-    ),
-    GOLD_EVENTS: T.StructType([T.StructField("event_type", T.StringType()), T.StructField("event_count", T.LongType())]),
-}
-
-
 def metric_views(layout: Layout) -> dict[str, metrics.MetricView]:
     """The metric definitions over the stored tables."""
-    gold, history = {name: layout.read_table(name, schema) for name, schema in GOLD_SCHEMAS.items()}, layout.read_history()
+    gold, history = layout.read_gold(), layout.read_history()
     return {
         "orders_by_region": metrics.orders_metric(gold[GOLD_ORDERS]),
         "payments_by_method": metrics.payments_metric(gold[GOLD_PAYMENTS]),
@@ -444,9 +471,12 @@ def history_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame,
         version, updates = storage.version_name(batch_id), batch.persist()
         left_out = left_out_updates(updates).withColumn("batch_id", F.lit(batch_id).cast("long"))
         left_out.write.mode("overwrite").parquet(f"{base}/left_out/{version}")
-        known = [v for v in storage.complete_versions(spark, f"{base}/changes") if v < batch_id]
-        changes = changed_versions(layout.read_history(before=batch_id), updates) if known else build_history(updates)
-        changes.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{base}/changes/{version}")
+        if storage.latest_version(spark, f"{base}/changes", before=batch_id) is None:
+            changes = build_history(updates)
+        else:
+            parts = [row.part for row in history_input(updates).select(history_part()).distinct().collect()]
+            changes = changed_versions(layout.read_history(before=batch_id, parts=parts), updates)
+        layout.write_history(changes, "changes", batch_id)
         updates.unpersist()
         merge_history(spark, layout)
 
@@ -471,10 +501,10 @@ def start_history_fold(
 def merge_history(spark: SparkSession, layout: Layout, after: int = MERGE_AFTER) -> None:
     """Write the history as one table once more than ``after`` batches of changes wait to be merged."""
     base = layout.gen_path(HISTORY)
-    merged = max(storage.complete_versions(spark, f"{base}/merged"), default=-1)
-    waiting = [v for v in storage.complete_versions(spark, f"{base}/changes") if v > merged]
+    merged = storage.latest_version(spark, f"{base}/merged")
+    waiting = storage.complete_versions(spark, f"{base}/changes", above=-1 if merged is None else merged)
     if len(waiting) > after:
-        layout.read_history().write.mode("overwrite").parquet(f"{base}/merged/{storage.version_name(max(waiting))}")
+        layout.write_history(layout.read_history(), "merged", max(waiting))
 
 
 def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -482,7 +512,7 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     counts = [
         (RAW, layout.read_raw().count()),
         (SILVER, layout.read_silver().count()),
-        *[(name, layout.read_table(name, schema).count()) for name, schema in GOLD_SCHEMAS.items()],
+        *[(name, rows.count()) for name, rows in layout.read_gold().items()],
         (HISTORY, layout.read_history().count()),
     ]
     return spark.createDataFrame(counts, "dataset string, row_count long")
@@ -491,9 +521,8 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
 def dataset_totals(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows per dataset, and the events they stand for (aggregates count several per row)."""
     counted = {GOLD_ORDERS: "order_count", GOLD_PAYMENTS: "payment_count", GOLD_EVENTS: "event_count"}
-    sums = {
-        name: layout.read_table(name, GOLD_SCHEMAS[name]).agg(F.sum(column)).first()[0] or 0 for name, column in counted.items()
-    }
+    gold = layout.read_gold()
+    sums = {name: gold[name].agg(F.sum(column)).first()[0] or 0 for name, column in counted.items()}
     rows = [(r["dataset"], r["row_count"], sums.get(r["dataset"], r["row_count"])) for r in dataset_counts(spark, layout).collect()]
     return spark.createDataFrame(rows, "dataset string, row_count long, events long")
 
@@ -543,11 +572,11 @@ def start_update(spark: SparkSession, source: TopicSource, layout: Layout, trigg
     messages until they are stopped.
     """
     landing = start_raw_ingest(spark, source, layout, trigger)
-    return Update([landing, *(start(spark, layout, trigger) for start in DERIVING)])
+    return Update([landing, *(start(spark, layout, trigger) for start in FILLED_BY.values())])
 
 
-#: The flows that follow the raw table, in dependency order.
-DERIVING = (start_silver_refine, start_quarantine, start_history_fold, start_gold_refresh)
+#: The flows behind the raw table by the dataset each fills, in dependency order.
+FILLED_BY = {SILVER: start_silver_refine, QUARANTINE: start_quarantine, HISTORY: start_history_fold, GOLD_TOTALS: start_gold_refresh}
 
 
 def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload: T.StructType | None = None) -> DataFrame:
@@ -555,8 +584,8 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
 
     New generations are filled beside the old ones, and readers switch when
     all are complete; a refresh that stops before leaves everything as it
-    was.  What reads silver as a stream starts anew with it: the history is
-    rebuilt too, and views over the stream fill again on their next run.  A
+    was.  What reads silver as a stream starts anew with it: the aggregates and the
+    history are rebuilt too, and views over the stream fill again on their next run.  A
     ``payload`` schema given here stays in use for later updates.  Asking to
     reset a protected dataset raises and changes nothing.  Returns the row
     count of each dataset asked for.
@@ -565,19 +594,19 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
     refused = asked & PROTECTED
     if refused:
         raise ProtectedTableError(f"protected from full refresh: {sorted(refused)}")
-    streamed = asked & {SILVER, QUARANTINE, HISTORY} | ({HISTORY} if SILVER in asked else set())
-    new = layout.rebuilt(streamed)
+    rebuilt = asked & {SILVER, QUARANTINE, HISTORY}
+    if asked & {SILVER, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
+        rebuilt.add(GOLD_TOTALS)
+    if SILVER in asked:
+        rebuilt.add(HISTORY)
+    new = layout.rebuilt(rebuilt)
     if SILVER in asked:
         schema = payload or layout.payload
         storage.write_marker(spark, f"{new.gen_path(SILVER)}/_PAYLOAD", json.dumps(schema.jsonValue()))
-        start_silver_refine(spark, new)
-    if QUARANTINE in asked:
-        start_quarantine(spark, new)
-    if HISTORY in streamed:
-        start_history_fold(spark, new)
+    for dataset, start in FILLED_BY.items():
+        if dataset in rebuilt:
+            start(spark, new)
     new.switch()
-    if asked & {SILVER, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
-        refresh_gold(spark, layout)
     counts = dataset_counts(spark, layout)
     return counts.where(F.col("dataset").isin(sorted(asked)))
 

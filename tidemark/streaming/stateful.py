@@ -33,9 +33,9 @@ def _snapshot_writer(spark: SparkSession, base: str, keys, schema: T.StructType,
 
     def write(changes: DataFrame, batch_id: int) -> None:
         rows = changes.select(*schema.fieldNames())
-        done = [v for v in storage.complete_versions(spark, base) if v < batch_id]
-        if done and not replace_all:
-            previous = spark.read.schema(schema).parquet(f"{base}/{storage.version_name(max(done))}")
+        last = storage.latest_version(spark, base, before=batch_id)
+        if last is not None and not replace_all:
+            previous = spark.read.schema(schema).parquet(f"{base}/{storage.version_name(last)}")
             both = previous.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
             rest = F.struct(*[c for c in schema.fieldNames() if c not in keys])
             rows = both.groupBy(*keys).agg(F.max_by(rest, "_new").alias("_row")).select(*keys, "_row.*").select(*schema.fieldNames())
@@ -45,10 +45,10 @@ def _snapshot_writer(spark: SparkSession, base: str, keys, schema: T.StructType,
 
 
 def _latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    versions = storage.complete_versions(spark, base)
-    if not versions:
+    version = storage.latest_version(spark, base)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/{storage.version_name(max(versions))}")
+    return spark.read.schema(schema).parquet(f"{base}/{storage.version_name(version)}")
 
 
 ORDERS_BY_REGION = T.StructType(
