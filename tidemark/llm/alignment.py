@@ -27,12 +27,12 @@ from tidemark.llm.encoding import byte_letters
 
 #: White space and the text behind it. Only a space or a line feed begins a chunk: pieces may hold other white space.
 _CHUNK = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
-#: Chunks a worker remembers before it starts afresh.
-_REMEMBERED = 400_000
+#: New chunks after which a worker forgets those that it has not met since it last forgot some.
+_REMEMBERED = 120_000
 #: How byte-level tokenizers split a text before they merge.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of result that a worker gathers before it hands them over.
-_GATHERED = 16_000_000
+_GATHERED = 4_000_000
 
 
 def common_ends(left: list[int], right: list[int]) -> list[tuple[int, int]]:
@@ -71,7 +71,7 @@ class Aligner:
         self.names = [str(i) for i in range(max(len(self.left_bytes), len(self.right_bytes)))]
         self.space = self.right.piece_to_id("▁")
         self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
-        self.broken = False
+        self.before = self.known
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.right.id_to_piece(i)
@@ -90,7 +90,7 @@ class Aligner:
             left, right = self.left.encode_ordinary(chunk), (right or [self.space]) if own else right[1:]
             left_parts, right_parts = [self.left_bytes[i] for i in left], [self.right_bytes[i] for i in right]
             if not b"".join(left_parts) == b"".join(right_parts) == chunk.encode():
-                self.known[chunk], self.broken = None, True
+                self.known[chunk] = None
                 continue
             groups, pairs, i, j = [], [], 0, 0
             for a, b in common_ends(list(accumulate(map(len, left_parts))), list(accumulate(map(len, right_parts)))):
@@ -102,13 +102,15 @@ class Aligner:
     def aligned(self, text: str | None) -> tuple[int, int, int, str, bytes]:
         """Number of left ids, right ids and groups, the groups, and for each group the pair of ids that ends it."""
         if len(self.known) > _REMEMBERED:
-            self.known, self.broken = {}, False
+            self.before, self.known = self.known, {}
         chunks = _CHUNK.findall(f" {text}") if text else []
-        new = set(chunks).difference(self.known)
+        missing = set(chunks).difference(self.known)
+        new = missing.difference(self.before)
+        self.known.update({c: self.before[c] for c in missing - new})
         if new:
             self._learn(list(new))
         parts = [self.known[c] for c in chunks]
-        if not parts or self.broken and None in parts:
+        if not parts or None in parts:
             return 0, 0, 0, "", b""
         left, right, groups, listed, pairs = zip(*parts)
         return sum(left), sum(right), sum(groups), ";".join(listed), b"".join(pairs)
