@@ -53,7 +53,7 @@ def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _word_counts(texts: list[str], sources: np.ndarray, pieces: list[tuple[int, automaton.Automaton]]):
     """``(source, place, count)`` arrays of the vocabulary's words in ``texts``, a few megabytes of text at a time."""
-    for first, group in byte_groups(texts, 8_000_000):
+    for first, group in byte_groups(texts, 3_000_000):
         data = _LETTERS[np.frombuffer(b" ".join([b"", *group, b""]), dtype=np.uint8)]
         edges = np.flatnonzero((data[1:] > 0) != (data[:-1] > 0)) + 1
         starts, stops = edges[::2], edges[1::2]
