@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -344,3 +345,21 @@ def test_a_batch_reads_only_the_history_parts_of_its_orders(spark, scratch):
     assert read[0] == {"before": 1, "parts": [part]}
     assert layout.read_history().count() == 2001
     assert layout.read_history().where("order_id = 'O7'").orderBy("event_time").select("new_status").collect() == [("x",), ("late",), ("x",)]
+
+
+def test_a_backlog_lands_in_limited_batches_and_resumes(spark, scratch):
+    rows = spark.range(100).select(
+        F.lit(b"k").alias("key"), F.lit(b"{}").alias("value"), F.lit("orders.created").alias("topic"),
+        (F.col("id") % 3).cast("int").alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"),
+    )
+    rows.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(f"{scratch}/topics")
+    layout = flows.Layout(spark, f"{scratch}/tables")
+    source = TopicSource(path=f"{scratch}/topics", max_offsets_per_trigger=35)
+    first = flows.start_raw_ingest(spark, source, layout, {"processingTime": "1 hour"})
+    while not first.recentProgress:
+        time.sleep(0.2)
+    first.stop()
+    assert layout.read_raw().count() == 30
+    flows.start_raw_ingest(spark, source, layout)
+    landed = [r["count"] for r in layout.read_raw().groupBy("ingested_at").count().collect()]
+    assert sorted(landed) == [10, 30, 30, 30]

@@ -82,6 +82,23 @@ def partition_progress(raw: DataFrame) -> DataFrame:
     )
 
 
+def landing_batches(raw: DataFrame) -> DataFrame:
+    """Per topic partition of the raw table: messages, offset range, the batches that landed them and the largest of these.
+
+    All rows that a batch lands have the same ``ingested_at``.
+    """
+    batches = raw.groupBy("topic", "partition", "ingested_at").agg(
+        F.count(F.lit(1)).alias("landed"), F.min("offset").alias("first"), F.max("offset").alias("last")
+    )
+    return batches.groupBy("topic", "partition").agg(
+        F.sum("landed").alias("messages"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.count(F.lit(1)).alias("batches"),
+        F.max("landed").alias("largest_batch"),
+    )
+
+
 def hot_keys(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` keys with most messages and their share of all messages."""
     total = raw.select(F.count(F.lit(1))).scalar()

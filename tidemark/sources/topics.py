@@ -71,6 +71,7 @@ class TopicSource:
     path: str | None = None
     max_files_per_trigger: int | None = None
     #: Messages per micro-batch, so that a first run does not read a whole backlog at once.
+    #: A file is never split, so files should be well below this.
     max_offsets_per_trigger: int | None = 10_000_000
     topics: tuple = ORDER_TOPICS
 
@@ -80,6 +81,15 @@ class TopicSource:
         return self.kafka is None
 
 
+def _files_per_batch(spark: SparkSession, source: TopicSource) -> int | None:
+    """How many of the files there are may be read together, so that no choice of them exceeds the limit of messages."""
+    if not source.max_offsets_per_trigger or len(storage.data_files(spark, source.path)) < 2:
+        return source.max_files_per_trigger
+    sizes = spark.read.schema(ENVELOPE_SCHEMA).parquet(source.path).groupBy("_metadata.file_path").count()
+    files = max(1, source.max_offsets_per_trigger // (sizes.agg(F.max("count")).first()[0] or 1))
+    return min(files, source.max_files_per_trigger or files)
+
+
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The subscribed topics as one streaming envelope DataFrame."""
     if source.kafka is not None:
@@ -88,9 +98,9 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     path = source.path
     if storage.is_file(spark, path):
         path = storage.one_file_glob(path)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", "true")
-    if source.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
+    reader, files = spark.readStream.schema(ENVELOPE_SCHEMA).option("ignoreMissingFiles", "true"), _files_per_batch(spark, source)
+    if files:
+        reader = reader.option("maxFilesPerTrigger", str(files))
     return reader.parquet(path).where(F.col("topic").isin(list(source.topics)))
 
 
