@@ -24,6 +24,11 @@ def test_only_the_article_is_left():
         ('<article><p class="ad">Buy<p>One.<p>Two.</article>', "One.\nTwo."),
         ('<article><p class="ad"><b>Buy<div>One.</div><ul><li class="promo">Buy<li>Two.</ul></article>', "One.\nTwo."),
         ('<article><p>Text.</p><div class="comment-list"><article>Reply</article></div><div class="box main-nav">Menu</div></article>', "Text."),
+        ('<article><section id="search"><p>One.</p></section><div id="navigation">Two.</div></article>', "One.\nTwo."),
+        ('<article><p>Text.</p><div class="post-comments">Reply</div><p class="user-comment">Reply</p></article>', "Text."),
+        ('<article><p>Text.</p><div class="google-ads">Buy</div><div class="share-this">Share</div></article>', "Text."),
+        ('<div class="post has-comments"><p>Text.</p><div id="post-comments">Reply</div></div>', "Text."),
+        ('<div id="navigation">Menu</div><article><p>Text.</p></article>', "Text."),
         ("<div><p>Text.</p></div><aside><article>Teaser</article></aside>", "Text."),
     ],
 )

@@ -36,8 +36,13 @@ LEFT_OUT_WORDS = frozenset(
 #: Words that may stand beside those in a longer name, such as main-nav or comment-list.
 BESIDE = frozenset(
     "area bar block body bottom box buttons container content footer global header holder icons inner item items left links list "
-    "main message outer overlay page panel primary right secondary section site slot top unit widget widgets wrap wrapper".split()
+    "main message outer overlay page panel primary right secondary section site slot this top unit widget widgets wrap wrapper".split()
 )
+#: Words that mark reader comments.
+COMMENTS = frozenset("comment comments disqus respond".split())
+#: Words that mark a name whatever stands before them, as in post-comments or google-ads, unless it tells what a page has.
+MARKING_ENDS = COMMENTS | frozenset("ad ads advert advertisement adverts".split())
+TELLING = frozenset("has have hide no show with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a start tag ends when their own end tag is missing.
 ENDED_BY = {
@@ -58,14 +63,26 @@ _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _WORDS = re.compile(r"[a-z]+")
 
 
-def left_out(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a whole class, id or role name marks an element as furniture; a heading's id is an anchor and does not."""
+def marks(name: str, known: frozenset[str] = LEFT_OUT_WORDS) -> bool:
+    """Whether a whole name stands for furniture, by the words in ``known``."""
+    words = _WORDS.findall(name)
+    if known.isdisjoint(words):
+        return False
+    return all(w in known or w in BESIDE for w in words) or (words[-1] in MARKING_ENDS & known and TELLING.isdisjoint(words))
+
+
+def left_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool = False) -> bool:
+    """Whether a class, id or role marks an element as furniture.
+
+    A heading's id is an anchor that readers jump to and marks nothing; those of
+    other elements inside an article mark reader comments only.
+    """
     for key, value in attrs:
-        if key in ("class", "role") or (key == "id" and tag not in HEADINGS):
-            for name in (value or "").lower().split():
-                words = _WORDS.findall(name)
-                if not LEFT_OUT_WORDS.isdisjoint(words) and all(w in LEFT_OUT_WORDS or w in BESIDE for w in words):
-                    return True
+        if key not in ("class", "role", "id") or (key == "id" and tag in HEADINGS):
+            continue
+        known = COMMENTS if key == "id" and in_article else LEFT_OUT_WORDS
+        if any(marks(name, known) for name in (value or "").lower().split()):
+            return True
     return False
 
 
@@ -115,10 +132,11 @@ class _Lines(HTMLParser):
             if tag in ARTICLES and not (LEFT_OUT - {"form"}).intersection(self.open[self.hidden_at - 1 :]):
                 self.around[tag].update(self.numbers[self.hidden_at - 1 :])
             return
-        page_header = tag == "header" and not self.articles.intersection(self.regions)
+        in_article = not self.articles.isdisjoint(self.regions)
+        page_header = tag == "header" and not in_article
         furniture = tag in LEFT_OUT or page_header or any(k == "hidden" for k, _ in attrs)
         if not furniture and tag not in ARTICLES and tag not in ("body", "html"):
-            furniture = left_out(tag, attrs)
+            furniture = left_out(tag, attrs, in_article)
         if furniture and self.started not in self.spared:
             self.hidden_at = len(self.open)
         elif tag in REGIONS:
