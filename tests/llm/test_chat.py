@@ -1,4 +1,7 @@
-from tidemark.llm.chat import formatted, loss_text, read_turns
+import hashlib
+import random
+
+from tidemark.llm.chat import chat_digests, formatted, loss_text, read_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string, formatted int"
 # Made up: turns that hold the template's own marks.
@@ -18,7 +21,7 @@ TURNS = [
 
 def test_turns_and_loss_text_read_back(spark):
     turns = spark.createDataFrame([(*t, 0) for t in TURNS], SCHEMA)
-    read = formatted(turns).select("conv_id", read_turns("formatted").alias("turns"), loss_text("formatted", "loss_spans").alias("loss"))
+    read = formatted(turns).select("conv_id", read_turns("formatted").alias("turns"), loss_text("pieces").alias("loss"))
     found = {r.conv_id: ([tuple(t) for t in r.turns], r.loss) for r in read.collect()}
     ordered = [TURNS[i][2:] for i in (0, 2, 1, 3, 4)]
     assert found[1] == (ordered, TURNS[3][3] + TURNS[4][3])
@@ -32,3 +35,20 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     (row,) = formatted(turns).collect()
     assert row.formatted == "<s>user<t>a<t>b</s><s>assistant<t>c</s>"
     assert formatted(turns.limit(0)).count() == 0
+
+
+def test_digests_match_the_turns_themselves(spark):
+    """Made-up turns of marks, backslashes and letters, one conversation much longer than the others."""
+    draw = random.Random(5)
+    parts = ["<s>", "<t>", "</s>", "<\\s>", "\\", "<", "é", "\n", "word "]
+    texts = lambda: "".join(draw.choices(parts, k=draw.randint(0, 6)))
+    rows = [(c, i, draw.choice(["user", "assistant", "<t>"]), texts(), 0) for c in range(20) for i in range(3000 if c == 7 else c)]
+    shuffled = draw.sample(rows, len(rows))
+    found = {r.conv_id: r for r in chat_digests(spark.createDataFrame(shuffled, SCHEMA)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert set(found) == set(range(1, 20))
+    for conv, row in found.items():
+        turns = [(role, text) for c, _, role, text, _ in rows if c == conv]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert (row.n_turns, row.turns_sha256) == (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)))
+        assert (row.loss_chars, row.loss_sha256) == (len(loss), digest(loss))

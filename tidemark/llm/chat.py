@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, TEXT, END = "<s>", "<t>", "</s>"
-_BLOCKS = "array<struct<role:string,texts:array<string>>>"
 
 
 def escaped(text: Column) -> Column:
@@ -26,15 +25,15 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*/?[st]>)", "<$1")
 
 
-def _merge(blocks: Column, turn: Column) -> Column:
-    """``blocks`` with ``turn`` in the last block if the role is the same, else in a block of its own."""
-    last = F.element_at(blocks, -1)
-    joined = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-    alone = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-    return F.when(
-        (F.size(blocks) > 0) & (F.get(blocks["role"], F.size(blocks) - 1) == turn["role"]),
-        F.concat(F.slice(blocks, 1, F.greatest(F.size(blocks) - 1, F.lit(0))), F.array(joined)),
-    ).otherwise(F.concat(blocks, F.array(alone)))
+def _blocks(turns: Column, starts: Column) -> Column:
+    """``turns`` cut at ``starts``, the places where the role changes: one block of texts per stretch of one role."""
+
+    def block(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get(starts, number + 1), F.size(turns) + 1)
+        texts = F.transform(F.slice(turns, start, stop - start), lambda t: t["text"])
+        return F.struct(F.get(turns, start - 1)["role"].alias("role"), texts.alias("texts"))
+
+    return F.transform(starts, block)
 
 
 def _piece(text: Column, loss: Column | None = None) -> Column:
@@ -50,33 +49,24 @@ def _pieces(block: Column) -> Column:
     return F.concat(F.array(role), F.flatten(texts), F.array(_piece(F.lit(END))))
 
 
-def _span(state: Column, piece: Column) -> Column:
-    """``state`` (position, spans) moved past ``piece``."""
-    end = state["at"] + F.length(piece["text"])
-    span = F.struct(state["at"].alias("start"), end.alias("end"))
-    return F.struct(end.alias("at"), F.when(piece["loss"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
-
 def formatted(turns: DataFrame) -> DataFrame:
-    """One row per conversation of ``turns`` (conv_id, turn, role, text): conv_id, formatted and loss_spans.
-
-    loss_spans lists where assistant texts stand in ``formatted``, as start
-    and end in code points.  Turns are ordered by number, null first, then by
-    role and text; repeated rows stay repeated.  A null role or text counts
-    as empty; rows without a conv_id form one conversation.  Other columns
-    are ignored.
+    """One row per conversation of ``turns`` (conv_id, turn, role, text): conv_id, formatted and pieces.
+
+    pieces are the (text, loss) parts that ``formatted`` is joined from; the
+    loss counts where an assistant's text stands.  Tokenized piece by piece,
+    no token lies across the border of the mask.  Turns are ordered by
+    number, null first, then by role and text; repeated rows stay repeated.
+    A null role or text counts as empty; rows without a conv_id form one
+    conversation.  Other columns are ignored.  The work grows in proportion
+    to a conversation's length.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    merged = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns")).select(
-        "conv_id", F.aggregate("turns", F.from_json(F.lit("[]"), _BLOCKS), _merge).alias("blocks")
-    )
-    pieces = merged.select("conv_id", F.flatten(F.transform("blocks", _pieces)).alias("pieces"))
-    nothing = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), "array<struct<start:int,end:int>>").alias("spans"))
-    return pieces.select(
-        "conv_id",
-        F.array_join("pieces.text", "").alias("formatted"),
-        F.aggregate("pieces", nothing, _span, lambda s: s["spans"]).alias("loss_spans"),
-    )
+    sorted_turns = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    role = lambda place: F.get("turns", place - 1)["role"]
+    changes = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (i == 1) | (role(i) != role(i - 1)))
+    blocks = sorted_turns.withColumn("starts", changes).select("conv_id", _blocks(F.col("turns"), F.col("starts")).alias("blocks"))
+    pieces = blocks.select("conv_id", F.flatten(F.transform("blocks", _pieces)).alias("pieces"))
+    return pieces.select("conv_id", F.array_join("pieces.text", "").alias("formatted"), "pieces")
 
 
 def read_turns(text: Column) -> Column:
@@ -87,15 +77,15 @@ def read_turns(text: Column) -> Column:
     return F.flatten(F.transform(parts, lambda p: F.transform(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0))), turn(F.get(p, F.lit(0))))))
 
 
-def loss_text(text: Column, spans: Column) -> Column:
+def loss_text(pieces: Column) -> Column:
     """All text under the loss mask, without disarming backslashes."""
-    return F.array_join(F.transform(spans, lambda s: unescaped(F.substr(text, s["start"] + 1, s["end"] - s["start"]))), "")
+    return F.array_join(F.transform(F.filter(pieces, lambda p: p["loss"]), lambda p: unescaped(p["text"])), "")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, what its formatted text gives when read back: number and digest of turns, size and digest of the loss text."""
     read = formatted(turns).withColumn("turns", read_turns(F.col("formatted"))).withColumn(
-        "loss", loss_text(F.col("formatted"), F.col("loss_spans"))
+        "loss", loss_text(F.col("pieces"))
     )
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     digest = lambda c: F.sha2(F.encode(c, "UTF-8"), 256)
