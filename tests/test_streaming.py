@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.schemas import extend_payload_schema
+from tidemark.functions.schemas import ENVELOPE_SCHEMA, extend_payload_schema
 from tidemark.operators.history import status_update_stream
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource
@@ -363,3 +365,51 @@ def test_a_backlog_lands_in_limited_batches_and_resumes(spark, scratch):
     flows.start_raw_ingest(spark, source, layout)
     landed = [r["count"] for r in layout.read_raw().groupBy("ingested_at").count().collect()]
     assert sorted(landed) == [10, 30, 30, 30]
+
+
+def _envelope(offset, topic, value):
+    stamp = datetime(2026, 3, 1, 11, 0, offset)
+    return (bytearray(b"A"), bytearray(json.dumps(value).encode()), topic, 5, offset, stamp)
+
+
+# Made up: messages without a usable type or time, and two that cannot be repaired.
+REJECTED = [
+    _envelope(0, "orders.updated", {"event_type": "order.updated", "event_time": "1772362800", "order_id": "A", "new_status": "returned"}),
+    _envelope(1, "orders.created", {"event_time": "soon", "order_id": "Z", "region": "north", "total_amount": 5.0}),
+    _envelope(2, "orders.created", {"event_time": "17723628000", "order_id": None}),
+    _envelope(3, "orders.updated", "no object"),
+]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_repaired_messages_join_every_dataset_once(spark, pipeline, monkeypatch, stopped):
+    source, layout, topics = pipeline
+    spark.createDataFrame(REJECTED, ENVELOPE_SCHEMA).write.mode("append").parquet(topics)
+    before = _counts(flows.run_update(spark, source, layout))
+    mine = lambda table: {r.offset: r for r in table.where("partition = 5").collect()}
+    assert set(mine(layout.read_quarantine())) == {0, 1, 2, 3}
+    if stopped:
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "publish_folder", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                flows.replay_quarantine(spark, layout)
+        assert _counts(flows.run_update(spark, source, layout)) == before
+    added = flows.replay_quarantine(spark, layout)
+    found = mine(layout.read_replayed())
+    assert found[0].event_time == datetime(2026, 3, 1, 11) and (found[0].type_repaired, found[0].time_repaired) == (False, True)
+    assert (found[1].event_type, found[1].event_time) == ("order.created", datetime(2026, 3, 1, 11, 0, 1))
+    assert set(found) == {0, 1} and set(mine(layout.read_quarantine())) == {2, 3}
+
+    def state():
+        current = {r.order_id: r.new_status for r in layout.read_history().where("__END_AT is null").collect()}
+        regions = {r.region: r.order_count for r in layout.read_gold()[flows.GOLD_ORDERS].collect()}
+        return layout.read_silver().count(), current["A"], regions["north"]
+
+    after = state()
+    assert after[0] == before[flows.SILVER] + added and after[1] == "returned"
+    assert flows.replay_quarantine(spark, layout) == 0 and state() == after
+    flows.full_refresh(spark, layout)
+    assert state() == after and set(mine(layout.read_quarantine())) == {2, 3}
+    _drop_batch(spark, topics, 2)
+    flows.run_update(spark, source, layout)
+    assert layout.read_silver().count() == after[0] + 6

@@ -25,6 +25,7 @@ from tidemark.functions.schemas import (
     ORDER_TOPICS,
     PAYLOAD_RENAMES,
     PAYLOAD_SCHEMA,
+    TOPIC_OF_EVENT,
 )
 from tidemark.operators.quality import CLEANING_RULES, expect_or_drop
 
@@ -82,6 +83,30 @@ def refine(
     return kept.select(*silver_columns(schema))
 
 
+def repaired(quarantined: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """Cleaned events from quarantined messages that lack only a usable type or time.
+
+    They must be readable and name an order.  A missing type is that of the
+    topic; a missing time is read from seconds since 1970 (ten digits) or
+    else is the broker's.  ``type_repaired`` and ``time_repaired`` tell what
+    was replaced; ``ingested_at`` is the time of the repair.
+    """
+    events = parse_messages(quarantined.withColumn("ingested_at", F.current_timestamp()), schema, keep_raw=True)
+    text = F.col("event_time_text")
+    seconds = F.when(text.rlike(r"\A[0-9]{10}\z"), F.timestamp_seconds(text.try_cast("long")))
+    type_of_topic = F.create_map(*[F.lit(name) for event, topic in TOPIC_OF_EVENT.items() for name in (topic, event)])
+    fixed = events.where(~F.col("unparsable") & F.col("order_id").isNotNull()).withColumns(
+        {
+            "type_repaired": F.col("event_type").isNull(),
+            "time_repaired": F.col("event_time").isNull(),
+            "event_type": F.coalesce("event_type", type_of_topic[F.col("topic")]),
+            "event_time": F.coalesce("event_time", seconds, "kafka_timestamp"),
+        }
+    )
+    usable = fixed.where(F.col("event_type").isNotNull() & F.col("event_time").isNotNull())
+    return usable.select(*silver_columns(schema), "type_repaired", "time_repaired")
+
+
 def cleaned_events(
     messages: DataFrame,
     where=None,

@@ -376,6 +376,15 @@ FROM timed WHERE octet_length(encode(message_value)) > 4096"""
         """SELECT topic, "partition", "offset", message_key, message_value, kafka_timestamp,
        event_type IS NULL AS missing_type, event_time IS NULL AS missing_time, unparsable
 FROM timed WHERE event_type IS NULL OR event_time IS NULL"""
+    ),
+    "quarantine_replay": with_silver(
+        """SELECT coalesce(event_type, CASE topic WHEN 'orders.created' THEN 'order.created' WHEN 'orders.updated' THEN 'order.updated'
+                           WHEN 'payments.authorized' THEN 'payment.authorized' END) AS event_type,
+       coalesce(event_time, CASE WHEN regexp_full_match(event_time_text, '[0-9]{10}')
+                                 THEN to_timestamp(event_time_text::BIGINT) END, kafka_timestamp) AS event_time,
+       order_id, customer_id, region, items, total_amount, new_status, payment_id, payment_amount, payment_method,
+       kafka_timestamp, topic, "partition", "offset", event_type IS NULL AS type_repaired, event_time IS NULL AS time_repaired
+FROM timed WHERE (event_type IS NULL OR event_time IS NULL) AND NOT unparsable AND order_id IS NOT NULL"""
     ),
     "status_history_batch": with_history(
         'SELECT order_id, new_status, event_time, topic, "partition", "offset", __START_AT, __END_AT FROM history'

@@ -53,6 +53,14 @@ def rule_failures_by_batch(spark: SparkSession, base: str) -> DataFrame:
     return layout.read_rule_failures().select("batch_id", "rule_name", "failed", "checked")
 
 
+def quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages that were repaired and added to the cleaned events after an update."""
+    layout = _layout(spark, "quarantine_replay")
+    flows.start_update(spark, _source(base), layout)
+    flows.replay_quarantine(spark, layout)
+    return layout.read_replayed().drop("ingested_at")
+
+
 def history_left_out(spark: SparkSession, base: str) -> DataFrame:
     """Per micro-batch of the history fold: status updates left out for a null order id or sequence."""
     layout = _layout(spark, "history_left_out")

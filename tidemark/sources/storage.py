@@ -70,6 +70,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise FileExistsError(path)
 
 
+def publish_folder(spark: SparkSession, written: str, path: str) -> None:
+    """Give a completely written folder its final name, under which readers find it whole or not at all."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs(spark, written)[1], p):
+        raise FileExistsError(path)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

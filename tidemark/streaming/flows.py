@@ -7,6 +7,8 @@ The flows:
 * silver refine: raw table as a stream -> parse and check -> ``silver_order_events``;
 * quarantine: the raw rows the rules reject, with the rules they fail ->
   ``silver_quarantine``, and per batch how many rows failed which rule;
+* quarantine replay, on request: repairs what can be repaired there and adds
+  it to the cleaned events, beside what the refine flow writes;
 * gold refresh: silver as a stream -> counts and sums of the new rows, added
   to those so far; the three aggregates are read from the newest ones;
 * history fold: silver as a stream -> ``order.updated`` rows -> the versions
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -56,7 +59,7 @@ from tidemark.operators.history import (
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
 from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
-from tidemark.operators.refine import parse_messages, refine, silver_columns
+from tidemark.operators.refine import parse_messages, refine, repaired, silver_columns
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource, read_topic_stream
 
@@ -157,6 +160,12 @@ def silver_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in silver_columns(payload)])
 
 
+def replayed_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
+    """Schema of replayed messages: cleaned events and what was repaired in them."""
+    flags = [T.StructField(name, T.BooleanType()) for name in ("type_repaired", "time_repaired")]
+    return T.StructType([*silver_schema(payload), *flags])
+
+
 @dataclass
 class Layout:
     """Where every dataset and checkpoint of one pipeline lives.
@@ -238,7 +247,24 @@ class Layout:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read_silver(self) -> DataFrame:
-        return storage.read_parquet_or_empty(self.spark, self.stream_path(SILVER), silver_schema(self.payload))
+        """The cleaned events, replayed ones included."""
+        schema = silver_schema(self.payload)
+        refined = storage.read_parquet_or_empty(self.spark, self.stream_path(SILVER), schema)
+        return refined.unionByName(self.read_replayed().select(*schema.fieldNames())) if self.replays() else refined
+
+    @property
+    def replay_path(self) -> str:
+        return f"{self.gen_path(SILVER)}/replayed"
+
+    def replays(self) -> list[str]:
+        """The replays so far, one folder each."""
+        return storage.children(self.spark, self.replay_path, "run-")
+
+    def read_replayed(self) -> DataFrame:
+        """The repaired messages that were added to the cleaned events."""
+        schema = replayed_schema(self.payload)
+        paths = [f"{self.replay_path}/{run}" for run in self.replays()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read_batches(self, path: str, schema) -> DataFrame:
         """All finished batch folders under ``path``."""
@@ -246,7 +272,9 @@ class Layout:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read_quarantine(self) -> DataFrame:
-        return self.read_batches(f"{self.gen_path(QUARANTINE)}/rows", QUARANTINE_SCHEMA)
+        """The rejected messages, without those that were replayed since."""
+        rejected = self.read_batches(f"{self.gen_path(QUARANTINE)}/rows", QUARANTINE_SCHEMA)
+        return rejected.join(self.read_replayed(), list(MESSAGE_KEY), "left_anti") if self.replays() else rejected
 
     def read_rule_failures(self) -> DataFrame:
         """Per batch and rule: rows checked and rows failing."""
@@ -354,8 +382,13 @@ def _stream_of(spark: SparkSession, layout: Layout, name: str, schema: T.StructT
 
 
 def silver_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The cleaned events as a stream."""
-    return _stream_of(spark, layout, SILVER, silver_schema(layout.payload), max_files_per_trigger)
+    """The cleaned events as a stream: what the refine flow appends, and what is replayed from quarantine."""
+    schema = silver_schema(layout.payload)
+    replayed = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        replayed = replayed.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    refined = _stream_of(spark, layout, SILVER, schema, max_files_per_trigger)
+    return refined.unionByName(replayed.parquet(storage.ensure_dir(spark, layout.replay_path)))
 
 
 def start_silver_refine(
@@ -423,6 +456,38 @@ def start_quarantine(
     return _await(query, trigger)
 
 
+def add_repaired(spark: SparkSession, layout: Layout, only: DataFrame | None = None) -> int:
+    """Repair quarantined messages, all or ``only`` those of some positions, and add them to the cleaned events.
+
+    They appear there, and leave the quarantine, in the moment their finished
+    folder gets its name; a run stopped before that changes nothing.  Returns
+    the number of messages added.
+    """
+    waiting = layout.read_quarantine()
+    if only is not None:
+        waiting = waiting.join(only, list(MESSAGE_KEY), "left_semi")
+    seen, written = Observation(), f"{layout.gen_path(SILVER)}/replaying/{uuid.uuid4().hex}"
+    rows = repaired(waiting, layout.payload).observe(seen, F.count(F.lit(1)).alias("added"))
+    following = f"{layout.replay_path}/run-{len(layout.replays()) + 1:06d}"
+    rows.write.parquet(written)
+    added = int(seen.get["added"])
+    if added:
+        storage.publish_folder(spark, written, following)
+    return added
+
+
+def replay_quarantine(spark: SparkSession, layout: Layout) -> int:
+    """Add repairable quarantined messages to the cleaned events, and bring aggregates and history up to date.
+
+    Replaying again adds only what was rejected since.  A run stopped half-way
+    is completed by the next one, or by the next update.
+    """
+    added = add_repaired(spark, layout)
+    start_history_fold(spark, layout)
+    start_gold_refresh(spark, layout)
+    return added
+
+
 def gold_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame, int], None]:
     """The batch function of the gold refresh: adds a batch of cleaned events to the totals of the batches before it."""
     base = layout.gen_path(GOLD_TOTALS)
@@ -585,7 +650,8 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
     New generations are filled beside the old ones, and readers switch when
     all are complete; a refresh that stops before leaves everything as it
     was.  What reads silver as a stream starts anew with it: the aggregates and the
-    history are rebuilt too, and views over the stream fill again on their next run.  A
+    history are rebuilt too, and views over the stream fill again on their next run.
+    Messages replayed from quarantine are repaired and added again.  A
     ``payload`` schema given here stays in use for later updates.  Asking to
     reset a protected dataset raises and changes nothing.  Returns the row
     count of each dataset asked for.
@@ -604,6 +670,8 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
         schema = payload or layout.payload
         storage.write_marker(spark, f"{new.gen_path(SILVER)}/_PAYLOAD", json.dumps(schema.jsonValue()))
     for dataset, start in FILLED_BY.items():
+        if dataset == HISTORY and SILVER in asked and layout.replays():
+            add_repaired(spark, new, only=layout.read_replayed())
         if dataset in rebuilt:
             start(spark, new)
     new.switch()
