@@ -385,6 +385,16 @@ FROM timed WHERE event_type IS NULL OR event_time IS NULL"""
        order_id, customer_id, region, items, total_amount, new_status, payment_id, payment_amount, payment_method,
        kafka_timestamp, topic, "partition", "offset", event_type IS NULL AS type_repaired, event_time IS NULL AS time_repaired
 FROM timed WHERE (event_type IS NULL OR event_time IS NULL) AND NOT unparsable AND order_id IS NOT NULL"""
+    ),
+    "unpaid_order_alerts": with_silver(
+        """, times AS (
+  SELECT order_id, min(event_time) FILTER (WHERE event_type = 'order.created') AS created_at FROM silver
+  WHERE order_id IS NOT NULL GROUP BY order_id),
+due AS (SELECT order_id, created_at, created_at + INTERVAL 24 HOUR AS due_at FROM times WHERE created_at IS NOT NULL),
+paid AS (SELECT order_id, event_time FROM silver WHERE event_type = 'payment.authorized')
+SELECT order_id, created_at, due_at, (SELECT min(event_time) FROM paid WHERE paid.order_id = due.order_id) AS paid_late_at
+FROM due WHERE due_at <= (SELECT max(event_time) FROM silver)
+  AND NOT EXISTS (SELECT 1 FROM paid WHERE paid.order_id = due.order_id AND event_time <= due_at)"""
     ),
     "status_history_batch": with_history(
         'SELECT order_id, new_status, event_time, topic, "partition", "offset", __START_AT, __END_AT FROM history'

@@ -16,8 +16,7 @@ from tidemark.operators import metrics
 from tidemark.operators import producer as prod
 from tidemark.sources.tables import new_run_dir, read_table, table_path
 from tidemark.sources.topics import TopicSource, publish
-from tidemark.streaming import flows
-from tidemark.streaming import stateful
+from tidemark.streaming import alerts, flows, stateful
 
 
 def _source(base: str) -> TopicSource:
@@ -61,6 +60,14 @@ def quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
     return layout.read_replayed().drop("ingested_at")
 
 
+def unpaid_order_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Created orders not paid within a day of the stream's own time, with the payment if it came late."""
+    layout = _layout(spark, "unpaid_order_alerts")
+    flows.start_raw_ingest(spark, _source(base), layout)
+    flows.start_silver_refine(spark, layout)
+    return alerts.run_alerts(spark, layout)
+
+
 def history_left_out(spark: SparkSession, base: str) -> DataFrame:
     """Per micro-batch of the history fold: status updates left out for a null order id or sequence."""
     layout = _layout(spark, "history_left_out")

@@ -466,11 +466,10 @@ def add_repaired(spark: SparkSession, layout: Layout, only: DataFrame | None = N
     waiting = layout.read_quarantine()
     if only is not None:
         waiting = waiting.join(only, list(MESSAGE_KEY), "left_semi")
-    seen, written = Observation(), f"{layout.gen_path(SILVER)}/replaying/{uuid.uuid4().hex}"
-    rows = repaired(waiting, layout.payload).observe(seen, F.count(F.lit(1)).alias("added"))
+    written = f"{layout.gen_path(SILVER)}/replaying/{uuid.uuid4().hex}"
     following = f"{layout.replay_path}/run-{len(layout.replays()) + 1:06d}"
-    rows.write.parquet(written)
-    added = int(seen.get["added"])
+    repaired(waiting, layout.payload).write.parquet(written)
+    added = spark.read.schema(replayed_schema(layout.payload)).parquet(written).count()
     if added:
         storage.publish_folder(spark, written, following)
     return added
