@@ -315,15 +315,17 @@ class Layout:
             GOLD_EVENTS: totals.groupBy("event_type").agg(F.sum("events").alias("event_count")),
         }
 
-    def read_history(self, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+    def read_history(self, before: int | None = None, parts: list[int] | None = None, after: int | None = None) -> DataFrame:
         """The status history, of batches below ``before`` and of some ``parts`` only if given.
 
         Batches hold the versions they added or changed; of each version the
         newest counts.  A merged table stands for all batches up to its own.
+        With ``after``, only versions that later batches wrote are returned.
         """
         path = self.gen_path(HISTORY)
-        merged = storage.latest_version(self.spark, f"{path}/merged", before)
-        batches = storage.complete_versions(self.spark, f"{path}/changes", above=-1 if merged is None else merged)
+        merged = storage.latest_version(self.spark, f"{path}/merged", before) if after is None else None
+        above = after if after is not None else -1 if merged is None else merged
+        batches = storage.complete_versions(self.spark, f"{path}/changes", above=above)
         stored = [] if merged is None else [(merged, "merged")]
         stored += [(v, "changes") for v in batches if before is None or v < before]
         rows = None
