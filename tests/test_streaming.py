@@ -194,6 +194,28 @@ def test_windowed_counts_bounded_by_events(spark, pipeline):
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 600 for r in rows)
 
 
+def test_final_windows_are_written_once_and_open_ones_kept_apart(spark, scratch):
+    layout, source = flows.Layout(spark, f"{scratch}/tables"), TopicSource(path=f"{scratch}/topics")
+    moment = lambda minute: datetime(2026, 3, 2, 10 + minute // 60, minute % 60)
+    final, offset = {}, 0
+    # Made-up orders by minute; the one at minute 3 of the last delivery comes too late.
+    for minutes, finished in (([1, 2, 15], 0), ([4, 50, 95], 2), ([80, 200], 5), ([3, 201], 5)):
+        rows = []
+        for minute in minutes:
+            event = {"event_type": "order.created", "event_time": f"{moment(minute).isoformat()}Z", "order_id": f"O{offset}", "region": None}
+            rows.append((b"k", json.dumps(event).encode(), "orders.created", 0, offset, moment(minute)))
+            offset += 1
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.mode("append").parquet(source.path)
+        flows.start_raw_ingest(spark, source, layout)
+        flows.start_silver_refine(spark, layout)
+        rows = stateful.run_windowed_counts(spark, layout).collect()
+        assert len({r.window_start for r in rows}) == len(rows)
+        now = {r.window_start: r.order_count for r in rows if r.is_final}
+        assert final.items() <= now.items() and len(now) == finished
+        final = now
+    assert final[moment(0)] == 3 and sum(r.order_count for r in rows) == offset - 1
+
+
 @pytest.mark.parametrize("view", [stateful.run_orders_by_region, stateful.run_payment_dedup, stateful.run_windowed_counts])
 def test_views_go_on_after_a_stop_between_writing_and_committing(spark, pipeline, view):
     source, layout, topics = pipeline

@@ -117,7 +117,7 @@ def windowed_order_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     flows.start_silver_refine(spark, layout)
     # The cleaned table's files are not in broker-time order, so it is read in
     # one micro-batch: the watermark then drops nothing an ordered stream keeps.
-    return stateful.run_windowed_counts(spark, layout)
+    return stateful.run_windowed_counts(spark, layout).drop("is_final")
 
 
 def continuous_ingest(spark: SparkSession, base: str) -> DataFrame:

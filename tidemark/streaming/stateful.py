@@ -6,10 +6,11 @@
   (broker time, partition, offset), kept as aggregate state and emitted in
   update mode, so only changed ids leave each batch;
 * windowed order counts: 10-minute event-time windows with a one-hour
-  watermark, so window state is dropped once the watermark passes it;
+  watermark, so window state is dropped once the watermark passes it; final
+  windows are written once, open ones are kept apart;
 * continuous landing and cleaning on a processing-time trigger.
 
-Keyed results land in per-batch snapshots: each batch's changed rows
+Other keyed results land in per-batch snapshots: each batch's changed rows
 replace the previous snapshot's rows with the same key, and a retried batch
 rewrites the same snapshot.
 """
@@ -118,14 +119,48 @@ def run_payment_dedup(spark: SparkSession, layout: flows.Layout, trigger: dict =
     return _latest(spark, base, PAYMENTS)
 
 
-WINDOWS = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("order_count", T.LongType()),
-    ]
-)
+WINDOWS = "window_start timestamp, window_end timestamp, region string, order_count long, latest timestamp"
+
+
+def _window_writer(spark: SparkSession, base: str, watermark: str):
+    """foreachBatch function that writes windows once they are final, and keeps the open ones apart.
+
+    Events of a window are dropped from the batch after next on once the
+    watermark has passed its end, so windows are final that the last batch's
+    latest event lies far enough behind.  The open ones are few: each batch
+    writes them anew.
+    """
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        version, last = storage.version_name(batch_id), storage.latest_version(spark, f"{base}/open", before=batch_id)
+        rows, passed = changes, F.lit(False)
+        if last is not None:
+            before = spark.read.schema(WINDOWS).parquet(f"{base}/open/{storage.version_name(last)}")
+            # The window with the latest event of all is always open.
+            bound = before.agg(F.unix_micros(F.max("latest") - F.expr(f"interval {watermark}")).alias("bound")).first()["bound"]
+            passed = F.lit(False) if bound is None else F.unix_micros("window_end") <= bound
+            both = before.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+            newest = F.max_by(F.struct("window_end", "order_count", "latest"), "_new").alias("_row")
+            rows = both.groupBy("window_start", "region").agg(newest).select("window_start", "_row.window_end", "region", "_row.order_count", "_row.latest")
+        rows = rows.persist()
+        rows.where(passed).write.mode("overwrite").parquet(f"{base}/final/{version}")
+        rows.where(~passed).write.mode("overwrite").parquet(f"{base}/open/{version}")
+        rows.unpersist()
+
+    return flows.per_batch(write, lambda batch_id: storage.exists(spark, f"{base}/open/{storage.version_name(batch_id)}/_SUCCESS"))
+
+
+def read_windows(spark: SparkSession, layout: flows.Layout) -> DataFrame:
+    """All windows so far; those that can still change have ``is_final`` false."""
+    base = layout.view_path("windowed_order_counts")
+    last = storage.latest_version(spark, f"{base}/open")
+    if last is None:
+        return spark.createDataFrame([], WINDOWS).drop("latest").withColumn("is_final", F.lit(True))
+    # Batches that stopped half-way are left out: their open windows are not written yet.
+    final = [f"{base}/final/{storage.version_name(v)}" for v in storage.complete_versions(spark, f"{base}/final") if v <= last]
+    done = spark.read.schema(WINDOWS).parquet(*final).withColumn("is_final", F.lit(True))
+    still_open = spark.read.schema(WINDOWS).parquet(f"{base}/open/{storage.version_name(last)}").withColumn("is_final", F.lit(False))
+    return done.unionByName(still_open).drop("latest")
 
 
 def run_windowed_counts(
@@ -135,31 +170,28 @@ def run_windowed_counts(
     max_files_per_trigger: int | None = None,
     window: str = "10 minutes",
     watermark: str = "1 hour",
-    output_mode: str = "update",
 ) -> DataFrame:
     """Created orders per region and event-time window, late events beyond the watermark dropped.
 
-    In ``update`` mode each batch emits the windows it changed, so the
-    result is complete once the stream is drained; ``append`` emits each
-    window once, after the watermark has passed it.
+    A window is written as final once, when it can no longer change; open ones
+    are shown with their count so far.
     """
     created = flows.silver_stream(spark, layout, max_files_per_trigger).where(F.col("event_type") == F.lit(ORDER_CREATED))
     counts = (
         created.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", window).alias("w"), "region")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "region", "order_count")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.max("event_time").alias("latest"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "region", "order_count", "latest")
     )
-    base = layout.view_path("windowed_order_counts")
     q = (
-        counts.writeStream.outputMode(output_mode)
-        .foreachBatch(_snapshot_writer(spark, base, ["window_start", "region"], WINDOWS))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_window_writer(spark, layout.view_path("windowed_order_counts"), watermark))
         .option("checkpointLocation", layout.checkpoint("windowed_order_counts", flows.SILVER))
         .trigger(**trigger)
         .start()
     )
     flows._await(q, trigger)
-    return _latest(spark, base, WINDOWS)
+    return read_windows(spark, layout)
 
 
 UPDATES = T.StructType(
