@@ -32,12 +32,33 @@ def test_counts_are_exact_and_the_model_beats_word_frequencies(make_docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_probabilities_of_a_context_sum_to_one(make_docs):
+def test_probabilities_of_a_context_sum_to_one(spark, make_docs):
     model = LanguageModel(make_docs(texts(400)))
-    words, back_off = model.words.collect(), model.totals.back_off
-    for context in range(len(back_off)):
-        seen = [dict(zip(r.contexts, r.odds)).get(context, back_off[context] * r.root) for r in words]
-        assert sum(seen) + back_off[context] * model.totals.new_word == pytest.approx(1, abs=0.03)
+    words = model.roots.select("word").union(spark.createDataFrame([(1,)], "word long"))
+    contexts = model.rooms.orderBy(F.desc("customers")).limit(20).union(model.rooms.orderBy("customers", "context").limit(20))
+    sums = model.odds(contexts.select("context").join(words, how="cross")).groupBy("context").agg(F.sum("odds").alias("all")).collect()
+    assert len(sums) == 40 and all(r["all"] == pytest.approx(1, abs=0.03) for r in sums)
+
+
+def test_same_texts_give_the_same_scores_however_they_are_dealt(make_docs):
+    docs = make_docs(texts(300))
+    one, other = (
+        {r.doc_id: r.score for r in LanguageModel(docs.repartition(n)).scores(docs.repartition(n)).collect()} for n in (1, 7)
+    )
+    assert one == pytest.approx(other, rel=1e-12)
+
+
+def test_tables_of_small_restaurants_follow_the_seating_one_by_one():
+    draw, n, weight, discount = random.Random(5), 20, 3.0, 0.4
+    plain = []
+    for _ in range(4000):
+        tables = 1
+        for seated_before in range(1, n):
+            tables += draw.random() < weight / (weight + seated_before - discount * tables)
+        plain.append(tables)
+    seeds = np.arange(4000, dtype=np.uint64) << np.uint64(20)
+    found = seated(np.full(4000, n), np.full(4000, weight), discount, seeds)
+    assert found.mean() == pytest.approx(np.mean(plain), abs=0.15) and found.std() == pytest.approx(np.std(plain), abs=0.15)
 
 
 def test_rare_words_are_contexts_too(make_docs):
@@ -50,7 +71,7 @@ def test_rare_words_are_contexts_too(make_docs):
 def test_tables_stay_within_customers():
     customers = np.array([1, 2, 5, 63, 64, 65, 5000, 10_000_000])
     for weight in (1e-9, 1.0, 1e9):
-        tables = seated(customers, np.full(len(customers), weight), 0.5, np.random.default_rng(1))
+        tables = seated(customers, np.full(len(customers), weight), 0.5, np.arange(len(customers), dtype=np.uint64))
         assert (tables >= 1).all() and (tables <= customers).all()
 
 

@@ -6,22 +6,22 @@ parent, whose own base is uniform over the known words and one unknown word.
 The seating (tables per word and restaurant) is drawn anew in each pass, given
 the totals of the pass before, and averaged over several draws.
 
-Pairs of words, words and restaurants are tables of their own that are joined
-in each pass.  To score texts, each different pair in them gets its probability
+Pairs of words, words and restaurants are tables of their own.  A pass draws and
+joins only the pairs seen more than once; the others are counted once.  To score texts, each different pair in them gets its probability
 first; then one join brings it to every place where the pair stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import byte_groups, hashed_words
+from tidemark.llm.words import byte_groups, hashed_words, mixed
 from tidemark.sources.tables import materialize
 
 #: Passes that settle the table totals, and draws averaged in each.
@@ -45,50 +45,51 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found, text
 
 
+def pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a word after its context."""
+    return mixed(mixed(context) + word)
+
+
 def pairs_of(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token the one before it (the end token for the first of a text), and a hash of both."""
     context = np.r_[END, found[:-1]] if len(found) else found
-    mixed = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + found
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return context, mixed ^ (mixed >> np.uint64(32))
+    return context, pair_hash(context, found)
 
 
-def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Tables after ``customers`` have sat down one by one; ``fresh`` weighs opening a table.
+def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
+    """Tables after ``customers`` have sat down; ``fresh`` weighs opening a table.
 
-    From the 64th customer on they come in small parties (a 32nd of those
-    seated) for which the odds of a new table stay the same.
+    They come in parties of a 32nd of those seated, at least one customer, for
+    which the odds of a new table stay the same.  One random number decides for
+    a party how many open a table, so that the mean is right.  It follows from
+    the restaurant's own seed: the same seed always gives the same tables.
     """
     tables = np.minimum(customers, 1)
     active, seats = np.flatnonzero(customers > 1), 1
     while len(active):
-        party = np.minimum(max(seats // 32, 1) if seats >= 64 else 1, customers[active] - seats)
+        party = np.minimum(max(seats // 32, 1), customers[active] - seats)
         here = tables[active]
         odds = fresh[active] / (fresh[active] + seats - discount * here)
-        opened = random.random(len(active)) < odds if seats < 64 else random.binomial(party, odds)
-        tables[active] = here + opened
-        seats += max(seats // 32, 1) if seats >= 64 else 1
+        chance = (mixed(seeds[active] + np.uint64(seats)) >> np.uint64(11)) * 2.0**-53
+        tables[active] = here + np.minimum(np.floor(party * odds + chance), party).astype(tables.dtype)
+        seats += max(seats // 32, 1)
         active = active[customers[active] > seats]
     return tables
 
 
-def _drawn(customers: Column, fresh: Column, discount: float) -> Column:
+def _drawn(customers: Column, fresh: Column, discount: float, seed: Column) -> Column:
     """Average number of tables over several seatings."""
 
     @F.pandas_udf("double")
-    def draw(n: pd.Series, weight: pd.Series) -> pd.Series:
-        n, weight = n.to_numpy(), weight.to_numpy()
-        random, tables = np.random.default_rng(len(n) + int(n.sum())), np.minimum(n, 1).astype(float)
-        several = np.flatnonzero(n > 1)
-        if len(several):
-            tables[several] = sum(seated(n[several], weight[several], discount, random) for _ in range(DRAWS)) / DRAWS
-        return pd.Series(tables)
+    def draw(n: pd.Series, weight: pd.Series, seed: pd.Series) -> pd.Series:
+        n, weight, seed = n.to_numpy(), weight.to_numpy(), seed.to_numpy().view(np.uint64)
+        return pd.Series(sum(seated(n, weight, discount, mixed(seed + np.uint64(i))) for i in range(DRAWS)) / DRAWS)
 
-    return draw(customers, fresh)
+    return draw(customers, fresh, seed)
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each word after each context, with the hash ``pair`` of both."""
+    """Occurrences ``n`` of each word after each context."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
@@ -98,7 +99,7 @@ def _counted(docs: DataFrame) -> DataFrame:
             held.clear()
             context, pair = pairs_of(found)
             _, first, sizes = np.unique(pair, return_index=True, return_counts=True)
-            columns = {"pair": pair[first], "word": found[first], "context": context[first]}
+            columns = {"context": context[first], "word": found[first]}
             return pd.DataFrame({k: v.view(np.int64) for k, v in columns.items()} | {"n": sizes})
 
         for batch in batches:
@@ -109,8 +110,8 @@ def _counted(docs: DataFrame) -> DataFrame:
         if held:
             yield summed()
 
-    counts = docs.select("text").mapInPandas(count, "pair long, word long, context long, n long")
-    return counts.groupBy("pair", "word", "context").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInPandas(count, "context long, word long, n long")
+    return counts.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> float:
@@ -121,14 +122,13 @@ def _discount(counts: DataFrame) -> float:
 
 @dataclass
 class Totals:
-    """Sizes that all words share, and ``rooms``: customers, tables and the parent's ``share`` of each context."""
+    """Sizes that all words share: tokens, different words, and the tables of all contexts and of the parent."""
 
     words: int
     types: int
     tables: float
     root_tables: float
     root_discount: float
-    rooms: DataFrame
 
     @property
     def new_word(self) -> float:
@@ -136,59 +136,61 @@ class Totals:
         open_ = STRENGTH + self.root_discount * self.root_tables
         return open_ / (STRENGTH + self.tables) / (self.types + 1)
 
-    @property
-    def back_off(self) -> np.ndarray:
-        """The parent's share per context, in the order of contexts; for models that fit into memory."""
-        return np.array([r.share for r in self.rooms.orderBy("context").select("share").collect()])
-
 
 class LanguageModel:
     """The model learned from the texts of ``docs``; null texts count as empty.
 
-    ``pairs`` has the probability ``odds`` of each word in each context it was
-    seen in, ``roots`` each word's count ``n`` and probability ``root`` in the
-    parent.
+    ``pairs`` has the count ``n`` of each word after each context and its
+    ``tables`` there, ``rooms`` the customers, tables and parent's ``share`` of
+    each context, ``roots`` each word's count ``word_n`` and probability
+    ``root`` in the parent.  The same texts always give the same model.
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        pairs = materialize(_counted(docs).withColumn("tables", F.lit(1.0)), "word-pairs")
-        self.discount = _discount(pairs)
-        self._total(pairs)
-        for _ in range(PASSES):
+        counts = materialize(_counted(docs), "word-pairs")
+        self.discount = _discount(counts)
+        # A pair seen once has one table whatever is drawn; these are added up once.
+        once, several = F.count_if(F.col("n") == 1).alias("once"), counts.where("n > 1")
+        self._contexts = materialize(counts.groupBy("context").agg(F.sum("n").alias("customers"), once), "contexts")
+        self._words = materialize(counts.groupBy("word").agg(F.sum("n").alias("n"), once), "words")
+        words, types = self._words.agg(F.sum("n"), F.count("*")).first()
+        self.totals = Totals(words or 0, types, 0.0, float(types), _discount(self._words))
+        seating = several.withColumn("tables", F.lit(1.0))
+        self._total(seating)
+        for turn in range(PASSES):
             fresh = (STRENGTH + self.discount * F.col("room_tables")) * F.col("root")
-            drawn = self._seats(pairs).select("pair", "word", "context", "n", _drawn(F.col("n"), fresh, self.discount).alias("tables"))
-            pairs = materialize(drawn, "word-pairs")
-            self._total(pairs)
-        own = (F.col("n") - self.discount * F.col("tables")) / (STRENGTH + F.col("customers"))
-        odds = own + F.col("share") * F.col("root")
-        self.pairs = materialize(self._seats(pairs).select("pair", "word", "context", odds.alias("odds")), "language-model")
-
-    def _total(self, pairs: DataFrame) -> None:
-        """Sums up the seats of ``pairs`` by context and by word."""
-        rooms = pairs.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("room_tables"))
+            drawn = _drawn(F.col("n"), fresh, self.discount, F.xxhash64("context", "word", F.lit(turn)))
+            seating = materialize(self._known(several).select("context", "word", "n", drawn.alias("tables")), "seating")
+            self._total(seating)
+        self.pairs = counts.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(seating)
+
+    def _total(self, seating: DataFrame) -> None:
+        """Sums up the tables by context and by word, and seats the parent's customers: one for each table."""
+        tables = lambda key: seating.groupBy(key).agg(F.sum("tables").alias("more"))
+        all_tables = F.col("once") + F.coalesce("more", F.lit(0.0))
+        rooms = self._contexts.join(tables("context"), "context", "left").select("context", "customers", all_tables.alias("room_tables"))
         share = (STRENGTH + self.discount * F.col("room_tables")) / (STRENGTH + F.col("customers"))
-        rooms = materialize(rooms.withColumn("share", share), "contexts")
-        words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("sent")), "words")
-        total, types, tables = words.agg(F.sum("n"), F.count("*"), F.sum("sent")).first()
-        discount = _discount(words)
-        before = self.totals.root_tables if hasattr(self, "totals") else float(types)
-        fresh = F.lit((STRENGTH + discount * before) / (types + 1))
-        words = materialize(words.withColumn("root_tables", _drawn(F.ceil("sent"), fresh, discount)), "words")
-        root_tables = words.agg(F.sum("root_tables")).first()[0]
-        self.totals = Totals(total or 0, types, tables or 0.0, root_tables or 0.0, discount, rooms)
-        root = (F.col("sent") - discount * F.col("root_tables")) / (STRENGTH + self.totals.tables) + self.totals.new_word
-        self.roots = words.select("word", F.col("n").alias("word_n"), root.alias("root"))
-
-    def _seats(self, pairs: DataFrame) -> DataFrame:
+        self.rooms = materialize(rooms.withColumn("share", share), "contexts")
+        totals = self.totals
+        fresh = F.lit((STRENGTH + totals.root_discount * totals.root_tables) / (totals.types + 1))
+        words = self._words.join(tables("word"), "word", "left").select("word", F.col("n").alias("word_n"), all_tables.alias("sent"))
+        root_tables = _drawn(F.ceil("sent"), fresh, totals.root_discount, F.col("word"))
+        words = materialize(words.withColumn("root_tables", root_tables), "words")
+        sent, opened = words.agg(F.sum("sent"), F.sum("root_tables")).first()
+        self.totals = totals = replace(totals, tables=sent or 0.0, root_tables=opened or 0.0)
+        root = (F.col("sent") - totals.root_discount * F.col("root_tables")) / (STRENGTH + totals.tables) + totals.new_word
+        self.roots = words.select("word", "word_n", root.alias("root"))
+
+    def _known(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with what is known of their words and contexts, null where nothing is."""
-        return pairs.join(self.roots, "word", "left").join(self.totals.rooms, "context", "left")
+        return pairs.join(self.roots, "word", "left").join(self.rooms, "context", "left")
 
-    @property
-    def words(self) -> DataFrame:
-        """Per word its ``root`` and, for the contexts it was seen in, their places in ``totals.back_off`` and its ``odds``; for small models."""
-        places = self.totals.rooms.select("context", (F.row_number().over(Window.orderBy("context")) - 1).alias("place"))
-        seen = self.pairs.join(places, "context").groupBy("word").agg(F.collect_list(F.struct("place", "odds")).alias("seen"))
-        return self.roots.join(seen, "word").select("word", F.col("word_n").alias("n"), "root", F.col("seen.place").alias("contexts"), "seen.odds")
+    def odds(self, asked: DataFrame) -> DataFrame:
+        """``asked`` (context, word) with the word's count ``word_n``, 0 if unknown, and its probability ``odds`` after the context."""
+        own = (F.col("n") - self.discount * F.col("tables")) / (STRENGTH + F.col("customers"))
+        parent = F.coalesce("share", F.lit(1.0)) * F.coalesce("root", F.lit(self.totals.new_word))
+        found = self._known(asked.join(self.pairs, ["context", "word"], "left"))
+        return found.select("context", "word", F.coalesce("word_n", F.lit(0)).alias("word_n"), (F.coalesce(own, F.lit(0.0)) + parent).alias("odds"))
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
@@ -206,13 +208,15 @@ class LanguageModel:
                     doc = batch["doc_id"].iloc[first : first + len(texts)].array
                     yield pd.DataFrame({"doc_id": doc.take(text), "pair": pairs_of(found)[1].view(np.int64)})
 
+        @F.pandas_udf("long")
+        def hashed(context: pd.Series, word: pd.Series) -> pd.Series:
+            return pd.Series(pair_hash(*(c.to_numpy().view(np.uint64) for c in (context, word))).view(np.int64))
+
         rows = docs.select(F.col("doc_id").cast("long"), "text")
-        asked = self._seats(_counted(docs).drop("n")).join(self.pairs.select("pair", "odds"), "pair", "left")
-        parent = F.coalesce("share", F.lit(1.0)) * F.coalesce("root", F.lit(self.totals.new_word))
-        base = F.log10(F.coalesce("word_n", F.lit(0)) + 1) - float(np.log10(self.totals.words + self.totals.types + 1))
-        known = F.col("word_n").isNotNull().cast("long")
-        odds = asked.select("pair", known.alias("known"), base.alias("base"), F.log10(F.coalesce("odds", parent)).alias("score"))
+        odds = self.odds(_counted(docs).drop("n")).select(hashed("context", "word").alias("pair"), "word_n", F.log10("odds").alias("score"))
         found = rows.mapInPandas(places, "doc_id long, pair long").join(materialize(odds, "pair-scores"), "pair")
+        base = F.log10(F.col("word_n") + 1) - float(np.log10(self.totals.words + self.totals.types + 1))
+        found = found.select("doc_id", (F.col("word_n") > 0).cast("long").alias("known"), base.alias("base"), "score")
         sums = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("tokens"), *[F.sum(c).alias(c) for c in ("known", "base", "score")])
         copies = rows.groupBy("doc_id").agg(F.count("*").alias("copies"))
         mean = lambda c: F.col(c) / F.col("copies")
