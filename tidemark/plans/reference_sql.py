@@ -616,6 +616,19 @@ UNION ALL SELECT 'event_counts_by_type', 'event_count', sum(event_count) FROM ev
 UNION ALL SELECT 'order_status_current', 'orders', count(DISTINCT order_id) FILTER (WHERE __END_AT IS NULL) FROM versions
 UNION ALL SELECT 'order_status_history', 'status_versions', count(*) FROM versions"""
 
+REPORT_SQL["active_customers_by_period"] = with_silver(
+    """, created AS (SELECT event_time::DATE AS day, region, customer_id, order_id FROM silver
+                     WHERE event_type = 'order.created' AND customer_id IS NOT NULL),
+periods AS (SELECT 'day' AS grain, day AS period_start, * FROM created
+            UNION ALL SELECT 'week', date_trunc('week', day)::DATE, * FROM created
+            UNION ALL SELECT 'all', NULL::DATE, * FROM created)
+SELECT grain, period_start, false AS all_regions, region, count(DISTINCT customer_id)::BIGINT AS customers,
+       count(DISTINCT order_id)::BIGINT AS orders
+FROM periods GROUP BY grain, period_start, region
+UNION ALL SELECT grain, period_start, true, NULL, count(DISTINCT customer_id)::BIGINT, count(DISTINCT order_id)::BIGINT
+FROM periods GROUP BY grain, period_start"""
+)
+
 REPORT_SQL["full_refresh_rebuild"] = (
     "SELECT * FROM (" + REPORT_SQL["update_run_all_datasets"] + ") WHERE dataset <> 'raw_kafka_orders'"
 )

@@ -16,7 +16,7 @@ from tidemark.operators import metrics
 from tidemark.operators import producer as prod
 from tidemark.sources.tables import new_run_dir, read_table, table_path
 from tidemark.sources.topics import TopicSource, publish
-from tidemark.streaming import alerts, flows, stateful
+from tidemark.streaming import active, alerts, flows, stateful
 
 
 def _source(base: str) -> TopicSource:
@@ -68,6 +68,14 @@ def unpaid_order_alerts(spark: SparkSession, base: str) -> DataFrame:
     return alerts.run_alerts(spark, layout)
 
 
+def active_customers_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customers and orders per day, week and in all, by region and in total, from stored bitmaps."""
+    layout = _layout(spark, "active_customers_by_period")
+    flows.start_raw_ingest(spark, _source(base), layout)
+    flows.start_silver_refine(spark, layout)
+    return active.run_active_customers(spark, layout)
+
+
 def history_left_out(spark: SparkSession, base: str) -> DataFrame:
     """Per micro-batch of the history fold: status updates left out for a null order id or sequence."""
     layout = _layout(spark, "history_left_out")
