@@ -203,6 +203,17 @@ def test_overtaken_updates_match_brute_force_with_hot_order(spark):
     assert base
 
 
+def test_ranking_a_hot_order_reads_each_update_once(spark, capsys):
+    from tidemark.operators.overtaking import _ranked, collapse_with_broker_time
+
+    at = dt.datetime(2026, 3, 2)
+    updates = spark.createDataFrame([("A", "x", at, "t", 0, 1, at)], UPDATE_SCHEMA + ", kafka_timestamp timestamp")
+    _ranked(collapse_with_broker_time(updates), "order_id", 500_000).explain()
+    plan = capsys.readouterr().out.lower()
+    # A frame from the next row to the last is read again for every row of the order.
+    assert "rowframe, unboundedpreceding$(), -1" in plan and "rowframe, 1, unboundedfollowing" not in plan
+
+
 def test_statuses_at_payment_do_not_depend_on_chunks(spark):
     moment = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
     changes = [("A", f"s{m}", moment(m), "t", 0, m) for m in (10, 20, 20, 30, 40)] + [("B", None, moment(5), "t", 0, 99)]

@@ -21,7 +21,9 @@ updates:
 
 Work is ``O(n log n)`` rows for an order of ``n`` updates, spread over
 tasks however hot the order.  The earliest overtaking broker time is the
-minimum broker time among all later updates, a suffix minimum per chunk.
+minimum broker time among all later updates, a running minimum from the end of
+each chunk backwards.  Collapsed and ranked updates are written to the shared
+work folder, since several steps read them.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.chunks import ROWS_PER_CHUNK, with_chunks
 from tidemark.operators.joins import null_safe_join
+from tidemark.sources.tables import materialize
 
 _ID = ["topic", "partition", "offset"]
 
@@ -51,21 +54,23 @@ def collapse_with_broker_time(updates: DataFrame, key: str = "order_id") -> Data
 
 def _ranked(rows: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
     chunked = with_chunks(rows, [key], F.unix_micros("event_time"), rows_per_chunk=rows_per_chunk)
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("event_time", "offset")
-    later_in_chunk = in_chunk.rowsBetween(1, Window.unboundedFollowing)
+    # Latest first: a frame that reaches to the end of a chunk would be read again for every row.
+    from_end = Window.partitionBy(key, "_chunk").orderBy(F.desc("event_time"), F.desc("offset"))
     local = chunked.select(
         "*",
-        (F.row_number().over(in_chunk) - 1).alias("_local"),
-        F.min("kafka_timestamp").over(later_in_chunk).alias("_later_min_local"),
+        F.row_number().over(from_end).alias("_from_end"),
+        F.min("kafka_timestamp").over(from_end.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min_local"),
     )
     sizes = chunked.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_size"), F.min("kafka_timestamp").alias("_cmin"))
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    chunks_from_end = Window.partitionBy(key).orderBy(F.desc("_chunk"))
     prefix = sizes.select(
         key,
         "_chunk",
+        "_size",
         F.coalesce(F.sum("_size").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_size").over(Window.partitionBy(key)).alias("_n"),
-        F.min("_cmin").over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("_later_min_chunks"),
+        F.min("_cmin").over(chunks_from_end.rowsBetween(Window.unboundedPreceding, -1)).alias("_later_min_chunks"),
     )
     joined = local.join(prefix, [key, "_chunk"], "left")
     return joined.select(
@@ -73,7 +78,7 @@ def _ranked(rows: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
         *_ID,
         "event_time",
         "kafka_timestamp",
-        (F.col("_local") + F.col("_before")).alias("_rank"),
+        (F.col("_before") + F.col("_size") - F.col("_from_end")).alias("_rank"),
         "_n",
         F.least("_later_min_local", "_later_min_chunks").alias("_later_min"),
     )
@@ -85,7 +90,8 @@ def overtaken_updates(updates: DataFrame, key: str = "order_id", rows_per_chunk:
     ``updates`` needs the key, ``new_status``, ``event_time``, ``topic``,
     ``partition``, ``offset`` and ``kafka_timestamp``.
     """
-    ranked = _ranked(collapse_with_broker_time(updates, key), key, rows_per_chunk)
+    collapsed = materialize(collapse_with_broker_time(updates, key), "collapsed-updates")
+    ranked = materialize(_ranked(collapsed, key, rows_per_chunk).where(F.col("_n") > 1), "ranked-updates")
     levels = F.greatest(F.ceil(F.log2(F.col("_n").cast("double"))).cast("int"), F.lit(1))
     per_level = ranked.select("*", F.explode(F.sequence(F.lit(0), levels - 1)).alias("_level"))
     kts = F.unix_micros("kafka_timestamp")
