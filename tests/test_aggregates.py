@@ -75,3 +75,18 @@ def test_a_filter_keeps_a_metrics_groups(spark):
     view = MetricView(rows, {"region": "upper(region)"}, {"total": F.sum("n")})
     found = {tuple(r) for r in view.query(["region"], where="region = 'NORTH'").collect()}
     assert found == {("NORTH", 3)}
+
+
+def test_cube_counts_each_combination_apart(spark, capsys):
+    rows = spark.createDataFrame([("a", "t", "O1"), ("a", None, "O1"), (None, "t", "O2")], "event_type string, topic string, order_id string")
+    view = MetricView(rows, {"event_type": "event_type", "topic": "topic"}, {"orders": "count(DISTINCT order_id)"})
+    cube = view.cube(["event_type", "topic"])
+    cube.explain()
+    # Expanded rows would put the distinct orders of all combinations into the same tasks.
+    assert "Expand" not in capsys.readouterr().out
+    found = {(r.event_type, r.topic, r.all_event_type, r.all_topic): r.orders for r in cube.collect()}
+    pairs = {("a", "t", False, False): 1, ("a", None, False, False): 1, (None, "t", False, False): 1}
+    types = {("a", None, False, True): 1, (None, None, False, True): 1}
+    topics = {(None, "t", True, False): 2, (None, None, True, False): 1}
+    assert found == pairs | types | topics | {(None, None, True, True): 2}
+    assert MetricView(rows.limit(0), view.dimensions, view.measures).cube(["topic"]).count() == 0

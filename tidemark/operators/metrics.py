@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,16 +69,21 @@ class MetricView:
 
         Each dimension gets an ``all_<name>`` flag that is true where the row
         spans all its values, so a real null group differs from a total.
+        Each combination is an aggregation of its own over the source, so no
+        task holds the distinct values of several; store a source that is
+        costly to compute.
         """
-        names = list(measures) if measures is not None else list(self.measures)
-        base = self._base()
-        dims = base.select("*", *[_as_column(self.dimensions[d]).alias(f"_dim_{d}") for d in by])
-        dims = dims.drop(*[d for d in by if d in base.columns])
-        for d in by:
-            dims = dims.withColumnRenamed(f"_dim_{d}", d)
-        flags = [F.grouping(d).alias(f"_all_{d}") for d in by]
-        out = dims.cube(*by).agg(*[_as_column(self.measures[m]).alias(m) for m in names], *flags)
-        return out.select(*by, *[(F.col(f"_all_{d}") == 1).alias(f"all_{d}") for d in by], *names)
+        names = self._chosen(measures)
+        levels = [self._level(kept, by, names) for size in range(len(by), -1, -1) for kept in combinations(by, size)]
+        out = reduce(lambda all_, level: all_.unionByName(level, allowMissingColumns=True), levels)
+        return out.select(*by, *[f"all_{d}" for d in by], *names)
+
+    def _level(self, kept, by, names) -> DataFrame:
+        """Measures grouped by the ``kept`` dimensions of ``by``; no rows give no total."""
+        dims = [_as_column(self.dimensions[d]).alias(d) for d in kept]
+        aggs = [_as_column(self.measures[m]).alias(m) for m in names]
+        grouped = self._base().groupBy(*dims or [F.lit(0).alias("_total")]).agg(*aggs)
+        return grouped.select(*kept, *[F.lit(d not in kept).alias(f"all_{d}") for d in by], *names)
 
 
 def totals(views: dict[str, MetricView]) -> DataFrame:

@@ -174,7 +174,7 @@ def metric_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metric_dimension_cube(spark: SparkSession, base: str) -> DataFrame:
-    silver = _events(spark, base, columns=["event_type", "topic", "order_id", "event_time", "region", "total_amount", "payment_amount"])
+    silver = materialize(_events(spark, base, columns=["event_type", "topic", "order_id"]), "cleaned-events")
     cube = met.events_metric(silver).cube(["event_type", "topic"], ["events", "orders"])
     return cube.select("event_type", "topic", F.col("all_event_type").alias("all_types"), F.col("all_topic").alias("all_topics"), "events", "orders")
 
