@@ -18,7 +18,6 @@ from tidemark.functions.schemas import PAYLOAD_SCHEMA
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
 _YEAR_ONLY = r"^\d{4}\z"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _CORRUPT = "_corrupt_record"
 # Non-numeric number tokens the parser accepts but a strict syntax check does not.
@@ -90,7 +89,9 @@ def parse_event_time(text: Column) -> Column:
     Text without an offset is read as UTC whatever the session time zone;
     fraction digits beyond microseconds are cut off.  Never fails.
     """
-    with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # Asked of date-times only, where the sign of an offset is the sixth character from the end.
+    has_zone = F.endswith(text, F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     normalized = (
         F.when(text.rlike(_DATE_TIME), with_zone)
         .when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
