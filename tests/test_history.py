@@ -162,6 +162,18 @@ def test_any_batching_gives_the_rebuild(spark, seed, cuts):
     assert set(opens.values()) == {1}
 
 
+def test_updates_are_shuffled_once_before_they_are_sorted(spark, monkeypatch, capsys):
+    frames = []
+    monkeypatch.setattr("tidemark.operators.history.materialize", lambda rows, job: frames.append(rows) or rows)
+    at = dt.datetime(2026, 3, 2)
+    rows = [("A", "x", at, "t", 0, 1), ("A", "y", at, "t", 1, 1), ("A", "y", at, "t", 1, 1), ("A", None, at, "t", 0, 2)]
+    history = build_history(spark.createDataFrame(rows, UPDATE_SCHEMA))
+    frames[0].explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    versions = [(r.new_status, r.partition, r.offset, r["__END_AT"] and r["__END_AT"].offset) for r in history.orderBy("offset").collect()]
+    assert versions == [("y", 1, 1, 2), (None, 0, 2, None)]
+
+
 def test_null_keys_are_left_out(spark):
     rows = [("A", "x", dt.datetime(2026, 3, 2), "orders.updated", 0, 1), (None, "y", dt.datetime(2026, 3, 2), "orders.updated", 0, 2)]
     h = build_history(spark.createDataFrame(rows, UPDATE_SCHEMA))

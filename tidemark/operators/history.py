@@ -52,25 +52,6 @@ def left_out_updates(updates: DataFrame, key: str = "order_id") -> DataFrame:
     return updates.agg(F.count_if(bad).alias("left_out"))
 
 
-def collapse_updates(updates: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row per (key, sequence); among equal sequences the highest partition wins.
-
-    An aggregate, so copies of the same update combine on the map side
-    before any shuffle.  Topic and status break remaining ties so the choice
-    is deterministic.
-    """
-    valid = history_input(updates, key)
-    pick = F.max(F.struct("partition", "topic", "new_status")).alias("_pick")
-    return valid.groupBy(key, "event_time", "offset").agg(pick).select(
-        key,
-        F.col("_pick.new_status").alias("new_status"),
-        "event_time",
-        F.col("_pick.topic").alias("topic"),
-        F.col("_pick.partition").alias("partition"),
-        "offset",
-    )
-
-
 def build_history(updates: DataFrame, key: str = "order_id", ranges: int | None = None) -> DataFrame:
     """Whole history from update rows (batch): the SCD2 rebuild.
 
@@ -81,15 +62,17 @@ def build_history(updates: DataFrame, key: str = "order_id", ranges: int | None
     shuffle partitions), so the input is read once.
     """
     order = [key, "event_time", "offset"]
-    rows = collapse_updates(updates, key)
+    rows = history_input(updates, key).select(key, *[c for c in UPDATE_COLUMNS if c != "order_id"])
     rows = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     rows = materialize(rows.withColumn("_range", F.spark_partition_id()), "sorted-updates")
     place = F.struct(F.col(key).alias("key"), sequence().alias("seq"))
     first = rows.groupBy("_range").agg(F.min(place).alias("_first"))
     borders = first.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_border"))
-    following = F.lead(place).over(Window.partitionBy("_range").orderBy(*order))
+    following = F.lead(place).over(Window.partitionBy("_range").orderBy(*order, "partition", "topic", "new_status"))
+    # Equal sequences lie in one range; the last of them, of the highest partition, is the version.
+    kept = rows.withColumn("_next", following).where(~F.col("_next").eqNullSafe(place))
     # One row per range: the table has as many rows as the sort had tasks.
-    joined = rows.withColumn("_next", following).join(F.broadcast(borders), "_range")
+    joined = kept.join(F.broadcast(borders), "_range")
     after = F.coalesce("_next", "_border")
     return joined.select(
         key,
