@@ -14,7 +14,9 @@ from tidemark.functions.parse import decode_envelope
 from tidemark.operators.history import (
     build_history,
     change_feed,
+    changed_versions,
     current_order_status,
+    hot_order_cuts,
     status_as_of,
     status_update_stream,
 )
@@ -162,6 +164,22 @@ def test_any_batching_gives_the_rebuild(spark, seed, cuts):
     assert set(opens.values()) == {1}
 
 
+def test_changes_do_not_depend_on_chunks_of_a_hot_order(spark):
+    rows = _random_updates(3, 400)
+    first, second = (spark.createDataFrame(some, UPDATE_SCHEMA) for some in (rows[:250], rows[250:]))
+    cuts, looked_at = hot_order_cuts([first, second], one_in=1, per_chunk=20)
+    assert len(cuts["HOT"]) > 3 and looked_at == len({(r[0], r[2], r[5]) for r in rows})
+    old = changed_versions(None, first, cuts=hot_order_cuts([first], one_in=1, per_chunk=20)[0], pieces=2)
+    assert _rows(old) == _brute_force(rows[:250])
+    changes = changed_versions(old, second, cuts=cuts, pieces=2)
+    replaced = {row[0::2][:2]: row for row in _rows(old)}
+    known = set(replaced)
+    replaced.update({row[0::2][:2]: row for row in _rows(changes)})
+    assert sorted(replaced.values(), key=repr) == _brute_force(rows)
+    start = lambda r: (r.order_id, (r["__START_AT"].event_time, r["__START_AT"].offset))
+    assert all((r.was is not None) == (start(r) in known) for r in changes.collect())
+
+
 def test_updates_are_shuffled_once_before_they_are_sorted(spark, monkeypatch, capsys):
     frames = []
     monkeypatch.setattr("tidemark.operators.history.materialize", lambda rows, job: frames.append(rows) or rows)
