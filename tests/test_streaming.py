@@ -344,6 +344,14 @@ def test_aggregates_take_in_new_rows_only_and_equal_a_recomputation(spark, pipel
     assert _gold(layout) == expected
 
 
+def test_aggregates_read_only_their_columns(spark, pipeline, monkeypatch):
+    source, layout, topics = pipeline
+    columns, totals = [], flows.agg.event_totals
+    monkeypatch.setattr(flows.agg, "event_totals", lambda batch: columns.append(set(batch.columns)) or totals(batch))
+    flows.run_update(spark, source, layout)
+    assert columns == [{"event_type", "region", "payment_method", "total_amount", "payment_amount"}]
+
+
 def test_a_batch_reads_only_the_history_parts_of_its_orders(spark, scratch):
     schema = "order_id string, new_status string, event_time timestamp, topic string, partition int, offset long"
     when = F.timestamp_seconds(F.col("id") + 1_700_000_000)

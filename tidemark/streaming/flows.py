@@ -516,8 +516,10 @@ def gold_folder(spark: SparkSession, layout: Layout) -> Callable[[DataFrame, int
 
 def start_gold_refresh(spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None):
     """Bring the three aggregates up to date with silver; only rows that no earlier refresh took in are read."""
+    # A batch is handed over with all its columns, so those not needed are left out before.
     query = (
         silver_stream(spark, layout, max_files_per_trigger)
+        .select("event_type", "region", "payment_method", "total_amount", "payment_amount")
         .writeStream.foreachBatch(gold_folder(spark, layout))
         .option("checkpointLocation", layout.checkpoint("gold_refresh", GOLD_TOTALS))
         .trigger(**trigger)
