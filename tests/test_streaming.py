@@ -278,6 +278,22 @@ def test_every_raw_row_is_counted_once(spark, pipeline):
     assert checked == layout.read_raw().count() == 20
 
 
+def test_the_history_fold_reads_a_batch_twice(spark, pipeline):
+    source, layout, _ = pipeline
+    flows.run_update(spark, source, layout)
+    updates, read = status_update_stream(layout.read_silver()), spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    fresh = flows.Layout(spark, f"{layout.root}-fresh")
+    flows.history_folder(spark, fresh)(updates.mapInPandas(counted, updates.schema), 0)
+    assert 0 < read.value <= 2 * updates.count()
+    assert _rows(fresh.read_history()) == _rows(layout.read_history())
+
+
 def test_history_batches_hold_only_changes(spark, pipeline):
     source, layout, topics = pipeline
     flows.run_update(spark, source, layout)
