@@ -459,3 +459,21 @@ def test_repaired_messages_join_every_dataset_once(spark, pipeline, monkeypatch,
     _drop_batch(spark, topics, 2)
     flows.run_update(spark, source, layout)
     assert layout.read_silver().count() == after[0] + 6
+
+
+def test_quarantine_needs_no_raw_messages(spark, pipeline, monkeypatch):
+    source, layout, _ = pipeline
+    flows.start_raw_ingest(spark, source, layout)
+    flows.start_silver_refine(spark, layout)
+    stream_of = flows._stream_of
+
+    def parsed_only(spark, layout, name, *rest):
+        assert name != flows.RAW
+        return stream_of(spark, layout, name, *rest)
+
+    monkeypatch.setattr(flows, "_stream_of", parsed_only)
+    flows.start_quarantine(spark, layout)
+    positions = lambda table: {(r.topic, r.partition, r.offset) for r in table.collect()}
+    cleaned, rejected = positions(layout.read_silver()), positions(layout.read_quarantine())
+    assert len(rejected) == 5 and not cleaned & rejected and cleaned | rejected == positions(layout.read_raw())
+    assert "unparsable" not in layout.read_silver().columns

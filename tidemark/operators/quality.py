@@ -58,20 +58,25 @@ def failure_metrics(rules) -> list[Column]:
     return cols
 
 
-def expect_or_drop(df: DataFrame, rules, observation: Observation | str | None = None) -> DataFrame:
-    """Rows of ``df`` passing every rule.
+def expected(df: DataFrame, rules, observation: Observation | str | None = None) -> DataFrame:
+    """``df`` with its failures counted.
 
     With ``observation`` the failure counts are collected while the rows flow
     (no extra pass): an ``Observation`` on batch input, or a name whose metrics
     appear in a streaming query's progress; ``"auto"`` picks one.  The
-    observation also sits between the parse and the filter, so the optimizer
-    does not copy the parse into the filter: each payload is parsed once.
+    observation also sits between the parse and what follows, so the optimizer
+    does not copy the parse into a filter: each payload is parsed once.
     """
     if observation == "auto":
         observation = f"cleaning_rules_{next(_names)}" if df.isStreaming else Observation()
     if observation is not None:
         df = df.observe(observation, *failure_metrics(rules))
-    return df.where(passes_all(rules))
+    return df
+
+
+def expect_or_drop(df: DataFrame, rules, observation: Observation | str | None = None) -> DataFrame:
+    """Rows of ``df`` passing every rule; failures are counted as in ``expected``."""
+    return expected(df, rules, observation).where(passes_all(rules))
 
 
 def failure_counts(df: DataFrame, rules) -> DataFrame:

@@ -27,7 +27,10 @@ from tidemark.functions.schemas import (
     PAYLOAD_SCHEMA,
     TOPIC_OF_EVENT,
 )
-from tidemark.operators.quality import CLEANING_RULES, expect_or_drop
+from tidemark.operators.quality import CLEANING_RULES, expect_or_drop, expected, fails_any
+
+#: What is kept of a rejected message beside its fields; all null for a cleaned event, ``unparsable`` for these only.
+REJECTED_COLUMNS = ("message_key", "message_value", "unparsable")
 
 
 def subscribed(messages: DataFrame, topics=ORDER_TOPICS) -> DataFrame:
@@ -83,6 +86,13 @@ def refine(
     return kept.select(*silver_columns(schema))
 
 
+def refine_all(bronze: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA, rules=CLEANING_RULES) -> DataFrame:
+    """Every message in the silver row shape; those failing a cleaning rule have ``REJECTED_COLUMNS`` as well."""
+    events = expected(parse_messages(bronze, schema, keep_raw=True), rules, "auto")
+    rejected = fails_any(rules)
+    return events.select(*silver_columns(schema), *[F.when(rejected, F.col(c)).alias(c) for c in REJECTED_COLUMNS])
+
+
 def repaired(quarantined: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Cleaned events from quarantined messages that lack only a usable type or time.
 

@@ -45,9 +45,10 @@ def silver_event_refine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_failures_by_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Per micro-batch of the quarantine flow: raw rows failing each cleaning rule, and rows checked."""
+    """Per micro-batch of the quarantine flow: messages failing each cleaning rule, and messages checked."""
     layout = _layout(spark, "rule_failures_by_batch")
     flows.start_raw_ingest(spark, _source(base), layout)
+    flows.start_silver_refine(spark, layout)
     flows.start_quarantine(spark, layout)
     return layout.read_rule_failures().select("batch_id", "rule_name", "failed", "checked")
 

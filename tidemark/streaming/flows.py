@@ -4,9 +4,10 @@
 The flows:
 
 * raw ingest: topic stream -> ``raw_kafka_orders`` (append, file sink);
-* silver refine: raw table as a stream -> parse and check -> ``silver_order_events``;
-* quarantine: the raw rows the rules reject, with the rules they fail ->
-  ``silver_quarantine``, and per batch how many rows failed which rule;
+* silver refine: raw table as a stream -> parse and check -> ``silver_order_events``,
+  where rejected messages are kept too, marked as such and hidden from readers;
+* quarantine: the messages the rules reject, with the rules they fail ->
+  ``silver_quarantine``, and per batch how many failed which rule; nothing is parsed again;
 * quarantine replay, on request: repairs what can be repaired there and adds
   it to the cleaned events, beside what the refine flow writes;
 * gold refresh: silver as a stream -> counts and sums of the new rows, added
@@ -60,7 +61,7 @@ from tidemark.operators.history import (
 from tidemark.operators.messages import quarantine
 from tidemark.operators.orders import order_facts
 from tidemark.operators.quality import ALL_RULES, CLEANING_RULES, failure_metrics
-from tidemark.operators.refine import parse_messages, refine, repaired, silver_columns
+from tidemark.operators.refine import REJECTED_COLUMNS, refine_all, repaired, silver_columns
 from tidemark.sources import storage
 from tidemark.sources.topics import TopicSource, read_topic_stream
 
@@ -169,6 +170,12 @@ def silver_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in silver_columns(payload)])
 
 
+def refined_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
+    """Schema of what the refine flow writes: cleaned events, and rejected messages, for which ``unparsable`` is set."""
+    kept = [T.StructField("message_key", T.StringType()), T.StructField("message_value", T.StringType()), T.StructField("unparsable", T.BooleanType())]
+    return T.StructType([*silver_schema(payload), *kept])
+
+
 def replayed_schema(payload: T.StructType = PAYLOAD_SCHEMA) -> T.StructType:
     """Schema of replayed messages: cleaned events and what was repaired in them."""
     flags = [T.StructField(name, T.BooleanType()) for name in ("type_repaired", "time_repaired")]
@@ -258,7 +265,8 @@ class Layout:
     def read_silver(self) -> DataFrame:
         """The cleaned events, replayed ones included."""
         schema = silver_schema(self.payload)
-        refined = storage.read_parquet_or_empty(self.spark, self.stream_path(SILVER), schema)
+        written = storage.read_parquet_or_empty(self.spark, self.stream_path(SILVER), refined_schema(self.payload))
+        refined = written.where("unparsable is null").select(*schema.fieldNames())
         return refined.unionByName(self.read_replayed().select(*schema.fieldNames())) if self.replays() else refined
 
     @property
@@ -403,17 +411,18 @@ def silver_stream(spark: SparkSession, layout: Layout, max_files_per_trigger: in
     replayed = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         replayed = replayed.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    refined = _stream_of(spark, layout, SILVER, schema, max_files_per_trigger)
+    written = _stream_of(spark, layout, SILVER, refined_schema(layout.payload), max_files_per_trigger)
+    refined = written.where("unparsable is null").select(*schema.fieldNames())
     return refined.unionByName(replayed.parquet(storage.ensure_dir(spark, layout.replay_path)))
 
 
 def start_silver_refine(
     spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None
 ):
-    """Parse new raw rows, drop those failing the cleaning rules, append to silver."""
+    """Parse new raw rows and append them to silver; those failing the cleaning rules are marked, for the quarantine."""
     raw = _stream_of(spark, layout, RAW, RAW_SCHEMA, max_files_per_trigger)
     query = (
-        refine(raw, layout.payload, CLEANING_RULES).writeStream.format("parquet")
+        refine_all(raw, layout.payload, CLEANING_RULES).writeStream.format("parquet")
         .option("checkpointLocation", layout.checkpoint("silver_refine", SILVER))
         .outputMode("append")
         .trigger(**trigger)
@@ -443,19 +452,19 @@ def per_batch(
 def start_quarantine(
     spark: SparkSession, layout: Layout, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None
 ):
-    """Keep the raw rows the cleaning rules reject, and count per batch the rows failing each rule.
+    """Keep the messages the cleaning rules reject, and count per batch those failing each rule.
 
-    A flow of its own over the raw table.  The counts are taken while the
+    A flow of its own over what the refine flow has parsed.  The counts are taken while the
     rejected rows are written; both belong to the batch id, so a retried
     batch counts once.
     """
-    base, payload = layout.gen_path(QUARANTINE), layout.payload
+    base = layout.gen_path(QUARANTINE)
+    columns = [*MESSAGE_KEY, "kafka_timestamp", "event_type", "event_time", *REJECTED_COLUMNS]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        parsed = parse_messages(batch, payload, keep_raw=True).observe(seen, *failure_metrics(CLEANING_RULES))
         version = storage.version_name(batch_id)
-        quarantine(parsed).write.mode("overwrite").parquet(f"{base}/rows/{version}")
+        quarantine(batch.observe(seen, *failure_metrics(CLEANING_RULES))).write.mode("overwrite").parquet(f"{base}/rows/{version}")
         counts = seen.get
         names = [*(r.name for r in CLEANING_RULES), ALL_RULES]
         rows = [(n, int(counts.get(n) or 0), int(counts.get("checked") or 0), batch_id) for n in names]
@@ -463,7 +472,8 @@ def start_quarantine(
 
     done = lambda batch_id: storage.exists(spark, f"{base}/failures/{storage.version_name(batch_id)}/_SUCCESS")
     query = (
-        _stream_of(spark, layout, RAW, RAW_SCHEMA, max_files_per_trigger)
+        _stream_of(spark, layout, SILVER, refined_schema(layout.payload), max_files_per_trigger)
+        .select(*columns)
         .writeStream.foreachBatch(per_batch(write, done))
         .option("checkpointLocation", layout.checkpoint("quarantine", QUARANTINE))
         .trigger(**trigger)
@@ -671,7 +681,7 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
 
     New generations are filled beside the old ones, and readers switch when
     all are complete; a refresh that stops before leaves everything as it
-    was.  What reads silver as a stream starts anew with it: the aggregates and the
+    was.  What reads silver as a stream starts anew with it: the quarantine, the aggregates and the
     history are rebuilt too, and views over the stream fill again on their next run.
     Messages replayed from quarantine are repaired and added again.  A
     ``payload`` schema given here stays in use for later updates.  Asking to
@@ -686,7 +696,7 @@ def full_refresh(spark: SparkSession, layout: Layout, datasets=DERIVED, payload:
     if asked & {SILVER, GOLD_ORDERS, GOLD_PAYMENTS, GOLD_EVENTS}:
         rebuilt.add(GOLD_TOTALS)
     if SILVER in asked:
-        rebuilt.add(HISTORY)
+        rebuilt |= {QUARANTINE, HISTORY}
     new = layout.rebuilt(rebuilt)
     if SILVER in asked:
         schema = payload or layout.payload
