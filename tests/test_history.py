@@ -257,3 +257,10 @@ def test_statuses_at_payment_do_not_depend_on_chunks(spark):
     for rows_per_chunk in (2, 1000):
         found = status_at_payments(payments, history, rows_per_chunk).orderBy("offset").collect()
         assert [(r.has_status, r.new_status) for r in found] == expected
+
+
+def test_a_first_fold_looks_for_successors_only(spark, capsys):
+    first = changed_versions(None, spark.createDataFrame(_random_updates(5, 60), UPDATE_SCHEMA))
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "lead(" in plan and "last(" not in plan
